@@ -1,0 +1,57 @@
+"""Bounded-memory summaries that merge across tasks.
+
+Distinct counts and quantiles use Spark's built-in HyperLogLog++
+(``approx_count_distinct``) and Greenwald-Khanna (``percentile_approx``)
+aggregates.  Frequent items have no built-in aggregate, so each task keeps a
+Misra-Gries summary of at most ``capacity`` counters over its Arrow batches,
+and the per-task summaries (a few thousand rows each) are merged by an
+ordinary aggregation.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _misra_gries(key: str, capacity: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        total = 0
+        for pdf in batches:
+            total += len(pdf)
+            keys = pdf[key].dropna()
+            if keys.empty:
+                continue
+            counters = counters.add(keys.value_counts(), fill_value=0).astype("int64")
+            if len(counters) > capacity:
+                # Subtract the (capacity+1)-th largest count and keep what stays positive.
+                cut = counters.nlargest(capacity + 1).iloc[-1]
+                counters = counters - cut
+                counters = counters[counters > 0]
+        out = pd.DataFrame({"_key": counters.index.astype("int64"), "_count": counters.values.astype("int64"),
+                            "_total": 0})
+        yield pd.concat([out, pd.DataFrame({"_key": [None], "_count": [0], "_total": [total]})],
+                        ignore_index=True).astype({"_key": "Int64", "_count": "int64", "_total": "int64"})
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, key: str, capacity: int, report_share: float,
+                  value_col: str = "key", count_col: str = "est_count") -> DataFrame:
+    """Keys whose estimated count reaches ``report_share`` of all rows (integer keys).
+
+    Estimates never exceed the true count and fall short of it by at most
+    N/(capacity+1), N being the number of rows; a key with a true share of at
+    least ``report_share + 1/(capacity+1)`` is always reported and a key below
+    ``report_share`` never is.
+    """
+    summaries = df.select(F.col(key).cast("bigint").alias(key)).mapInPandas(
+        _misra_gries(key, capacity), "_key bigint, _count bigint, _total bigint")
+    merged = summaries.groupBy("_key").agg(F.sum("_count").alias("_count"), F.sum("_total").alias("_total"))
+    total = merged.agg(F.sum("_total").alias("_n"))
+    keyed = merged.where(F.col("_key").isNotNull()).crossJoin(F.broadcast(total))
+    return keyed.where(F.col("_count") >= F.lit(report_share) * F.col("_n")).select(
+        F.col("_key").cast(df.schema[key].dataType).alias(value_col), F.col("_count").alias(count_col))
