@@ -63,5 +63,5 @@ def rewrite_lines(lines: DataFrame, dictionary: DataFrame, column: str = "value"
     row = F.broadcast(rules_row(dictionary, max_rules))
     out = lines.crossJoin(row).withColumn(
         column, F.when(F.col(column).isNull(), F.lit(None).cast("string"))
-        .otherwise(apply_rules(F.col(column), F.coalesce(F.col("rules"), F.array()))))
+        .otherwise(apply_rules(F.col(column), F.col("rules"))))
     return out.drop("rules")
