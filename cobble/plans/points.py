@@ -32,8 +32,9 @@ def squared_distance(features: Column, center: Sequence[float]) -> Column:
 
 def nearest_center(features: Column, centers: Sequence[Sequence[float]]) -> Column:
     """Struct (dist, center) of the nearest center by squared distance, ties to the lower index."""
-    return F.least(*[F.struct(squared_distance(features, c).alias("dist"), F.lit(i).alias("center"))
-                     for i, c in enumerate(centers)])
+    options = [F.struct(squared_distance(features, c).alias("dist"), F.lit(i).alias("center"))
+               for i, c in enumerate(centers)]
+    return options[0] if len(options) == 1 else F.least(*options)
 
 
 def cost_for_centers(points: DataFrame, centers: Sequence[Sequence[float]], features: str = "features") -> DataFrame:
