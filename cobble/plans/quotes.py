@@ -98,7 +98,7 @@ def quote_top_high_above_mean(spark: SparkSession, base_dir: str, k: int = 10) -
 
 QUOTE_TOP_HIGH_ABOVE_MEAN_SQL = CURRENT_BARS_CTE + """
 , usable AS (SELECT *, avg(high) OVER (PARTITION BY ticker) AS mean_high FROM bars
-             WHERE high IS NOT NULL AND NOT isnan(high))
+             WHERE high IS NOT NULL AND NOT (CAST(high AS VARCHAR) IN ('nan', '-nan')))
 SELECT ticker, CAST(rank AS INTEGER) AS rank, trade_date, high, m, n FROM (
   SELECT ticker, trade_date, high, open - close AS m, high - low AS n,
          row_number() OVER (PARTITION BY ticker ORDER BY high DESC, trade_date ASC) AS rank
@@ -117,7 +117,7 @@ def quote_bottom_high_below_mean(spark: SparkSession, base_dir: str, k: int = 10
 
 QUOTE_BOTTOM_HIGH_BELOW_MEAN_SQL = CURRENT_BARS_CTE + """
 , usable AS (SELECT *, avg(high) OVER (PARTITION BY ticker) AS mean_high FROM bars
-             WHERE high IS NOT NULL AND NOT isnan(high))
+             WHERE high IS NOT NULL AND NOT (CAST(high AS VARCHAR) IN ('nan', '-nan')))
 SELECT ticker, CAST(rank AS INTEGER) AS rank, trade_date, high FROM (
   SELECT ticker, trade_date, high,
          row_number() OVER (PARTITION BY ticker ORDER BY high ASC, trade_date ASC) AS rank
@@ -136,7 +136,7 @@ def quote_days_vs_mean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 QUOTE_DAYS_VS_MEAN_SQL = CURRENT_BARS_CTE + """
 , usable AS (SELECT *, avg(high) OVER (PARTITION BY ticker) AS mean_high FROM bars
-             WHERE high IS NOT NULL AND NOT isnan(high))
+             WHERE high IS NOT NULL AND NOT (CAST(high AS VARCHAR) IN ('nan', '-nan')))
 SELECT ticker, trade_date, high, CASE WHEN high > mean_high THEN 'above' ELSE 'below' END AS side
 FROM usable WHERE high <> mean_high
 """
@@ -156,9 +156,9 @@ def quote_extreme_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 QUOTE_EXTREME_DAYS_SQL = CURRENT_BARS_CTE + """
 , h AS (SELECT ticker, trade_date, high, max(high) OVER (PARTITION BY ticker) AS mx FROM bars
-        WHERE high IS NOT NULL AND NOT isnan(high)),
+        WHERE high IS NOT NULL AND NOT (CAST(high AS VARCHAR) IN ('nan', '-nan'))),
   l AS (SELECT ticker, trade_date, low, min(low) OVER (PARTITION BY ticker) AS mn FROM bars
-        WHERE low IS NOT NULL AND NOT isnan(low))
+        WHERE low IS NOT NULL AND NOT (CAST(low AS VARCHAR) IN ('nan', '-nan')))
 SELECT ticker, 'max_high' AS kind, trade_date, high AS value FROM h WHERE high = mx
 UNION ALL
 SELECT ticker, 'min_low' AS kind, trade_date, low AS value FROM l WHERE low = mn
@@ -180,9 +180,9 @@ def quote_price_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 QUOTE_PRICE_STATS_SQL = CURRENT_BARS_CTE + "\nUNION ALL\n".join(
     f"""SELECT ticker, '{c}' AS column_name, count({c}) AS n,
-       CASE WHEN bool_or(isnan({c})) THEN 'NaN'::DOUBLE ELSE avg({c}) END AS mean,
-       CASE WHEN bool_or(isnan({c})) AND count({c}) >= 2 THEN 'NaN'::DOUBLE ELSE stddev_samp({c}) END AS stddev_samp,
-       CASE WHEN bool_or(isnan({c})) THEN 'NaN'::DOUBLE ELSE stddev_pop({c}) END AS stddev_pop,
+       CASE WHEN bool_or((CAST({c} AS VARCHAR) IN ('nan', '-nan'))) THEN 'NaN'::DOUBLE ELSE avg({c}) END AS mean,
+       CASE WHEN bool_or((CAST({c} AS VARCHAR) IN ('nan', '-nan'))) AND count({c}) >= 2 THEN 'NaN'::DOUBLE ELSE stddev_samp({c}) END AS stddev_samp,
+       CASE WHEN bool_or((CAST({c} AS VARCHAR) IN ('nan', '-nan'))) THEN 'NaN'::DOUBLE ELSE stddev_pop({c}) END AS stddev_pop,
        min({c}) AS min, max({c}) AS max
 FROM bars GROUP BY ticker
 """ for c in STAT_COLUMNS)
@@ -196,7 +196,7 @@ def quote_direction_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 QUOTE_DIRECTION_LABELS_SQL = CURRENT_BARS_CTE + """
 SELECT ticker, trade_date, open, close,
-       CAST(CASE WHEN open IS NULL OR close IS NULL OR isnan(open) OR isnan(close) THEN NULL
+       CAST(CASE WHEN open IS NULL OR close IS NULL OR (CAST(open AS VARCHAR) IN ('nan', '-nan')) OR (CAST(close AS VARCHAR) IN ('nan', '-nan')) THEN NULL
                  WHEN open > close THEN 0 ELSE 1 END AS INTEGER) AS direction
 FROM bars
 """
@@ -210,7 +210,7 @@ def quote_spread_sigma_band(spark: SparkSession, base_dir: str) -> DataFrame:
 
 QUOTE_SPREAD_SIGMA_BAND_SQL = CURRENT_BARS_CTE + """
 , sp AS (SELECT ticker, trade_date, open - close AS m, high - low AS n FROM bars),
-  ok AS (SELECT * FROM sp WHERE m IS NOT NULL AND n IS NOT NULL AND NOT isnan(m) AND NOT isnan(n)),
+  ok AS (SELECT * FROM sp WHERE m IS NOT NULL AND n IS NOT NULL AND NOT (CAST(m AS VARCHAR) IN ('nan', '-nan')) AND NOT (CAST(n AS VARCHAR) IN ('nan', '-nan'))),
   st AS (SELECT *, avg(m) OVER w AS am, stddev_pop(m) OVER w AS sm, avg(n) OVER w AS an, stddev_pop(n) OVER w AS sn
          FROM ok WINDOW w AS (PARTITION BY ticker))
 SELECT ticker, trade_date, m, n FROM st
@@ -226,7 +226,7 @@ def quote_scatter_grid(spark: SparkSession, base_dir: str, size: int = 20) -> Da
 
 QUOTE_SCATTER_GRID_SQL = CURRENT_BARS_CTE + """
 , sp AS (SELECT open - close AS m, high - low AS n FROM bars),
-  ok AS (SELECT * FROM sp WHERE m IS NOT NULL AND n IS NOT NULL AND NOT isnan(m) AND NOT isnan(n)),
+  ok AS (SELECT * FROM sp WHERE m IS NOT NULL AND n IS NOT NULL AND NOT (CAST(m AS VARCHAR) IN ('nan', '-nan')) AND NOT (CAST(n AS VARCHAR) IN ('nan', '-nan'))),
   r AS (SELECT min(m) AS mlo, max(m) AS mhi, min(n) AS nlo, max(n) AS nhi FROM ok),
   b AS (SELECT CASE WHEN mhi = mlo THEN 1 ELSE least(CAST(floor(((m - mlo) / (mhi - mlo)) * 20) AS BIGINT) + 1, 20) END AS bx,
                CASE WHEN nhi = nlo THEN 1 ELSE least(CAST(floor(((n - nlo) / (nhi - nlo)) * 20) AS BIGINT) + 1, 20) END AS "by"
@@ -278,7 +278,7 @@ QUOTE_VALIDATION_SQL = """
 SELECT ticker, trade_date, loaded_at, reason FROM (
   SELECT ticker, trade_date, loaded_at,
     CASE WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL THEN 'null_price'
-         WHEN isnan(open) OR isnan(high) OR isnan(low) OR isnan(close) THEN 'nan_price'
+         WHEN (CAST(open AS VARCHAR) IN ('nan', '-nan')) OR (CAST(high AS VARCHAR) IN ('nan', '-nan')) OR (CAST(low AS VARCHAR) IN ('nan', '-nan')) OR (CAST(close AS VARCHAR) IN ('nan', '-nan')) THEN 'nan_price'
          WHEN high < low THEN 'high_below_low'
          WHEN open < low OR open > high THEN 'open_outside_range'
          WHEN close < low OR close > high THEN 'close_outside_range' END AS reason

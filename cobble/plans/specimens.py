@@ -46,7 +46,7 @@ def specimen_sql_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 SPECIMEN_SQL_FILTER_SQL = """
 SELECT specimen_id, m1, m2, n1, n2, shape, m1 * n1 AS mn1 FROM specimens
-WHERE m1 < 5 AND (m2 > 3 OR isnan(m2)) AND NOT isnan(m1)
+WHERE m1 < 5 AND (m2 > 3 OR (CAST(m2 AS VARCHAR) IN ('nan', '-nan'))) AND NOT (CAST(m1 AS VARCHAR) IN ('nan', '-nan'))
 """
 
 
@@ -67,9 +67,9 @@ def specimen_ratio_filter(spark: SparkSession, base_dir: str, threshold: float =
 SPECIMEN_RATIO_FILTER_SQL = """
 SELECT specimen_id, m2, n2, mn2 FROM (
   SELECT specimen_id, m2, n2,
-         CASE WHEN m2 IS NULL OR n2 IS NULL OR isnan(n2) OR n2 = 0 THEN NULL ELSE m2 / n2 END AS mn2
+         CASE WHEN m2 IS NULL OR n2 IS NULL OR (CAST(n2 AS VARCHAR) IN ('nan', '-nan')) OR n2 = 0 THEN NULL ELSE m2 / n2 END AS mn2
   FROM specimens) t
-WHERE mn2 > 20 AND NOT isnan(mn2)
+WHERE mn2 > 20 AND NOT (CAST(mn2 AS VARCHAR) IN ('nan', '-nan'))
 """
 
 
@@ -108,7 +108,7 @@ def write_specimen_norm_sigma_band(spark: SparkSession, base_dir: str, out_path:
 
 SPECIMEN_NORM_SIGMA_BAND_SQL = """
 WITH d AS (SELECT specimen_id, m1, m2, n1, n2, shape, sqrt(m1*m1 + m2*m2) AS m, sqrt(n1*n1 + n2*n2) AS n FROM specimens),
-ok AS (SELECT * FROM d WHERE m IS NOT NULL AND n IS NOT NULL AND NOT isnan(m) AND NOT isnan(n)),
+ok AS (SELECT * FROM d WHERE m IS NOT NULL AND n IS NOT NULL AND NOT (CAST(m AS VARCHAR) IN ('nan', '-nan')) AND NOT (CAST(n AS VARCHAR) IN ('nan', '-nan'))),
 st AS (SELECT avg(m) am, stddev_pop(m) sm, avg(n) an, stddev_pop(n) sn FROM ok)
 SELECT specimen_id, m1, m2, n1, n2, shape, m, n FROM ok, st
 WHERE m > am - sm AND m < am + sm AND n > an - sn AND n < an + sn
@@ -124,7 +124,7 @@ def specimen_sigma_band_by_shape(spark: SparkSession, base_dir: str) -> DataFram
 SPECIMEN_SIGMA_BAND_BY_SHAPE_SQL = """
 WITH d AS (SELECT specimen_id, lower(trim(shape)) AS label, sqrt(m1*m1 + m2*m2) AS m, sqrt(n1*n1 + n2*n2) AS n
            FROM specimens WHERE shape IS NOT NULL),
-ok AS (SELECT * FROM d WHERE m IS NOT NULL AND n IS NOT NULL AND NOT isnan(m) AND NOT isnan(n)),
+ok AS (SELECT * FROM d WHERE m IS NOT NULL AND n IS NOT NULL AND NOT (CAST(m AS VARCHAR) IN ('nan', '-nan')) AND NOT (CAST(n AS VARCHAR) IN ('nan', '-nan'))),
 st AS (SELECT *, avg(m) OVER w am, stddev_pop(m) OVER w sm, avg(n) OVER w an, stddev_pop(n) OVER w sn
        FROM ok WINDOW w AS (PARTITION BY label))
 SELECT specimen_id, label, m, n FROM st
@@ -147,9 +147,9 @@ def specimen_product_ranks(spark: SparkSession, base_dir: str, k: int = 3) -> Da
 
 SPECIMEN_PRODUCT_RANKS_SQL = """
 WITH d AS (SELECT specimen_id, m1 * n1 AS mn1,
-                  CASE WHEN m2 IS NULL OR n2 IS NULL OR isnan(n2) OR n2 = 0 THEN NULL ELSE m2 / n2 END AS mn2
+                  CASE WHEN m2 IS NULL OR n2 IS NULL OR (CAST(n2 AS VARCHAR) IN ('nan', '-nan')) OR n2 = 0 THEN NULL ELSE m2 / n2 END AS mn2
            FROM specimens),
-ok AS (SELECT * FROM d WHERE mn1 IS NOT NULL AND NOT isnan(mn1)),
+ok AS (SELECT * FROM d WHERE mn1 IS NOT NULL AND NOT (CAST(mn1 AS VARCHAR) IN ('nan', '-nan'))),
 a AS (SELECT * FROM ok WHERE mn1 > (SELECT avg(mn1) FROM ok))
 SELECT list_name, CAST(rank AS INTEGER) AS rank, specimen_id, mn1, mn2 FROM (
   SELECT 'top' AS list_name, row_number() OVER (ORDER BY mn1 DESC, specimen_id) AS rank, specimen_id, mn1, mn2 FROM a
@@ -167,11 +167,11 @@ def specimen_rows_at_extreme(spark: SparkSession, base_dir: str) -> DataFrame:
 
 SPECIMEN_ROWS_AT_EXTREME_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS column_name, kind, specimen_id, {c} AS value FROM (
-  SELECT specimen_id, {c}, CASE WHEN {c} = (SELECT max({c}) FROM specimens WHERE NOT isnan({c})) THEN 'max' END AS kind
-  FROM specimens WHERE NOT isnan({c})
+  SELECT specimen_id, {c}, CASE WHEN {c} = (SELECT max({c}) FROM specimens WHERE NOT (CAST({c} AS VARCHAR) IN ('nan', '-nan'))) THEN 'max' END AS kind
+  FROM specimens WHERE NOT (CAST({c} AS VARCHAR) IN ('nan', '-nan'))
   UNION ALL
-  SELECT specimen_id, {c}, CASE WHEN {c} = (SELECT min({c}) FROM specimens WHERE NOT isnan({c})) THEN 'min' END
-  FROM specimens WHERE NOT isnan({c})) t WHERE kind IS NOT NULL""" for c in MEASURES)
+  SELECT specimen_id, {c}, CASE WHEN {c} = (SELECT min({c}) FROM specimens WHERE NOT (CAST({c} AS VARCHAR) IN ('nan', '-nan'))) THEN 'min' END
+  FROM specimens WHERE NOT (CAST({c} AS VARCHAR) IN ('nan', '-nan'))) t WHERE kind IS NOT NULL""" for c in MEASURES)
 
 
 def specimen_scatter_grid(spark: SparkSession, base_dir: str, size: int = 20) -> DataFrame:
@@ -180,7 +180,7 @@ def specimen_scatter_grid(spark: SparkSession, base_dir: str, size: int = 20) ->
 
 
 SPECIMEN_SCATTER_GRID_SQL = """
-WITH ok AS (SELECT m1, n1 FROM specimens WHERE m1 IS NOT NULL AND n1 IS NOT NULL AND NOT isnan(m1) AND NOT isnan(n1)),
+WITH ok AS (SELECT m1, n1 FROM specimens WHERE m1 IS NOT NULL AND n1 IS NOT NULL AND NOT (CAST(m1 AS VARCHAR) IN ('nan', '-nan')) AND NOT (CAST(n1 AS VARCHAR) IN ('nan', '-nan'))),
 r AS (SELECT min(m1) xlo, max(m1) xhi, min(n1) ylo, max(n1) yhi FROM ok),
 b AS (SELECT CASE WHEN xhi = xlo THEN 1 ELSE least(CAST(floor(((m1 - xlo) / (xhi - xlo)) * 20) AS BIGINT) + 1, 20) END AS bx,
              CASE WHEN yhi = ylo THEN 1 ELSE least(CAST(floor(((n1 - ylo) / (yhi - ylo)) * 20) AS BIGINT) + 1, 20) END AS "by"
@@ -200,8 +200,8 @@ def _describe_sql(c: str, group: str = "") -> str:
     sel = f"{group}, " if group else ""
     grp = f" GROUP BY {group}" if group else ""
     return f"""SELECT {sel}'{c}' AS column_name, count({c}) AS n,
-       CASE WHEN bool_or(isnan({c})) THEN 'NaN'::DOUBLE ELSE avg({c}) END AS mean,
-       CASE WHEN bool_or(isnan({c})) AND count({c}) >= 2 THEN 'NaN'::DOUBLE ELSE stddev_samp({c}) END AS stddev,
+       CASE WHEN bool_or((CAST({c} AS VARCHAR) IN ('nan', '-nan'))) THEN 'NaN'::DOUBLE ELSE avg({c}) END AS mean,
+       CASE WHEN bool_or((CAST({c} AS VARCHAR) IN ('nan', '-nan'))) AND count({c}) >= 2 THEN 'NaN'::DOUBLE ELSE stddev_samp({c}) END AS stddev,
        min({c}) AS min, max({c}) AS max{'' if group else ', NULL::VARCHAR AS min_text, NULL::VARCHAR AS max_text'}
 FROM specimens{grp}"""
 
@@ -291,7 +291,7 @@ def count_skipped_feature_rows(spark: SparkSession, base_dir: str) -> int:
 SPECIMEN_FEATURE_VECTORS_SQL = """
 SELECT specimen_id, shape, [m1, m2, n1, n2] AS features FROM specimens
 WHERE m1 IS NOT NULL AND m2 IS NOT NULL AND n1 IS NOT NULL AND n2 IS NOT NULL
-  AND NOT isnan(m1) AND NOT isnan(m2) AND NOT isnan(n1) AND NOT isnan(n2)
+  AND NOT (CAST(m1 AS VARCHAR) IN ('nan', '-nan')) AND NOT (CAST(m2 AS VARCHAR) IN ('nan', '-nan')) AND NOT (CAST(n1 AS VARCHAR) IN ('nan', '-nan')) AND NOT (CAST(n2 AS VARCHAR) IN ('nan', '-nan'))
 """
 
 
