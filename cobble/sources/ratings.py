@@ -19,18 +19,23 @@ MAX_UNIX_SECONDS = 253402300799
 
 def _id_ok(field: Column) -> Column:
     s = F.trim(field)
-    digits = F.regexp_replace(s, "^0+", "")
+    digits = F.ltrim(s, F.lit("0"))
     return (s.rlike("^[0-9]+$") & (F.length(digits) >= 1) & (F.length(digits) <= 10)
-            & (digits.cast("bigint") <= MAX_ID))
+            & (digits.try_cast("bigint") <= MAX_ID))
 
 
 def _id_value(field: Column) -> Column:
-    return F.regexp_replace(F.trim(field), "^0+", "").cast("bigint").cast("int")
+    return F.ltrim(F.trim(field), F.lit("0")).try_cast("bigint").cast("int")
+
+
+def without_trailing_cr(c: Column) -> Column:
+    """The text with one trailing carriage return removed."""
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def parsed_fields(lines: DataFrame) -> DataFrame:
     """Raw lines with ``_parts`` (fields) and ``reason`` (NULL when the line is valid)."""
-    body = F.regexp_replace(F.col("value"), r"\r\z", "")
+    body = without_trailing_cr(F.col("value"))
     parts = F.split(body, "\t", -1)
     f1, f2, f3 = F.get(F.col("_parts"), 0), F.get(F.col("_parts"), 1), F.get(F.col("_parts"), 2)
     reason = (F.when(F.trim(F.col("_body")) == "", F.lit("empty"))
@@ -43,7 +48,7 @@ def parsed_fields(lines: DataFrame) -> DataFrame:
 
 def _rated_at(field: Column) -> Column:
     s = F.trim(field)
-    secs = F.when(s.rlike("^-?[0-9]{1,12}$"), s.cast("bigint"))
+    secs = F.when(s.rlike("^-?[0-9]{1,12}$"), s.try_cast("bigint"))
     return F.when(F.abs(secs) <= MAX_UNIX_SECONDS, F.timestamp_seconds(secs))
 
 
@@ -54,7 +59,7 @@ def typed_ratings(checked: DataFrame) -> DataFrame:
         "file_name", "line_no",
         _id_value(F.get(p, 0)).alias("user_id"),
         _id_value(F.get(p, 1)).alias("item_id"),
-        F.trim(F.get(p, 2)).cast("double").alias("rating"),
+        F.trim(F.get(p, 2)).try_cast("double").alias("rating"),
         _rated_at(F.get(p, 3)).alias("rated_at"))
 
 
