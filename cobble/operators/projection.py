@@ -1,0 +1,23 @@
+"""Column selection helpers: by name, by position, and sorted output."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+
+
+def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Pick and reorder columns by name (Catalyst prunes the others from the scan)."""
+    return df.select(*names)
+
+
+def select_by_position(df: DataFrame, start: int, stop: int | None = None) -> DataFrame:
+    """Pick the half-open slice ``[start, stop)`` of the columns, in order."""
+    return df.select(*df.columns[start:stop])
+
+
+def sort_rows(df: DataFrame, order: Sequence[Column], keep: Sequence[str] | None = None) -> DataFrame:
+    """Sort by ``order`` (which may use columns that ``keep`` then leaves out)."""
+    out = df.orderBy(*order)
+    return out.select(*keep) if keep else out

@@ -143,15 +143,22 @@ FROM usable WHERE high <> mean_high
 
 
 def quote_extreme_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every day on which a ticker reached its highest high or its lowest low, ties included."""
-    bars = current_bars(spark, base_dir)
-    highs = extreme_rows(bars.select("ticker", "trade_date", "high"), "high", by=["ticker"]) \
-        .where(F.col("kind") == "max").select("ticker", F.lit("max_high").alias("kind"), "trade_date",
-                                              F.col("high").alias("value"))
-    lows = extreme_rows(bars.select("ticker", "trade_date", "low"), "low", by=["ticker"]) \
-        .where(F.col("kind") == "min").select("ticker", F.lit("min_low").alias("kind"), "trade_date",
-                                             F.col("low").alias("value"))
-    return highs.unionByName(lows)
+    """Every day on which a ticker reached its highest high or its lowest low, ties included.
+
+    One per-ticker aggregation gives both extremes (NULL and NaN ignored);
+    one join brings them back to the bars, and a day at both extremes gives
+    two rows.
+    """
+    bars = current_bars(spark, base_dir).select("ticker", "trade_date", "high", "low")
+    stats = bars.groupBy("ticker").agg(F.max(F.when(is_number("high"), F.col("high"))).alias("_max_high"),
+                                       F.min(F.when(is_number("low"), F.col("low"))).alias("_min_low"))
+    hit_high = F.col("high") == F.col("_max_high")
+    hit_low = F.col("low") == F.col("_min_low")
+    joined = bars.join(stats, "ticker").where(hit_high | hit_low)
+    kinds = F.array(F.when(hit_high, F.struct(F.lit("max_high").alias("kind"), F.col("high").alias("value"))),
+                    F.when(hit_low, F.struct(F.lit("min_low").alias("kind"), F.col("low").alias("value"))))
+    return joined.select("ticker", "trade_date", F.inline(F.filter(kinds, lambda x: x.isNotNull()))) \
+        .select("ticker", "kind", "trade_date", "value")
 
 
 QUOTE_EXTREME_DAYS_SQL = CURRENT_BARS_CTE + """
