@@ -309,3 +309,25 @@ def approx_close_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1
 def with_ticker_stats(bars: DataFrame, aggs) -> DataFrame:
     """Bars joined with per-ticker aggregates (kept for callers composing their own reports)."""
     return with_stats(bars, aggs, by=["ticker"])
+
+
+def quote_spread_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ticker and spread (m = open - close, n = high - low): n, mean, sample and population stddev, min, max.
+
+    The statistics the one-sigma spread filter is built on, reported for
+    every ticker in one aggregation; NaN propagates as in the price statistics.
+    """
+    desc = describe(spreads_of(current_bars(spark, base_dir)), ["m", "n"], by=["ticker"], population=True)
+    return desc.select("ticker", "column_name", "n", "mean", F.col("stddev").alias("stddev_samp"),
+                       "stddev_pop", "min", "max")
+
+
+QUOTE_SPREAD_STATS_SQL = CURRENT_BARS_CTE + ", sp AS (SELECT ticker, open - close AS m, high - low AS n FROM bars)\n" \
+    + "\nUNION ALL\n".join(
+        f"""SELECT ticker, '{c}' AS column_name, count({c}) AS n,
+       CASE WHEN bool_or((CAST({c} AS VARCHAR) IN ('nan', '-nan'))) THEN 'NaN'::DOUBLE ELSE avg({c}) END AS mean,
+       CASE WHEN bool_or((CAST({c} AS VARCHAR) IN ('nan', '-nan'))) AND count({c}) >= 2 THEN 'NaN'::DOUBLE
+            ELSE stddev_samp({c}) END AS stddev_samp,
+       CASE WHEN bool_or((CAST({c} AS VARCHAR) IN ('nan', '-nan'))) THEN 'NaN'::DOUBLE ELSE stddev_pop({c}) END AS stddev_pop,
+       min({c}) AS min, max({c}) AS max
+FROM sp GROUP BY ticker""" for c in ["m", "n"])

@@ -311,3 +311,24 @@ SELECT specimen_id,
             THEN 'train' ELSE 'test' END AS split
 FROM specimens
 """
+
+
+def specimen_norm_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """n, mean, sample and population stddev, min and max of the two norms over usable rows.
+
+    The figures behind the one-sigma norm filter: rows with a NULL or NaN norm
+    are left out, as the filter leaves them out.
+    """
+    df = norms(specimens(spark, base_dir)).where(is_number("m") & is_number("n"))
+    return describe(df, ["m", "n"], population=True)
+
+
+SPECIMEN_NORM_STATS_SQL = """
+WITH d AS (SELECT sqrt(m1*m1 + m2*m2) AS m, sqrt(n1*n1 + n2*n2) AS n FROM specimens),
+ok AS (SELECT * FROM d WHERE m IS NOT NULL AND n IS NOT NULL
+         AND NOT (CAST(m AS VARCHAR) IN ('nan', '-nan')) AND NOT (CAST(n AS VARCHAR) IN ('nan', '-nan')))
+SELECT 'm' AS column_name, count(m) AS n, avg(m) AS mean, stddev_samp(m) AS stddev, stddev_pop(m) AS stddev_pop,
+       min(m) AS min, max(m) AS max FROM ok
+UNION ALL
+SELECT 'n', count(n), avg(n), stddev_samp(n), stddev_pop(n), min(n), max(n) FROM ok
+"""

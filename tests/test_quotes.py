@@ -20,6 +20,7 @@ CASES = [
     (Q.quote_spread_sigma_band, Q.QUOTE_SPREAD_SIGMA_BAND_SQL),
     (Q.quote_scatter_grid, Q.QUOTE_SCATTER_GRID_SQL),
     (Q.quote_validation, Q.QUOTE_VALIDATION_SQL),
+    (Q.quote_spread_stats, Q.QUOTE_SPREAD_STATS_SQL),
 ]
 
 

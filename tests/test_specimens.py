@@ -9,7 +9,8 @@ from tests.oracle import assert_matches
 NAMES = ["specimen_sql_filter", "specimen_ratio_filter", "specimen_label_codes", "specimen_norm_sigma_band",
          "specimen_sigma_band_by_shape", "specimen_product_ranks", "specimen_rows_at_extreme",
          "specimen_scatter_grid", "describe_specimens", "describe_specimens_by_shape", "shape_counts",
-         "shape_label_index", "dedupe_specimens", "specimen_feature_vectors", "specimen_holdout_split"]
+         "shape_label_index", "dedupe_specimens", "specimen_feature_vectors", "specimen_holdout_split",
+         "specimen_norm_stats"]
 
 
 @pytest.mark.parametrize("name", NAMES)
