@@ -62,37 +62,34 @@ def stream_parse_rating_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 ITEM_COUNT_SCHEMA = "item_id int, n_ratings bigint, n_users bigint"
 
 
-def run_item_counts(spark: SparkSession, source_dir: str, state_dir: str, out_dir: str, checkpoint: str,
+def running_item_counts(ratings: DataFrame) -> DataFrame:
+    """Streaming ratings and distinct raters per item.
+
+    Every valid line adds one rating; the first line of each (item, user) pair,
+    found by streaming deduplication, adds one rater.  Both streams feed one
+    aggregation per item.  The seen pairs and the per-item totals live in the
+    query's state store (partitioned by key, kept in the checkpoint), so no
+    batch rescans earlier input and a hot item is spread over tasks by the
+    pair key before its counts are combined.
+    """
+    lines = ratings.select("item_id", F.lit(1).alias("_line"), F.lit(0).alias("_rater"))
+    raters = ratings.dropDuplicates(["item_id", "user_id"]).select("item_id", F.lit(0).alias("_line"),
+                                                                   F.lit(1).alias("_rater"))
+    return lines.unionByName(raters).groupBy("item_id").agg(
+        F.sum("_line").cast("bigint").alias("n_ratings"), F.sum("_rater").cast("bigint").alias("n_users"))
+
+
+def run_item_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                     glob: str | None = None, max_files_per_trigger: int | None = None,
                     available_now: bool = True):
-    """Maintain ratings and distinct raters per item.
+    """Maintain ratings and distinct raters per item; each batch upserts the items it changed."""
+    ratings = typed_ratings(parsed_fields(line_stream(spark, source_dir, glob=glob,
+                                                      max_files_per_trigger=max_files_per_trigger)))
 
-    Per batch: lines per (item, user) pair; pairs not seen in earlier
-    batches are new raters.  Seen pairs are the state (one folder per batch);
-    changed items get their new totals written to the output log.  A replayed
-    batch reads only the state of earlier batches, so it writes the same rows.
-    """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        ratings = typed_ratings(parsed_fields(batch))
-        pairs = ratings.groupBy("item_id", "user_id").agg(F.count("*").alias("_lines")).persist()
-        try:
-            seen = read_batches(spark, state_dir, "item_id int, user_id int", before=batch_id)
-            new_pairs = pairs.join(seen.select("item_id", "user_id"), ["item_id", "user_id"], "left_anti")
-            write_batch(new_pairs.select("item_id", "user_id"), state_dir, batch_id)
-            fresh = read_batches(spark, state_dir, "item_id int, user_id int").where(F.col("batch_id") == batch_id)
-            delta = pairs.groupBy("item_id").agg(F.sum("_lines").alias("_d_lines")).join(
-                fresh.groupBy("item_id").agg(F.count("*").alias("_d_users")), "item_id", "left")
-            previous = latest_per_key(read_batches(spark, out_dir, ITEM_COUNT_SCHEMA, before=batch_id),
-                                      ["item_id"], ["n_ratings", "n_users"])
-            updated = delta.join(previous, "item_id", "left").select(
-                "item_id",
-                (F.coalesce("n_ratings", F.lit(0)) + F.col("_d_lines")).cast("bigint").alias("n_ratings"),
-                (F.coalesce("n_users", F.lit(0)) + F.coalesce("_d_users", F.lit(0))).cast("bigint").alias("n_users"))
-            write_batch(updated, out_dir, batch_id)
-        finally:
-            pairs.unpersist()
-    stream = line_stream(spark, source_dir, glob=glob, max_files_per_trigger=max_files_per_trigger)
-    return run_to_completion(stream, checkpoint, sink, available_now=available_now)
+        write_batch(batch, out_dir, batch_id)
+    return run_to_completion(running_item_counts(ratings), checkpoint, sink, output_mode="update",
+                             available_now=available_now)
 
 
 def read_item_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -102,8 +99,7 @@ def read_item_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_item_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running ratings and raters per item, maintained over the rating stream."""
     root = scratch_path(spark, "item-counts")
-    run_item_counts(spark, base_dir, f"{root}/pairs", f"{root}/counts", f"{root}/checkpoint",
-                    glob="rating_lines.parquet")
+    run_item_counts(spark, base_dir, f"{root}/counts", f"{root}/checkpoint", glob="rating_lines.parquet")
     return read_item_counts(spark, f"{root}/counts")
 
 

@@ -62,11 +62,11 @@ def test_item_counts_and_latest_pairs_any_order(spark, sf001, workdir, order):
     paths = _land(sf001, "rating_lines", "file_name", f"{workdir}/all", order)
     src = f"{workdir}/src"
     _stage(paths, src, 3)
-    J.run_item_counts(spark, src, f"{workdir}/pairs", f"{workdir}/counts", f"{workdir}/ck1", max_files_per_trigger=1)
+    J.run_item_counts(spark, src, f"{workdir}/counts", f"{workdir}/ck1", max_files_per_trigger=1)
     J.run_latest_per_pair(spark, src, f"{workdir}/latest", f"{workdir}/ck2", max_files_per_trigger=1)
     _stage(paths, src, len(paths))
     _replay_last_batch(f"{workdir}/ck1")
-    J.run_item_counts(spark, src, f"{workdir}/pairs", f"{workdir}/counts", f"{workdir}/ck1", max_files_per_trigger=2)
+    J.run_item_counts(spark, src, f"{workdir}/counts", f"{workdir}/ck1", max_files_per_trigger=2)
     J.run_latest_per_pair(spark, src, f"{workdir}/latest", f"{workdir}/ck2", max_files_per_trigger=2)
     _same(J.read_item_counts(spark, f"{workdir}/counts"),
           R.item_rating_summary(spark, sf001).select("item_id", "n_ratings", "n_users"))
