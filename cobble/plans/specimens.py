@@ -6,7 +6,7 @@ DataFrame; the jobs that persist their result have a ``write_*`` companion.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import (category_code, hash_split, is_number, norm2, normalized_label, product,
@@ -288,6 +288,16 @@ def count_skipped_feature_rows(spark: SparkSession, base_dir: str) -> int:
     return specimens(spark, base_dir).where(~usable_measures()).count()
 
 
+def write_feature_vectors(spark: SparkSession, base_dir: str, out_path: str) -> int:
+    """Write the feature vectors as Parquet and return the rows skipped, observed in the same pass."""
+    obs = Observation("feature_vectors")
+    rows = specimens(spark, base_dir).observe(obs, F.count_if(~usable_measures()).alias("skipped"))
+    rows.where(usable_measures()).select(
+        "specimen_id", "shape", F.array(*[F.col(c) for c in MEASURES]).alias("features")) \
+        .write.mode("overwrite").parquet(out_path)
+    return int(obs.get["skipped"])
+
+
 SPECIMEN_FEATURE_VECTORS_SQL = """
 SELECT specimen_id, shape, [m1, m2, n1, n2] AS features FROM specimens
 WHERE m1 IS NOT NULL AND m2 IS NOT NULL AND n1 IS NOT NULL AND n2 IS NOT NULL
