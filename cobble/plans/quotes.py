@@ -48,7 +48,8 @@ def write_current_bars(spark: SparkSession, base_dir: str, out_path: str) -> Non
 
 
 CURRENT_BARS_SQL = """
-SELECT ticker, trade_date, open, high, low, close, volumn, adjclose, loaded_at, n_deliveries
+SELECT ticker, trade_date, open, high, low, close, volumn, adjclose, timezone('UTC', loaded_at) AS loaded_at,
+       n_deliveries
 FROM (
   SELECT *, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY loaded_at DESC,
            close DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
@@ -282,7 +283,7 @@ def write_quote_quarantine(spark: SparkSession, base_dir: str, quarantine_path:
 
 
 QUOTE_VALIDATION_SQL = """
-SELECT ticker, trade_date, loaded_at, reason FROM (
+SELECT ticker, trade_date, timezone('UTC', loaded_at) AS loaded_at, reason FROM (
   SELECT ticker, trade_date, loaded_at,
     CASE WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL THEN 'null_price'
          WHEN (CAST(open AS VARCHAR) IN ('nan', '-nan')) OR (CAST(high AS VARCHAR) IN ('nan', '-nan')) OR (CAST(low AS VARCHAR) IN ('nan', '-nan')) OR (CAST(close AS VARCHAR) IN ('nan', '-nan')) THEN 'nan_price'

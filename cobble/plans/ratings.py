@@ -48,7 +48,7 @@ c AS (SELECT *,
       FROM f),
 ratings AS (SELECT file_name, line_no, CAST(f1 AS INTEGER) AS user_id, CAST(f2 AS INTEGER) AS item_id,
                    CAST(f3 AS DOUBLE) AS rating,
-                   CASE WHEN regexp_full_match(f4, '-?[0-9]{1,12}') THEN to_timestamp(CAST(f4 AS BIGINT)) END AS rated_at
+                   CASE WHEN regexp_full_match(f4, '-?[0-9]{1,12}') THEN timezone('UTC', to_timestamp(CAST(f4 AS BIGINT))) END AS rated_at
             FROM c WHERE reason IS NULL)
 """
 

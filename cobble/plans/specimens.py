@@ -84,7 +84,7 @@ def write_specimen_label_codes(spark: SparkSession, base_dir: str, out_path: str
 
 
 SPECIMEN_LABEL_CODES_SQL = """
-SELECT specimen_id, m1, m2, n1, n2, shape, collected_at,
+SELECT specimen_id, m1, m2, n1, n2, shape, timezone('UTC', collected_at) AS collected_at,
        CAST(CASE lower(trim(shape)) WHEN 'lirio-rubra' THEN 1 WHEN 'lirio-lutea' THEN 2 ELSE 0 END AS INTEGER) AS label
 FROM specimens
 """
@@ -254,7 +254,7 @@ def write_dedupe_specimens(spark: SparkSession, base_dir: str, out_path: str) ->
 
 
 DEDUPE_SPECIMENS_SQL = """
-SELECT specimen_id, m1, m2, n1, n2, shape, collected_at, count(*) AS n_copies
+SELECT specimen_id, m1, m2, n1, n2, shape, timezone('UTC', collected_at) AS collected_at, count(*) AS n_copies
 FROM specimens GROUP BY ALL
 """
 
