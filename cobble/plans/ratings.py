@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..operators.ranking import top_k
 from ..operators.sketches import heavy_hitters
-from ..sources.ratings import file_quality_of, parse_rating_lines_of, quarantine_rating_lines_of
+from ..sources.ratings import (file_quality_of, parse_rating_lines_of, quarantine_rating_lines_of,
+                               without_trailing_cr)
 from ..tables import read_table
 
 
@@ -178,8 +179,7 @@ SELECT user_id, item_id, rating, rated_at, n_lines FROM (
 def redelivered_rating_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw lines (compared exactly, empty ones left out) that occur in two or more rows."""
     lines = rating_lines(spark, base_dir)
-    body = F.regexp_replace(F.col("value"), r"\r\z", "")
-    grouped = lines.where(F.trim(body) != "").groupBy("value").agg(
+    grouped = lines.where(F.trim(without_trailing_cr(F.col("value"))) != "").groupBy("value").agg(
         F.count("*").alias("n_copies"), F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file"))
     return grouped.where(F.col("n_copies") >= 2)
 

@@ -34,16 +34,23 @@ def without_trailing_cr(c: Column) -> Column:
 
 
 def parsed_fields(lines: DataFrame) -> DataFrame:
-    """Raw lines with ``_parts`` (fields) and ``reason`` (NULL when the line is valid)."""
+    """Raw lines with ``_parts`` (fields) and ``reason`` (NULL when the line is valid).
+
+    The fields come out of a one-element generator, so each line is split
+    once: the optimizer cannot copy the split into every branch of the
+    validity filter, as it would with a plain projected column.
+    """
     body = without_trailing_cr(F.col("value"))
-    parts = F.split(body, "\t", -1)
-    f1, f2, f3 = F.get(F.col("_parts"), 0), F.get(F.col("_parts"), 1), F.get(F.col("_parts"), 2)
-    reason = (F.when(F.trim(F.col("_body")) == "", F.lit("empty"))
-              .when(F.size("_parts") < 3, F.lit("too_few_fields"))
+    split_once = F.explode(F.array(F.split(body, "\t", -1))).alias("_parts")
+    p = F.col("_parts")
+    f1, f2, f3 = F.get(p, 0), F.get(p, 1), F.get(p, 2)
+    # Without a tab the single field is the whole line, so "only spaces" is a test on it.
+    reason = (F.when(p.isNull() | ((F.size(p) == 1) & (F.trim(f1) == "")), F.lit("empty"))
+              .when(F.size(p) < 3, F.lit("too_few_fields"))
               .when(~_id_ok(f1), F.lit("bad_user"))
               .when(~_id_ok(f2), F.lit("bad_item"))
               .when(~F.trim(f3).rlike(r"^[0-9]+(\.[0-9]+)?$"), F.lit("bad_rating")))
-    return lines.withColumn("_body", body).withColumn("_parts", parts).withColumn("reason", reason)
+    return lines.select(*lines.columns, split_once).withColumn("reason", reason)
 
 
 def _rated_at(field: Column) -> Column:
