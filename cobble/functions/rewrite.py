@@ -53,13 +53,29 @@ def apply_rules(text: Column, rules: Column) -> Column:
                        lambda acc, r: F.replace(acc, r["old"], F.coalesce(r["new"], F.lit(""))))
 
 
+# Dictionaries up to this size are inlined as a chain of literal replacements.
+MAX_INLINE_RULES = 200
+
+
+def chained_rules(text: Column, rules: list) -> Column:
+    """Literal replacements applied one after another, as generated code (no per-row interpretation)."""
+    for r in rules:
+        text = F.replace(text, F.lit(r["old"]), F.lit(r["new"] if r["new"] is not None else ""))
+    return text
+
+
 def rewrite_lines(lines: DataFrame, dictionary: DataFrame, column: str = "value",
-                  max_rules: int = MAX_RULES) -> DataFrame:
+                  max_rules: int = MAX_RULES, max_inline_rules: int = MAX_INLINE_RULES) -> DataFrame:
     """Rewrite ``column`` of every row with the dictionary, keeping all other columns.
 
-    The dictionary row is broadcast to every task (its size is capped), so the
-    text is never shuffled.
+    The text is never shuffled.  A dictionary of at most ``max_inline_rules``
+    rules (read with a bounded limit) becomes a chain of literal
+    replacements inside the generated code; a larger one travels as one
+    broadcast row (capped at ``max_rules``) and is folded per row.
     """
+    head = dictionary.orderBy("pos").limit(max_inline_rules + 1).collect()
+    if len(head) <= max_inline_rules:
+        return lines.withColumn(column, chained_rules(F.col(column), head))
     row = F.broadcast(rules_row(dictionary, max_rules))
     out = lines.crossJoin(row).withColumn(
         column, F.when(F.col(column).isNull(), F.lit(None).cast("string"))

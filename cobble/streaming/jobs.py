@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.rewrite import apply_rules, rule_dictionary, rules_row
+from ..functions.rewrite import rewrite_lines, rule_dictionary
 from ..plans.ingest import merge_quote_drops
 from ..plans.quotes import PRICE_COLUMNS, current_bars
 from ..session import scratch_path
@@ -244,18 +244,15 @@ def run_text_rewrite(spark: SparkSession, source_dir: str, rules: DataFrame, out
                      available_now: bool = True):
     """Rewrite arriving lines with the dictionary read once at start; keep per-batch line and char totals.
 
-    The dictionary (bounded, see ``rules_row``) is fetched once and placed in
-    the plan as a literal, so later edits of the rule table do not change a
-    running job.
+    The dictionary is built once at start and kept in memory, so later edits
+    of the rule table do not change a running job.
     """
     dictionary, _ = rule_dictionary(rules)
-    packed = rules_row(dictionary).first()["rules"]
-    literal = F.array(*[F.struct(F.lit(r["pos"]).alias("pos"), F.lit(r["old"]).alias("old"),
-                                 F.lit(r["new"]).cast("string").alias("new")) for r in packed]) if packed else None
+    dictionary = dictionary.persist()
+    dictionary.count()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        value = F.col("value") if literal is None else apply_rules(F.col("value"), literal)
-        rewritten = batch.select("doc_name", "line_no", value.alias("value"))
+        rewritten = rewrite_lines(batch.select("doc_name", "line_no", "value"), dictionary)
         obs = Observation(f"rewrite_{batch_id}")
         write_batch(rewritten.observe(obs, F.count(F.lit(1)).alias("n_lines"),
                                       F.sum(F.coalesce(F.length("value"), F.lit(0))).alias("n_chars")),

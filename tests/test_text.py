@@ -64,7 +64,16 @@ def test_write_reports_totals_of_the_same_run(spark, sf001, workdir):
     assert spark.read.parquet(f"{workdir}/rewritten").count() == expected["n_lines"]
 
 
-def test_rewrite_plan_has_no_python(spark, sf001):
+def test_rewrite_plan_has_no_python_and_no_shuffle(spark, sf001):
     plan = T.rewrite_text_lines(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "BroadcastNestedLoopJoin" in plan or "BroadcastExchange" in plan or "AdaptiveSparkPlan" in plan
+    assert "Exchange" not in plan
+
+
+def test_large_dictionary_path_gives_the_same_text(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/text_lines.parquet")
+    dictionary, _ = rule_dictionary(spark.read.parquet(f"{sf001}/replace_rules.parquet"))
+    inline = {(r["doc_name"], r["line_no"]): r["value"] for r in rewrite_lines(lines, dictionary).collect()}
+    folded = {(r["doc_name"], r["line_no"]): r["value"]
+              for r in rewrite_lines(lines, dictionary, max_inline_rules=0).collect()}
+    assert inline == folded
