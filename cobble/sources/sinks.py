@@ -59,7 +59,9 @@ def append_new_files(spark: SparkSession, rows: DataFrame, table_path: str, ledg
 
     A file counts as loaded when it is in the ledger or already has rows in
     the table (a run stopped between the table append and the ledger append).
-    Returns the number of files and rows appended.
+    The new rows are kept once in memory (spilling to disk) so the table and
+    the ledger are written from the same selection.  Returns the number of
+    files and rows appended.
     """
     ledger = read_if_exists(spark, ledger_path, f"{file_col} string, n_rows bigint, loaded_at timestamp")
     known = ledger.select(file_col)
@@ -67,14 +69,13 @@ def append_new_files(spark: SparkSession, rows: DataFrame, table_path: str, ledg
         known = known.unionByName(spark.read.parquet(table_path).select(file_col).where(F.col(file_col).isNotNull()))
     fresh = rows.join(known.distinct(), file_col, "left_anti").persist()
     try:
-        per_file = fresh.groupBy(file_col).agg(F.count("*").alias("n_rows")).collect()
-        if per_file:
+        per_file = fresh.groupBy(file_col).agg(F.count("*").alias("n_rows")).persist()
+        totals = per_file.agg(F.count("*").alias("files"), F.sum("n_rows").alias("rows")).first()
+        if totals["files"]:
             fresh.select(*rows.columns).write.mode("append").parquet(table_path)
-            entries = spark.createDataFrame([(r[file_col], r["n_rows"]) for r in per_file],
-                                            f"{file_col} string, n_rows bigint") \
-                .withColumn("loaded_at", F.current_timestamp())
-            entries.write.mode("append").parquet(ledger_path)
-        return {"files": len(per_file), "rows": sum(r["n_rows"] for r in per_file)}
+            per_file.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(ledger_path)
+        per_file.unpersist()
+        return {"files": int(totals["files"]), "rows": int(totals["rows"] or 0)}
     finally:
         fresh.unpersist()
 
@@ -86,13 +87,17 @@ def write_snapshot(df: DataFrame, root: str) -> str:
     return path
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    """The newest complete snapshot folder under ``root`` (one with a ``_SUCCESS`` marker)."""
+def list_dirs(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders directly under ``root`` (empty when it does not exist)."""
     if not path_exists(spark, root):
-        return None
+        return []
     fs, p = _hadoop_fs(spark, root)
-    names = sorted((s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()), reverse=True)
-    for name in names:
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> str | None:
+    """The newest complete snapshot folder under ``root`` (one with a ``_SUCCESS`` marker)."""
+    for name in sorted(list_dirs(spark, root), reverse=True):
         if name.startswith(SNAPSHOT_PREFIX) and path_exists(spark, f"{root.rstrip('/')}/{name}/_SUCCESS"):
             return f"{root.rstrip('/')}/{name}"
     return None

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ..sources.sinks import path_exists
+from ..sources.sinks import list_dirs, path_exists
 
 LINE_SCHEMA = "file_name string, line_no bigint, value string"
 
@@ -58,6 +58,48 @@ def latest_per_key(log: DataFrame, keys: Sequence[str], columns: Sequence[str])
     return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in columns])
 
 
+def compacted_root(root: str) -> str:
+    return f"{root.rstrip('/')}_compacted"
+
+
+def _latest_compaction(spark: SparkSession, root: str) -> tuple[str, int] | None:
+    """The newest complete compaction of a batch log, as (path, last batch included)."""
+    base = compacted_root(root)
+    done = [int(name.split("=", 1)[1]) for name in list_dirs(spark, base)
+            if name.startswith("upto=") and path_exists(spark, f"{base}/{name}/_SUCCESS")]
+    return (f"{base}/upto={max(done)}", max(done)) if done else None
+
+
+def read_table_log(spark: SparkSession, root: str, schema: str, keys: Sequence[str],
+                   columns: Sequence[str]) -> DataFrame:
+    """The maintained table: the latest compaction (if any) overlaid with the batches written after it."""
+    log = read_batches(spark, root, schema)
+    found = _latest_compaction(spark, root)
+    if found is not None:
+        path, upto = found
+        snapshot = spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(upto).cast("bigint"))
+        log = snapshot.unionByName(log.where(F.col("batch_id") > upto))
+    return latest_per_key(log, keys, columns)
+
+
+def compact_table_log(spark: SparkSession, root: str, schema: str, keys: Sequence[str],
+                      columns: Sequence[str]) -> int | None:
+    """Write the table as of the newest batch to ``<root>_compacted/upto=N`` and return N.
+
+    Later reads start from this snapshot and only read batches after N, so
+    read cost stays proportional to the table plus recent changes.  Batch
+    folders are left in place; the stream keeps writing new ones.
+    """
+    if not path_exists(spark, root):
+        return None
+    upto = spark.read.schema(f"{schema}, batch_id bigint").parquet(root).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    table = read_table_log(spark, root, schema, keys, columns)
+    table.write.mode("overwrite").parquet(f"{compacted_root(root)}/upto={int(upto)}")
+    return int(upto)
+
+
 def run_to_completion(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
                       fmt: str | None = None, path: str | None = None, output_mode: str = "append",
                       available_now: bool = True, name: str | None = None) -> StreamingQuery:

@@ -21,7 +21,7 @@ from ..session import scratch_path
 from ..sources.drops import QUOTE_PREFIX, SPECIMEN_PREFIX, lines_under, quote_drops_of, specimen_drops_of
 from ..sources.ratings import parsed_fields, rejected_lines, typed_ratings
 from ..tables import read_table
-from .common import latest_per_key, line_stream, read_batches, run_to_completion, write_batch
+from .common import line_stream, read_batches, read_table_log, run_to_completion, write_batch
 
 RATING_COLUMNS = ["file_name", "line_no", "user_id", "item_id", "rating", "rated_at"]
 RATING_SCHEMA = "file_name string, line_no bigint, user_id int, item_id int, rating double, rated_at timestamp"
@@ -93,7 +93,7 @@ def run_item_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
 
 
 def read_item_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, out_dir, ITEM_COUNT_SCHEMA), ["item_id"], ["n_ratings", "n_users"])
+    return read_table_log(spark, out_dir, ITEM_COUNT_SCHEMA, ["item_id"], ["n_ratings", "n_users"])
 
 
 def stream_item_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def run_latest_per_pair(spark: SparkSession, source_dir: str, out_dir: str, chec
 
 
 def read_latest_per_pair(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, out_dir, LATEST_SCHEMA), ["user_id", "item_id"], ["rating", "rated_at"])
+    return read_table_log(spark, out_dir, LATEST_SCHEMA, ["user_id", "item_id"], ["rating", "rated_at"])
 
 
 def stream_latest_rating_per_pair(spark: SparkSession, base_dir: str) -> DataFrame:

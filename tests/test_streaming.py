@@ -112,3 +112,18 @@ def test_hourly_windows_close_after_lateness(spark, sf001, workdir):
     assert hours.groupBy("window_start").count().where("count > 1").count() == 0
     counted = sum(r["n_ratings"] for r in rows)
     assert counted <= R.parsed_ratings(spark, sf001).where("rated_at IS NOT NULL").count()
+
+
+def test_compacted_log_reads_the_same_table(spark, sf001, workdir):
+    from cobble.streaming.common import compact_table_log
+    paths = _land(sf001, "rating_lines", "file_name", f"{workdir}/all")
+    src = f"{workdir}/src"
+    _stage(paths, src, 4)
+    J.run_latest_per_pair(spark, src, f"{workdir}/latest", f"{workdir}/ck", max_files_per_trigger=2)
+    upto = compact_table_log(spark, f"{workdir}/latest", J.LATEST_SCHEMA, ["user_id", "item_id"],
+                             ["rating", "rated_at"])
+    assert upto is not None
+    _stage(paths, src, len(paths))
+    J.run_latest_per_pair(spark, src, f"{workdir}/latest", f"{workdir}/ck", max_files_per_trigger=2)
+    _same(J.read_latest_per_pair(spark, f"{workdir}/latest"),
+          R.latest_rating_per_pair(spark, sf001).drop("n_lines"))
