@@ -56,8 +56,12 @@ def specimen_cluster_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     return cluster_class_accuracy(assigned)
 
 
-def fit_point_kmeans(points: DataFrame, k: int, seed: int = 1, max_iter: int = 100):
-    vec = points.select(array_to_vector("features").alias("features"))
+def point_vectors(points: DataFrame) -> DataFrame:
+    return points.select(array_to_vector("features").alias("features"))
+
+
+def fit_point_kmeans(points: DataFrame, k: int, seed: int = 1, max_iter: int = 100, vectors: bool = False):
+    vec = points if vectors else point_vectors(points)
     return KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(vec)
 
 
@@ -80,9 +84,11 @@ def kmeans_cost_curve(spark: SparkSession, base_dir: str, ks: Sequence[int] = ra
     """Clustering cost of the parsed points for each k, to choose the number of groups.
 
     k = 1 is the exact sum of squared distances to the mean; larger k use
-    k-means (k-means|| start, seed fixed) and report its training cost.
+    k-means (k-means|| start, seed fixed) and report its training cost.  The
+    parsed vectors are cached once and shared by all fits.
     """
-    points = parse_point_lines(spark, base_dir).persist()
+    points = parse_point_lines(spark, base_dir)
+    vec = point_vectors(points).persist()
     try:
         rows = []
         for k in ks:
@@ -91,8 +97,8 @@ def kmeans_cost_curve(spark: SparkSession, base_dir: str, ks: Sequence[int] = ra
                 center = [mean[f"c{i}"] for i in range(3)]
                 cost = cost_for_centers(points, [center]).first()["cost"]
             else:
-                cost = fit_point_kmeans(points, k, seed).summary.trainingCost
+                cost = fit_point_kmeans(vec, k, seed, vectors=True).summary.trainingCost
             rows.append((int(k), float(cost)))
     finally:
-        points.unpersist()
+        vec.unpersist()
     return spark.createDataFrame(rows, "k int, cost double")
