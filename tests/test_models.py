@@ -134,3 +134,26 @@ def test_holdout_rmse(spark, sf01):
         F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).first()[0]
     assert row["rmse"] < base
     assert row["n_train"] + row["n_test_scored"] + row["n_test_dropped"] == ratings.count()
+
+
+def test_recommendations_equal_brute_force(spark, sf001):
+    import numpy as np
+    ratings = parsed_ratings(spark, sf001)
+    model = recommend.fit_als(ratings, recommend.AlsSettings(max_iter=5))
+    users = {r["id"]: np.array(r["features"]) for r in model.userFactors.collect()}
+    items = {r["id"]: np.array(r["features"]) for r in model.itemFactors.collect()}
+    rated = {}
+    for r in ratings.select("user_id", "item_id").distinct().collect():
+        rated.setdefault(r["user_id"], set()).add(r["item_id"])
+    ids = np.array(sorted(items))
+    mat = np.stack([items[i] for i in ids]).astype(np.float32)
+    got = {}
+    for r in recommend.recommend_unrated(model, ratings, 10, first_pass=16).collect():
+        got.setdefault(r["user_id"], []).append((r["rank"], r["score"]))
+    for u, vec in users.items():
+        scores = mat @ vec.astype(np.float32)
+        keep = [(float(s), int(i)) for s, i in zip(scores, ids) if int(i) not in rated.get(u, set())]
+        best = sorted(keep, key=lambda x: (-x[0], x[1]))[:10]
+        mine = [s for _, s in sorted(got.get(u, []))]
+        assert len(mine) == len(best)
+        assert all(abs(a - b[0]) <= 1e-4 * max(1.0, abs(b[0])) for a, b in zip(mine, best))
