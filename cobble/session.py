@@ -21,6 +21,23 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, input_bytes: int) -> dict:
+    """Settings to start from on a cluster, sized from its cores and the bytes a job reads.
+
+    Shuffle partitions aim at about 200 MB of input per partition (at least two
+    per core); adaptive execution then coalesces small ones and splits skewed
+    ones at run time.  Scans split files into 256 MB pieces.
+    """
+    partitions = max(2 * total_cores, input_bytes // (200 * 1024 * 1024))
+    return {
+        **{k: v for k, v in DEFAULT_CONF.items() if not k.startswith("spark.ui.show")},
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
