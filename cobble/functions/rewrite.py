@@ -7,7 +7,7 @@ into ``zz`` (unlike ``translate``, which maps characters in one step).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dictionary shipped to every task; it travels inside one broadcast row.
@@ -24,9 +24,8 @@ def rule_dictionary(rules: DataFrame) -> tuple[DataFrame, DataFrame]:
     carries a ``reason`` column.
     """
     usable = rules.where(F.col("old").isNotNull() & (F.col("old") != ""))
-    w = Window.partitionBy("old").orderBy(F.col("pos").desc())
-    ranked = usable.withColumn("_rn", F.row_number().over(w))
-    dictionary = ranked.where(F.col("_rn") == 1).select("pos", "old", "new")
+    last = usable.groupBy("old").agg(F.max(F.struct("pos", "new")).alias("_b"))
+    dictionary = last.select(F.col("_b.pos").alias("pos"), "old", F.col("_b.new").alias("new"))
     dropped = (rules.join(dictionary.select("pos"), "pos", "left_anti")
                .withColumn("reason", F.when(F.col("old").isNull(), "null_old")
                            .when(F.col("old") == "", "empty_old")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest side table that is broadcast; beyond it the lookup is a shuffle join.
@@ -10,9 +10,14 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 def unique_keys(pairs: DataFrame, key: str, order: str) -> DataFrame:
-    """One row per key: the one with the greatest ``order`` (a repeated key keeps its last value)."""
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
-    return pairs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    """One row per key: the one with the greatest ``order`` (a repeated key keeps its last value).
+
+    An aggregation rather than a window, so a key repeated in many rows is
+    reduced on the map side instead of being sorted in one task.
+    """
+    others = [c for c in pairs.columns if c not in (key, order)]
+    best = pairs.groupBy(key).agg(F.max(F.struct(order, *others)).alias("_b"))
+    return best.select(key, *[F.col(f"_b.{c}").alias(c) for c in [order, *others]]).select(*pairs.columns)
 
 
 def lookup(df: DataFrame, pairs: DataFrame, key: str, order: str | None = None,
