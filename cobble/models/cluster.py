@@ -33,20 +33,32 @@ def specimen_kmeans_assign(spark: SparkSession, base_dir: str, k: int = 3, seed:
     return kmeans_assign_of(rows, MEASURES, k, seed).select("specimen_id", "shape", "cluster")
 
 
-def cluster_class_accuracy(assigned: DataFrame, label_col: str = "label") -> DataFrame:
-    """Per class: its commonest cluster (lower id on ties), rows, rows elsewhere and 1 - errors/rows.
-
-    Counts per (class, cluster) are aggregated first, so the per-class step
-    works on a table of at most classes x k rows.
+def cluster_class_accuracy(assigned: DataFrame, label_col: str = "label",
+                           mapping: dict[str, int] | None = None) -> DataFrame:
+    """Per class: its expected cluster, rows, rows elsewhere and 1 - errors/rows.
+
+    The expected cluster comes from ``mapping`` when given (classes missing
+    from it get NULL and count every row as an error); otherwise it is the
+    class's commonest cluster, the lower id on ties, so several classes may
+    share one.  Counts per (class, cluster) are aggregated first, so the
+    per-class step works on a table of at most classes x k rows.
     """
     cells = assigned.groupBy(label_col, "cluster").agg(F.count("*").alias("_n"))
-    per = cells.groupBy(label_col).agg(
-        F.max(F.struct(F.col("_n"), (-F.col("cluster")).alias("_neg"))).alias("_best"),
-        F.sum("_n").alias("n_rows"))
-    return per.select(
-        label_col, (-F.col("_best._neg")).cast("int").alias("expected_cluster"), F.col("n_rows").cast("bigint"),
-        (F.col("n_rows") - F.col("_best._n")).cast("bigint").alias("errors")).withColumn(
-        "accuracy", F.lit(1.0) - F.col("errors") / F.col("n_rows"))
+    if mapping is not None:
+        expected = F.create_map(*[x for kv in mapping.items() for x in (F.lit(kv[0]), F.lit(int(kv[1])))])
+        per = cells.withColumn("_expected", expected[F.col(label_col)]).groupBy(label_col).agg(
+            F.first("_expected").alias("expected_cluster"), F.sum("_n").alias("n_rows"),
+            F.sum(F.when(F.col("cluster") == F.col("_expected"), F.col("_n")).otherwise(0)).alias("_hit"))
+        out = per.select(label_col, F.col("expected_cluster").cast("int"), F.col("n_rows").cast("bigint"),
+                         (F.col("n_rows") - F.col("_hit")).cast("bigint").alias("errors"))
+    else:
+        per = cells.groupBy(label_col).agg(
+            F.max(F.struct(F.col("_n"), (-F.col("cluster")).alias("_neg"))).alias("_best"),
+            F.sum("_n").alias("n_rows"))
+        out = per.select(
+            label_col, (-F.col("_best._neg")).cast("int").alias("expected_cluster"), F.col("n_rows").cast("bigint"),
+            (F.col("n_rows") - F.col("_best._n")).cast("bigint").alias("errors"))
+    return out.withColumn("accuracy", F.lit(1.0) - F.col("errors") / F.col("n_rows"))
 
 
 def specimen_cluster_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:

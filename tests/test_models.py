@@ -72,6 +72,17 @@ def test_cluster_accuracy_definitions(spark):
     got = {r["label"]: (r["expected_cluster"], r["n_rows"], r["errors"], r["accuracy"])
            for r in cluster.cluster_class_accuracy(df).collect()}
     assert got == {"a": (0, 3, 1, 1 - 1 / 3), "b": (0, 2, 1, 0.5)}
+    fixed = {r["label"]: (r["expected_cluster"], r["errors"])
+             for r in cluster.cluster_class_accuracy(df, mapping={"a": 1, "b": 1}).collect()}
+    assert fixed == {"a": (1, 2), "b": (1, 1)}
+
+
+def test_permuted_cluster_ids_give_the_same_accuracy(spark):
+    rows = [("x", 0)] * 5 + [("y", 1)] * 5
+    a = spark.createDataFrame(rows, "label string, cluster int")
+    b = spark.createDataFrame([(l, 1 - c) for l, c in rows], "label string, cluster int")
+    acc = lambda df: sorted((r["label"], r["accuracy"]) for r in cluster.cluster_class_accuracy(df).collect())
+    assert acc(a) == acc(b) == [("x", 1.0), ("y", 1.0)]
 
 
 def test_point_centers_are_means(spark, sf001):
