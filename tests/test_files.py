@@ -62,3 +62,12 @@ def test_position_and_sort_helpers(spark):
     df = spark.createDataFrame([(3, 1.0, "x"), (1, 2.0, "y")], "id int, v double, s string")
     assert select_by_position(df, 1, 3).columns == ["v", "s"]
     assert [r["s"] for r in sort_rows(df, [F.col("id")], keep=["s"]).collect()] == ["y", "x"]
+
+
+def test_header_csv_dates_and_bad_cells(spark, sf001, workdir):
+    _write_landed(spark, sf001, "landing/quotes/", f"{workdir}/quotes")
+    df = files.read_csv_typed(spark, f"{workdir}/quotes", files.DAILY_BAR_SCHEMA, header=True)
+    expected = I.ingest_quote_drops(spark, sf001)
+    assert df.count() == expected.count()
+    assert df.where(F.col("trade_date").isNull()).count() == expected.where(F.col("trade_date").isNull()).count()
+    assert df.columns == ["trade_date", "open", "high", "low", "close", "volumn", "adjclose"]
