@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import direction, is_number, spread
 from ..operators.grid import scatter_grid
 from ..operators.ranking import top_k
-from ..operators.stats import describe, extreme_rows, relative_to_mean, sigma_band, with_stats
+from ..operators.stats import describe, relative_to_mean, sigma_band, with_stats
 from ..tables import read_table
 
 PRICE_COLUMNS = ["open", "high", "low", "close", "volumn", "adjclose"]

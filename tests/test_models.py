@@ -1,4 +1,3 @@
-import math
 
 import pytest
 from pyspark.ml.recommendation import ALSModel

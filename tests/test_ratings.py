@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from cobble.plans import ratings as R
 from cobble.sources.ratings import parse_rating_lines_of, quarantine_rating_lines_of

@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from cobble.plans import specimens as S
 from tests.oracle import assert_matches

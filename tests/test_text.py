@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from cobble.functions.rewrite import rewrite_lines, rule_dictionary
 from cobble.plans import text as T
