@@ -65,3 +65,12 @@ def test_feature_vectors_skip_unusable_rows(spark, odd):
     total = S.specimens(spark, odd).count()
     kept = S.specimen_feature_vectors(spark, odd).count()
     assert kept + S.count_skipped_feature_rows(spark, odd) == total
+
+
+def test_float_inputs_give_double_product_and_ratio(spark):
+    from cobble.functions.columns import product, ratio
+    df = spark.createDataFrame([(1.1, 3.0), (2.5, 0.0)], "a float, b float")
+    out = df.select(product("a", "b").alias("p"), ratio("a", "b").alias("r"))
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["double", "double"]
+    rows = out.collect()
+    assert rows[1]["r"] is None and abs(rows[0]["r"] - float(df.first()["a"]) / 3.0) < 1e-12
