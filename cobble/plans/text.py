@@ -61,14 +61,18 @@ def rewritten_char_total(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.coalesce(F.length("value"), F.lit(0))), F.lit(0)).cast("bigint").alias("n_chars"))
 
 
-def concat_doc_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each document's rewritten lines joined in line order with no separator.
+def assemble_documents(lines: DataFrame) -> DataFrame:
+    """Each document's lines joined in line order with no separator (NULL lines add nothing).
 
     Lines are gathered per document (partial lists are combined on the map
     side) and sorted by line number inside the group, so the result does not
     depend on file splits or read order.
     """
-    lines = rewrite_text_lines(spark, base_dir)
     grouped = lines.groupBy("doc_name").agg(F.collect_list(F.struct("line_no", "value")).alias("_lines"))
     text = F.array_join(F.transform(F.array_sort("_lines"), lambda x: x["value"]), "")
     return grouped.select("doc_name", text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def concat_doc_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's rewritten lines joined in line order with no separator, with its length."""
+    return assemble_documents(rewrite_text_lines(spark, base_dir))

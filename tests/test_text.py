@@ -79,9 +79,7 @@ def test_large_dictionary_path_gives_the_same_text(spark, sf001):
 
 
 def test_document_assembly_follows_line_numbers(spark):
-    from pyspark.sql import functions as F
     lines = spark.createDataFrame([("d", 3, "é"), ("d", 1, "ab"), ("d", 2, ""), ("d", 4, None)],
                                   "doc_name string, line_no bigint, value string").repartition(3)
-    grouped = lines.groupBy("doc_name").agg(F.collect_list(F.struct("line_no", "value")).alias("_lines"))
-    text = grouped.select(F.array_join(F.transform(F.array_sort("_lines"), lambda x: x["value"]), "").alias("t")).first()
-    assert text["t"] == "abé" and len(text["t"]) == 3
+    row = T.assemble_documents(lines).first()
+    assert row["text"] == "abé" and row["n_chars"] == 3
