@@ -11,7 +11,7 @@ resulting table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.rewrite import rewrite_lines, rule_dictionary
@@ -263,12 +263,14 @@ def run_text_rewrite(spark: SparkSession, source_dir: str, rules: DataFrame, out
             .parquet(f"{totals_dir.rstrip('/')}/batch_id={int(batch_id)}")
 
     stream = line_stream(spark, source_dir, TEXT_SCHEMA, glob=glob, max_files_per_trigger=max_files_per_trigger)
-    return run_to_completion(stream, checkpoint, sink, available_now=available_now)
+    query = run_to_completion(stream, checkpoint, sink, available_now=available_now)
+    if available_now:
+        dictionary.unpersist()
+    return query
 
 
 def read_running_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
-    """Per batch and cumulative line and character totals."""
-    from pyspark.sql import Window
+    """Per batch and cumulative line and character totals (one row per batch)."""
     batches = read_batches(spark, totals_dir, "n_lines bigint, n_chars bigint")
     w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     return batches.select("batch_id", "n_lines", "n_chars", F.sum("n_lines").over(w).alias("total_lines"),
