@@ -107,3 +107,23 @@ def test_upsert_prefers_latest_drop_file(spark, sf001, workdir):
     published = I.write_upserted_quotes(spark, sf001, f"{workdir}/bars")
     assert read_snapshot(spark, f"{workdir}/bars").count() == merged.count()
     assert published["skipped"] == I.ingest_quote_drops(spark, sf001).where(F.col("trade_date").isNull()).count()
+
+
+def test_readers_skip_an_unfinished_snapshot(spark, sf001, workdir):
+    import os
+    from cobble.sources.sinks import SNAPSHOT_PREFIX, latest_snapshot
+    root = f"{workdir}/bars"
+    done = I.write_upserted_quotes(spark, sf001, root)["path"]
+    # A newer folder without a commit marker stands for a merge still being written.
+    os.makedirs(f"{root}/{SNAPSHOT_PREFIX}999999999999999-unfinished")
+    assert latest_snapshot(spark, root) == done
+
+
+def test_append_after_a_stop_before_the_ledger(spark, sf001, workdir):
+    drops = I.ingest_specimen_drops(spark, sf001)
+    table, ledger = f"{workdir}/specimens", f"{workdir}/ledger"
+    # The rows of the first run reached the table but its ledger entry did not.
+    I.specimen_rows_from_drops(drops).write.mode("append").parquet(table)
+    again = I.append_specimen_drops(spark, drops, table, ledger)
+    assert again == {"files": 0, "rows": 0}
+    assert spark.read.parquet(table).count() == drops.count()
