@@ -167,3 +167,12 @@ def test_recommendations_equal_brute_force(spark, sf001):
         mine = [s for _, s in sorted(got.get(u, []))]
         assert len(mine) == len(best)
         assert all(abs(a - b[0]) <= 1e-4 * max(1.0, abs(b[0])) for a, b in zip(mine, best))
+
+
+def test_cost_curve_k1_is_exact(spark, sf001):
+    import numpy as np
+    from cobble.plans.points import parse_point_lines
+    pts = np.array([list(r["features"]) for r in parse_point_lines(spark, sf001).collect()])
+    expected = float(((pts - pts.mean(axis=0)) ** 2).sum())
+    got = cluster.kmeans_cost_curve(spark, sf001, ks=[1]).first()["cost"]
+    assert abs(got - expected) <= 1e-9 * expected
