@@ -91,6 +91,15 @@ def test_point_centers_are_means(spark, sf001):
     from cobble.plans.points import parse_point_lines
     pts = [list(r["features"]) for r in parse_point_lines(spark, sf001).collect()]
     assert sum(r["n_points"] for r in rows) == len(pts)
+    centers = [(r["x"], r["y"], r["z"]) for r in rows]
+    members = {0: [], 1: []}
+    for p in pts:
+        d = [sum((a - b) ** 2 for a, b in zip(p, c)) for c in centers]
+        members[min(range(2), key=lambda i: (d[i], i))].append(p)
+    for k, c in enumerate(centers):
+        mean = [sum(p[i] for p in members[k]) / len(members[k]) for i in range(3)]
+        assert all(abs(m - v) <= 1e-6 * max(1.0, abs(v)) for m, v in zip(mean, c))
+        assert rows[k]["n_points"] == len(members[k])
 
 
 def test_cost_curve_decreases(spark, sf001):
