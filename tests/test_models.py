@@ -185,3 +185,17 @@ def test_cost_curve_k1_is_exact(spark, sf001):
     expected = float(((pts - pts.mean(axis=0)) ** 2).sum())
     got = cluster.kmeans_cost_curve(spark, sf001, ks=[1]).first()["cost"]
     assert abs(got - expected) <= 1e-9 * expected
+
+
+def test_kmeans_cost_close_to_best_of_ten_seeds(spark, sf01):
+    from cobble.plans.specimens import MEASURES, specimens, usable_measures
+    rows = specimens(spark, sf01).where(usable_measures())
+
+    def own_cost(assigned):
+        means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(f"mu_{c}") for c in MEASURES])
+        dist = sum((F.col(c) - F.col(f"mu_{c}")) ** 2 for c in MEASURES)
+        return assigned.join(means, "cluster").agg(F.sum(dist)).first()[0]
+
+    ours = own_cost(cluster.kmeans_assign_of(rows, MEASURES, 3, 1))
+    best = min(own_cost(cluster.kmeans_assign_of(rows, MEASURES, 3, seed)) for seed in range(2, 12))
+    assert ours <= 1.2 * best
