@@ -161,6 +161,12 @@ def run_hourly_windows(spark: SparkSession, source_dir: str, out_dir: str, check
                              output_mode="append", available_now=available_now)
 
 
+def late_lines_dropped(query) -> int:
+    """Lines the window aggregation ignored as later than the watermark, over the query's recent batches."""
+    return sum(int(op.get("numRowsDroppedByWatermark", 0))
+               for progress in query.recentProgress for op in progress.get("stateOperators", []))
+
+
 def stream_hourly_rating_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Closed hourly rating counts of the rating stream (lines later than one day are not counted)."""
     root = scratch_path(spark, "hourly")

@@ -105,13 +105,15 @@ def test_hourly_windows_close_after_lateness(spark, sf001, workdir):
     paths = _land(sf001, "rating_lines", "file_name", f"{workdir}/all")
     src = f"{workdir}/src"
     _stage(paths, src, len(paths))
-    J.run_hourly_windows(spark, src, f"{workdir}/hours", f"{workdir}/ck", max_files_per_trigger=1)
+    query = J.run_hourly_windows(spark, src, f"{workdir}/hours", f"{workdir}/ck", max_files_per_trigger=1)
+    dropped = J.late_lines_dropped(query)
     hours = spark.read.parquet(f"{workdir}/hours")
     rows = hours.collect()
     assert rows and all(r["n_ratings"] > 0 for r in rows)
     assert hours.groupBy("window_start").count().where("count > 1").count() == 0
     counted = sum(r["n_ratings"] for r in rows)
-    assert counted <= R.parsed_ratings(spark, sf001).where("rated_at IS NOT NULL").count()
+    timed = R.parsed_ratings(spark, sf001).where("rated_at IS NOT NULL").count()
+    assert dropped > 0 and counted + dropped <= timed
 
 
 def test_compacted_log_reads_the_same_table(spark, sf001, workdir):
