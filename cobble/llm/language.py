@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
+from .columns import text_last
 from .sampling import held_out, labelled_sample
 from .words import utf8_slices
 
@@ -110,7 +111,7 @@ def identify_languages(docs: DataFrame, known: dict[str, np.ndarray], runs: Lett
     names = [*known, UNKNOWN]
     table = np.stack([runs.products(v / np.linalg.norm(v)) for v in known.values()] or [np.zeros(SYMBOLS**3)], axis=1)
     sent = docs.sparkSession.sparkContext.broadcast((runs, table / np.sqrt(runs.dimensions)))
-    rest = [c for c in docs.columns if c != text]
+    kept, rest = text_last(docs, text, "lang_pred", "score")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, table = sent.value
@@ -127,7 +128,6 @@ def identify_languages(docs: DataFrame, known: dict[str, np.ndarray], runs: Lett
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in rest], pa.array(names).take(pa.array(best)), pa.array(score)],
                                              [*rest, "lang_pred", "score"])
 
-    kept = docs.select(*[F.col(f"`{c}`") for c in rest], F.col(text))
     schema = kept.drop(text).schema.add("lang_pred", "string").add("score", "double")
     return kept.mapInArrow(predict, schema)
 
