@@ -1,6 +1,7 @@
 """Severity of toxic language by cumulative-link ordinal regression on the words of a text.
 
-Grades run from 0 (none) upwards.  One weight per hashed word is shared by all
+Grades run from 0 (none) upwards.  One weight per hashed word (or beginning
+of a word) is shared by all
 grades; ordered thresholds cut the sum of a text's word weights into grades:
 P(grade <= k) = logistic(threshold_k - sum).  The expected severity is the mean
 grade under these probabilities.
@@ -23,7 +24,9 @@ from .columns import text_last
 from .sampling import labelled_sample
 from .words import WordHasher, utf8_slices
 
-FEATURE_BITS = 18
+FEATURE_BITS = 20
+#: A word is known by itself and by its first so many bytes, which inflected and compound forms share.
+BEGINNINGS = (None, 5, 7)
 #: Graded documents per grade that the model is fitted on.
 SAMPLE_PER_GRADE = 4000
 
@@ -34,12 +37,15 @@ class SeverityModel(NamedTuple):
 
 
 def text_features(texts: pa.Array, bits: int = FEATURE_BITS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per slice of texts: first row, distinct word features of all texts, each text's range in them."""
+    """Per slice of texts: first row, distinct features of all texts, each text's range in them."""
     hasher = WordHasher.letters_and_digits()
     for first, end, data, offsets in utf8_slices(texts):
-        words, ranges = hasher.words(data, offsets)
-        text = np.repeat(np.arange(end - first), np.diff(ranges))
-        keys = np.sort((text << bits) | (words >> np.uint64(64 - bits)).astype(np.int64))
+        found = []
+        for upto in BEGINNINGS:
+            words, ranges = hasher.words(data, offsets, upto)
+            text = np.repeat(np.arange(end - first), np.diff(ranges))
+            found.append((text << bits) | (words >> np.uint64(64 - bits)).astype(np.int64))
+        keys = np.sort(np.concatenate(found))
         keys = keys[np.diff(keys, prepend=-1) > 0]
         yield first, keys & ((1 << bits) - 1), np.searchsorted(keys, np.arange(end - first + 1) << bits)
 
@@ -56,16 +62,16 @@ def grade_probabilities(total: np.ndarray, thresholds: np.ndarray) -> np.ndarray
 
 
 def fit_thresholds_and_weights(features: np.ndarray, ranges: np.ndarray, grades: np.ndarray, n_grades: int,
-                               size: int, penalty: float = 2e-4, steps: int = 250, rate: float = 0.05) -> SeverityModel:
-    """Maximum likelihood with a ridge penalty, by Adam steps over the whole sample.
+                               size: int, penalty: float = 1e-3, steps: int = 300, rate: float = 0.05) -> SeverityModel:
+    """Maximum likelihood with a lasso penalty, by Adam steps over the whole sample.
 
-    The gaps between thresholds are kept positive by fitting their logarithms.
-    Grades weigh alike, however many texts each has.
+    The penalty leaves weights only to the words that tell grades apart, so that
+    the many rare words of a long text don't add up to a grade.  The gaps between
+    thresholds are kept positive by fitting their logarithms.
     """
     used, features = np.unique(features, return_inverse=True)
     text = np.repeat(np.arange(len(grades)), np.diff(ranges))
-    share = np.bincount(grades, minlength=n_grades)
-    weight = 1 / share[grades] / max(1, (share > 0).sum())
+    weight = np.full(len(grades), 1 / max(1, len(grades)))
     params, n = np.zeros(len(used) + n_grades - 1), len(used)
     params[n + 1:] = np.log(1.0)
     mean, square = np.zeros_like(params), np.zeros_like(params)
@@ -81,11 +87,13 @@ def fit_thresholds_and_weights(features: np.ndarray, ranges: np.ndarray, grades:
         by_cut = np.bincount(grades + 1, -above, n_grades + 1) + np.bincount(grades, below, n_grades + 1)
         by_cut = by_cut[1:-1]
         gaps = np.cumsum(by_cut[::-1])[::-1]
-        gradient = np.concatenate([np.bincount(features, (above - below)[text], n) + penalty * params[:n],
+        gradient = np.concatenate([np.bincount(features, (above - below)[text], n),
                                    gaps[:1], gaps[1:] * np.exp(params[n + 1:])])
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
-        params -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+        pace = rate / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+        params -= pace * mean / (1 - 0.9**step)
+        params[:n] = np.sign(params[:n]) * np.maximum(np.abs(params[:n]) - pace[:n] * penalty, 0)
     weights = np.zeros(size, np.float32)
     weights[used] = params[:n]
     return SeverityModel(weights, params[n] + np.concatenate([[0.0], np.cumsum(np.exp(params[n + 1:]))]))

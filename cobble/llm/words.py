@@ -83,8 +83,11 @@ class WordHasher:
         table[48:58] = table[65:91] = table[97:123] = table[128:] = True
         return cls(table)
 
-    def words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all words in order, and each text's range in them (one more than texts)."""
+    def words(self, data: np.ndarray, offsets: np.ndarray, upto: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all words in order, and each text's range in them (one more than texts).
+
+        With ``upto`` a word counts as its first so many bytes.
+        """
         inside = self.is_word[data]
         before = np.zeros(len(data) + 1, bool)
         before[1:] = inside
@@ -94,19 +97,21 @@ class WordHasher:
         after[:-1] = inside
         after[offsets] = False
         ends = np.flatnonzero(inside & ~after[1:]) + 1
+        if upto:
+            ends = np.minimum(ends, starts + upto)
         hashes = np.empty(len(starts), np.uint64)
         done = 0
         while done < len(starts):
             first = starts[done]
-            upto = max(done + 1, int(np.searchsorted(ends, first + BLOCK, "right")))
-            last = ends[upto - 1]
+            end = max(done + 1, int(np.searchsorted(ends, first + BLOCK, "right")))
+            last = ends[end - 1]
             if last - first >= len(self.power):
                 self._grow(int(last - first))
             sums = np.zeros(last - first + 1, np.uint64)
             np.cumsum(self.value[data[first:last]] * self.power[:last - first], out=sums[1:])
-            s, e = starts[done:upto] - first, ends[done:upto] - first
-            hashes[done:upto] = (sums[e] - sums[s]) * self.inverse[s]
-            done = upto
+            s, e = starts[done:end] - first, ends[done:end] - first
+            hashes[done:end] = (sums[e] - sums[s]) * self.inverse[s]
+            done = end
         return mixed(hashes), np.searchsorted(starts, offsets)
 
 
