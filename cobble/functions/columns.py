@@ -99,6 +99,6 @@ def parse_decimal(c: str | Column, trim: bool = True) -> Column:
 
 
 def parse_long(c: str | Column) -> Column:
-    """An optionally signed integer literal as a bigint, else NULL."""
+    """An optionally signed integer literal as a bigint; NULL when it is none or doesn't fit."""
     s = F.trim(col_(c))
-    return F.when(s.rlike(r"^[+-]?[0-9]{1,18}$"), s.cast("bigint"))
+    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("bigint"))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dictionary shipped to every task; it travels inside one broadcast row.
-MAX_RULES = 10000
+# Rules that travel together in one broadcast row; a larger dictionary is applied in several such blocks.
+RULES_PER_ROW = 10000
 
 
 def rule_dictionary(rules: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -33,17 +33,9 @@ def rule_dictionary(rules: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dictionary, dropped
 
 
-def rules_row(dictionary: DataFrame, max_rules: int = MAX_RULES) -> DataFrame:
-    """The dictionary as one row holding an array of (pos, old, new) sorted by pos.
-
-    The row is bounded: the plan fails when the dictionary holds more than
-    ``max_rules`` entries, so broadcasting it is always safe.
-    """
-    packed = dictionary.agg(F.sort_array(F.collect_list(F.struct("pos", "old", "new"))).alias("rules"))
-    return packed.select(
-        F.when(F.size("rules") > max_rules,
-               F.raise_error(F.lit(f"replacement dictionary larger than {max_rules} rules")))
-        .otherwise(F.col("rules")).alias("rules"))
+def rules_row(dictionary: DataFrame) -> DataFrame:
+    """A block of the dictionary as one row holding an array of (pos, old, new) sorted by pos."""
+    return dictionary.agg(F.sort_array(F.collect_list(F.struct("pos", "old", "new"))).alias("rules"))
 
 
 def apply_rules(text: Column, rules: Column) -> Column:
@@ -64,19 +56,19 @@ def chained_rules(text: Column, rules: list) -> Column:
 
 
 def rewrite_lines(lines: DataFrame, dictionary: DataFrame, column: str = "value",
-                  max_rules: int = MAX_RULES, max_inline_rules: int = MAX_INLINE_RULES) -> DataFrame:
+                  rules_per_row: int = RULES_PER_ROW, max_inline_rules: int = MAX_INLINE_RULES) -> DataFrame:
     """Rewrite ``column`` of every row with the dictionary, keeping all other columns.
 
     The text is never shuffled.  A dictionary of at most ``max_inline_rules``
     rules (read with a bounded limit) becomes a chain of literal
-    replacements inside the generated code; a larger one travels as one
-    broadcast row (capped at ``max_rules``) and is folded per row.
+    replacements inside the generated code; a larger one travels in broadcast
+    rows of ``rules_per_row`` rules each, which are folded one after another.
     """
     head = dictionary.orderBy("pos").limit(max_inline_rules + 1).collect()
     if len(head) <= max_inline_rules:
         return lines.withColumn(column, chained_rules(F.col(column), head))
-    row = F.broadcast(rules_row(dictionary, max_rules))
-    out = lines.crossJoin(row).withColumn(
-        column, F.when(F.col(column).isNull(), F.lit(None).cast("string"))
-        .otherwise(apply_rules(F.col(column), F.col("rules"))))
-    return out.drop("rules")
+    placed = dictionary.withColumn("_block", F.expr(f"(row_number() OVER (ORDER BY pos) - 1) div {rules_per_row}"))
+    for block in range(-(-dictionary.count() // rules_per_row)):
+        row = F.broadcast(rules_row(placed.where(F.col("_block") == block)))
+        lines = lines.crossJoin(row).withColumn(column, apply_rules(F.col(column), F.col("rules"))).drop("rules")
+    return lines

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..sources.drops import (census_csv_of, lines_under, null_cell_condition, quote_drops_of, specimen_drops_of,
                              untyped_scan_of, SPECIMEN_PREFIX)
-from ..sources.sinks import append_new_files, write_snapshot
+from ..session import scratch_path
+from ..sources.sinks import append_new_files, read_appended, write_snapshot
 from ..tables import read_table
 from .quotes import current_bars, PRICE_COLUMNS
 
@@ -67,17 +68,18 @@ def specimen_rows_from_drops(drops: DataFrame) -> DataFrame:
 
 
 def specimen_drop_append(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The measurement table with the landed drop rows appended (what the appending job produces)."""
-    base = read_table(spark, base_dir, "specimens").withColumn("source_file", F.lit(None).cast("string"))
-    return base.select(*APPEND_COLUMNS).unionByName(specimen_rows_from_drops(ingest_specimen_drops(spark, base_dir)))
+    """The measurement table with the landed drop rows appended to it, each file once.
 
+    The appended rows are kept in a table of their own below the checkpoint folder.
+    """
+    base = read_table(spark, base_dir, "specimens").withColumn("source_file", F.lit(None).cast("string")).select(*APPEND_COLUMNS)
+    root = scratch_path(spark, "specimen-append")
+    append_specimen_drops(spark, ingest_specimen_drops(spark, base_dir), f"{root}/rows", f"{root}/ledger")
+    return base.unionByName(read_appended(spark, f"{root}/rows", f"{root}/ledger", base.schema))
 
-def append_specimen_drops(spark: SparkSession, drops: DataFrame, table_path: str, ledger_path: str) -> dict:
-    """Append parsed drop rows to the measurement table at ``table_path``, each file once.
 
-    Files already appended (recorded in the ledger or present in the table)
-    are skipped, so rerunning with the same drops adds nothing.
-    """
+def append_specimen_drops(spark: SparkSession, drops: DataFrame, table_path: str, ledger_path: str) -> dict:
+    """Append parsed drop rows to the table at ``table_path``; files of earlier complete loads are skipped."""
     return append_new_files(spark, specimen_rows_from_drops(drops), table_path, ledger_path, "source_file")
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 REASONS = ["empty", "too_few_fields", "bad_user", "bad_item", "bad_rating"]
 MAX_ID = 2147483647
-# Latest instant a rating time may name (9999-12-31T23:59:59Z), to stay in range.
-MAX_UNIX_SECONDS = 253402300799
+# Latest second that a timestamp can hold (it counts microseconds in 64 bits).
+MAX_UNIX_SECONDS = 9223372036854
 
 
 def _id_ok(field: Column) -> Column:
@@ -55,7 +55,7 @@ def parsed_fields(lines: DataFrame) -> DataFrame:
 
 def _rated_at(field: Column) -> Column:
     s = F.trim(field)
-    secs = F.when(s.rlike("^-?[0-9]{1,12}$"), s.try_cast("bigint"))
+    secs = F.when(s.rlike("^-?[0-9]+$"), s.try_cast("bigint"))
     return F.when(F.abs(secs) <= MAX_UNIX_SECONDS, F.timestamp_seconds(secs))
 
 

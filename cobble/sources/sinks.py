@@ -1,12 +1,12 @@
-"""Parquet sinks: overwrite, idempotent append of landed files, and atomically published snapshots.
+"""Parquet sinks: idempotent append of landed files, and atomically published snapshots.
 
 There is no table format with transactions here, so two patterns give
 readers a consistent view with plain Parquet:
 
-* **Append by file.**  Rows carry the name of the file they came from; a file
-  whose name is already in the table (or in the load ledger) is skipped, so a
-  rerun or a restart after a failed run adds nothing twice.  Spark's commit
-  protocol makes each append all-or-nothing.
+* **Append by file.**  Rows carry the name of the file they came from.  Each
+  load goes to a folder of its own and counts only once its entry in the ledger
+  is complete, so a load that stopped halfway is never read and its files are
+  loaded again, while files of complete loads are skipped.
 * **Snapshots.**  A merged table is written to a new folder; readers take the
   newest folder whose ``_SUCCESS`` marker exists, so they never see half a
   write, and rewriting the same inputs gives the same rows.
@@ -19,17 +19,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
 
 SNAPSHOT_PREFIX = "snapshot-"
-
-
-def write_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet, replacing earlier output at ``path``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+LOAD_PREFIX = "load-"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -43,41 +36,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at ``path``, or an empty table of ``schema`` when nothing was written yet."""
-    if path_exists(spark, path):
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            pass
-    return spark.createDataFrame([], schema)
+def complete_loads(spark: SparkSession, ledger_path: str) -> list[str]:
+    """Names of the loads whose ledger entry was written completely."""
+    root = ledger_path.rstrip("/")
+    return sorted(name for name in list_dirs(spark, root) if path_exists(spark, f"{root}/{name}/_SUCCESS"))
+
+
+def read_appended(spark: SparkSession, table_path: str, ledger_path: str, schema: StructType | str) -> DataFrame:
+    """All rows of the complete loads under ``table_path``."""
+    loads = [f"{table_path.rstrip('/')}/{name}" for name in complete_loads(spark, ledger_path)]
+    return spark.read.schema(schema).parquet(*loads) if loads else spark.createDataFrame([], schema)
 
 
 def append_new_files(spark: SparkSession, rows: DataFrame, table_path: str, ledger_path: str,
                      file_col: str = "source_file") -> dict:
-    """Append rows of files not loaded before; record the loaded files in a ledger.
+    """Append rows of files that no complete load holds, and enter these files in the ledger.
 
-    A file counts as loaded when it is in the ledger or already has rows in
-    the table (a run stopped between the table append and the ledger append).
-    The new rows are kept once in memory (spilling to disk) so the table and
-    the ledger are written from the same selection.  Returns the number of
-    files and rows appended.
+    Only the ledger is read to tell which files are new, not the table.
+    Returns the number of files and rows appended.
     """
-    ledger = read_if_exists(spark, ledger_path, f"{file_col} string, n_rows bigint, loaded_at timestamp")
-    known = ledger.select(file_col)
-    if path_exists(spark, table_path):
-        known = known.unionByName(spark.read.parquet(table_path).select(file_col).where(F.col(file_col).isNotNull()))
-    fresh = rows.join(known.distinct(), file_col, "left_anti").persist()
-    try:
-        per_file = fresh.groupBy(file_col).agg(F.count("*").alias("n_rows")).persist()
-        totals = per_file.agg(F.count("*").alias("files"), F.sum("n_rows").alias("rows")).first()
-        if totals["files"]:
-            fresh.select(*rows.columns).write.mode("append").parquet(table_path)
-            per_file.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(ledger_path)
-        per_file.unpersist()
-        return {"files": int(totals["files"]), "rows": int(totals["rows"] or 0)}
-    finally:
-        fresh.unpersist()
+    entry = f"{file_col} string, n_rows bigint, loaded_at timestamp"
+    known = read_appended(spark, ledger_path, ledger_path, entry).select(file_col)
+    load = f"{LOAD_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    target = f"{table_path.rstrip('/')}/{load}"
+    rows.join(known, file_col, "left_anti").select(*rows.columns).write.parquet(target)
+    per_file = spark.read.schema(rows.schema).parquet(target).groupBy(file_col).agg(F.count("*").alias("n_rows"))
+    totals = per_file.agg(F.count("*").alias("files"), F.sum("n_rows").alias("rows")).first()
+    if totals["files"]:
+        per_file.withColumn("loaded_at", F.current_timestamp()).write.parquet(f"{ledger_path.rstrip('/')}/{load}")
+    return {"files": int(totals["files"]), "rows": int(totals["rows"] or 0)}
 
 
 def write_snapshot(df: DataFrame, root: str) -> str:
@@ -87,6 +74,11 @@ def write_snapshot(df: DataFrame, root: str) -> str:
     return path
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_dirs(spark: SparkSession, root: str) -> list[str]:
     """Names of the folders directly under ``root`` (empty when it does not exist)."""
     if not path_exists(spark, root):

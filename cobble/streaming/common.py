@@ -18,11 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ..sources.sinks import list_dirs, path_exists
+from ..sources.sinks import is_folder, list_dirs, path_exists
+from ..tables import table_path
 
 LINE_SCHEMA = "file_name string, line_no bigint, value string"
 
 
+def landed_files(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter to stream the table ``name`` from, be it a folder of part files or a single file."""
+    path = table_path(base_dir, name)
+    return (path, None) if is_folder(spark, path) else (base_dir, f"{name}.parquet")
+
+
 def line_stream(spark: SparkSession, source_dir: str, schema: str | StructType = LINE_SCHEMA,
                 glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files landing in ``source_dir`` (optionally only names matching ``glob``)."""
@@ -71,9 +78,9 @@ def _latest_compaction(spark: SparkSession, root: str) -> tuple[str, int] | None
 
 
 def read_table_log(spark: SparkSession, root: str, schema: str, keys: Sequence[str],
-                   columns: Sequence[str]) -> DataFrame:
-    """The maintained table: the latest compaction (if any) overlaid with the batches written after it."""
-    log = read_batches(spark, root, schema)
+                   columns: Sequence[str], last: int | None = None) -> DataFrame:
+    """The maintained table, up to batch ``last``: the latest compaction (if any) overlaid with the batches after it."""
+    log = read_batches(spark, root, schema, None if last is None else last + 1)
     found = _latest_compaction(spark, root)
     if found is not None:
         path, upto = found
@@ -84,7 +91,7 @@ def read_table_log(spark: SparkSession, root: str, schema: str, keys: Sequence[s
 
 def compact_table_log(spark: SparkSession, root: str, schema: str, keys: Sequence[str],
                       columns: Sequence[str]) -> int | None:
-    """Write the table as of the newest batch to ``<root>_compacted/upto=N`` and return N.
+    """Write the table as of the newest completely written batch to ``<root>_compacted/upto=N`` and return N.
 
     Later reads start from this snapshot and only read batches after N, so
     read cost stays proportional to the table plus recent changes.  Batch
@@ -92,10 +99,12 @@ def compact_table_log(spark: SparkSession, root: str, schema: str, keys: Sequenc
     """
     if not path_exists(spark, root):
         return None
-    upto = spark.read.schema(f"{schema}, batch_id bigint").parquet(root).agg(F.max("batch_id")).first()[0]
-    if upto is None:
+    done = [int(name.split("=", 1)[1]) for name in list_dirs(spark, root)
+            if name.startswith("batch_id=") and path_exists(spark, f"{root.rstrip('/')}/{name}/_SUCCESS")]
+    if not done:
         return None
-    table = read_table_log(spark, root, schema, keys, columns)
+    upto = max(done)
+    table = read_table_log(spark, root, schema, keys, columns, upto)
     table.write.mode("overwrite").parquet(f"{compacted_root(root)}/upto={int(upto)}")
     return int(upto)
 

@@ -21,7 +21,7 @@ from ..session import scratch_path
 from ..sources.drops import QUOTE_PREFIX, SPECIMEN_PREFIX, lines_under, quote_drops_of, specimen_drops_of
 from ..sources.ratings import parsed_fields, rejected_lines, typed_ratings
 from ..tables import read_table
-from .common import line_stream, read_batches, read_table_log, run_to_completion, write_batch
+from .common import landed_files, line_stream, read_batches, read_table_log, run_to_completion, write_batch
 
 RATING_COLUMNS = ["file_name", "line_no", "user_id", "item_id", "rating", "rated_at"]
 RATING_SCHEMA = "file_name string, line_no bigint, user_id int, item_id int, rating double, rated_at timestamp"
@@ -52,8 +52,8 @@ def read_parsed_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_parse_rating_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse the rating lines as a stream and return the appended typed ratings."""
     root = scratch_path(spark, "rating-parse")
-    run_rating_parse(spark, base_dir, f"{root}/ratings", f"{root}/quarantine", f"{root}/checkpoint",
-                     glob="rating_lines.parquet")
+    folder, glob = landed_files(spark, base_dir, "rating_lines")
+    run_rating_parse(spark, folder, f"{root}/ratings", f"{root}/quarantine", f"{root}/checkpoint", glob=glob)
     return read_parsed_ratings(spark, f"{root}/ratings")
 
 
@@ -99,7 +99,8 @@ def read_item_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_item_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running ratings and raters per item, maintained over the rating stream."""
     root = scratch_path(spark, "item-counts")
-    run_item_counts(spark, base_dir, f"{root}/counts", f"{root}/checkpoint", glob="rating_lines.parquet")
+    folder, glob = landed_files(spark, base_dir, "rating_lines")
+    run_item_counts(spark, folder, f"{root}/counts", f"{root}/checkpoint", glob=glob)
     return read_item_counts(spark, f"{root}/counts")
 
 
@@ -137,41 +138,53 @@ def read_latest_per_pair(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_latest_rating_per_pair(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current rating per user and item, maintained over the rating stream."""
     root = scratch_path(spark, "latest-pair")
-    run_latest_per_pair(spark, base_dir, f"{root}/latest", f"{root}/checkpoint", glob="rating_lines.parquet")
+    folder, glob = landed_files(spark, base_dir, "rating_lines")
+    run_latest_per_pair(spark, folder, f"{root}/latest", f"{root}/checkpoint", glob=glob)
     return read_latest_per_pair(spark, f"{root}/latest")
 
 
 # --- Hourly windows with a lateness allowance ---------------------------------------------
 
-def hourly_rating_counts(ratings: DataFrame, lateness: str = "1 day") -> DataFrame:
-    """Ratings per hour of rating time; an hour is final once the watermark passes it."""
-    timed = ratings.where(F.col("rated_at").isNotNull()).withWatermark("rated_at", lateness)
-    counts = timed.groupBy(F.window("rated_at", "1 hour")).agg(F.count("*").alias("n_ratings"))
-    return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                         "n_ratings")
+HOUR_SCHEMA = "window_start timestamp, window_end timestamp, n_ratings bigint, newest timestamp"
+
+
+def hourly_rating_counts(ratings: DataFrame) -> DataFrame:
+    """Ratings per hour of rating time, with the newest time in the hour.
+
+    There is one state row per hour and no watermark, so a line counts however
+    late it arrives: files may cover years in any order.
+    """
+    timed = ratings.where(F.col("rated_at").isNotNull())
+    counts = timed.groupBy(F.window("rated_at", "1 hour")).agg(F.count("*").alias("n_ratings"), F.max("rated_at").alias("newest"))
+    return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n_ratings", "newest")
 
 
 def run_hourly_windows(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                        glob: str | None = None, max_files_per_trigger: int | None = None,
-                       available_now: bool = True, lateness: str = "1 day"):
-    """Append each closed hour's count to a Parquet file sink (exactly once through its commit log)."""
+                       available_now: bool = True):
+    """Maintain the count of every hour; each batch upserts the hours it changed."""
     ratings = typed_ratings(parsed_fields(line_stream(spark, source_dir, glob=glob,
                                                       max_files_per_trigger=max_files_per_trigger)))
-    return run_to_completion(hourly_rating_counts(ratings, lateness), checkpoint, fmt="parquet", path=out_dir,
-                             output_mode="append", available_now=available_now)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out_dir, batch_id)
+    return run_to_completion(hourly_rating_counts(ratings), checkpoint, sink, output_mode="update", available_now=available_now)
 
 
-def late_lines_dropped(query) -> int:
-    """Lines the window aggregation ignored as later than the watermark, over the query's recent batches."""
-    return sum(int(op.get("numRowsDroppedByWatermark", 0))
-               for progress in query.recentProgress for op in progress.get("stateOperators", []))
+def read_hourly_windows(spark: SparkSession, out_dir: str, lateness: str = "1 day") -> DataFrame:
+    """Ratings per hour; ``closed`` once a rating is newer than the hour's end by ``lateness``."""
+    hours = read_table_log(spark, out_dir, HOUR_SCHEMA, ["window_start", "window_end"], ["n_ratings", "newest"])
+    newest = F.broadcast(hours.agg(F.max("newest").alias("_newest")))  # one row
+    closed = F.col("window_end") + F.expr(f"INTERVAL {lateness}") <= F.col("_newest")
+    return hours.crossJoin(newest).select("window_start", "window_end", "n_ratings", closed.alias("closed"))
 
 
 def stream_hourly_rating_windows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Closed hourly rating counts of the rating stream (lines later than one day are not counted)."""
+    """Ratings per hour of rating time over the rating stream; hours that may still grow are marked as not closed."""
     root = scratch_path(spark, "hourly")
-    run_hourly_windows(spark, base_dir, f"{root}/hours", f"{root}/checkpoint", glob="rating_lines.parquet")
-    return spark.read.parquet(f"{root}/hours")
+    folder, glob = landed_files(spark, base_dir, "rating_lines")
+    run_hourly_windows(spark, folder, f"{root}/hours", f"{root}/checkpoint", glob=glob)
+    return read_hourly_windows(spark, f"{root}/hours")
 
 
 # --- Specimen drop files -------------------------------------------------------------
@@ -189,7 +202,8 @@ def run_specimen_drops(spark: SparkSession, source_dir: str, out_dir: str, check
 def stream_specimen_drops(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed specimen drop rows loaded incrementally from the landed lines."""
     root = scratch_path(spark, "specimen-drops")
-    run_specimen_drops(spark, base_dir, f"{root}/specimens", f"{root}/checkpoint", glob="drop_lines.parquet")
+    folder, glob = landed_files(spark, base_dir, "drop_lines")
+    run_specimen_drops(spark, folder, f"{root}/specimens", f"{root}/checkpoint", glob=glob)
     return spark.read.parquet(f"{root}/specimens")
 
 
@@ -236,7 +250,8 @@ def read_quote_table(spark: SparkSession, base_bars: DataFrame, log_dir: str) ->
 def stream_quote_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current bars with the landed quote files upserted batch by batch."""
     root = scratch_path(spark, "quote-upsert")
-    run_quote_upsert(spark, base_dir, f"{root}/log", f"{root}/checkpoint", glob="drop_lines.parquet")
+    folder, glob = landed_files(spark, base_dir, "drop_lines")
+    run_quote_upsert(spark, folder, f"{root}/log", f"{root}/checkpoint", glob=glob)
     return read_quote_table(spark, current_bars(spark, base_dir), f"{root}/log")
 
 
@@ -286,6 +301,7 @@ def read_running_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
 def stream_text_rewrite(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text lines rewritten by the dictionary as they arrive."""
     root = scratch_path(spark, "text-rewrite")
-    run_text_rewrite(spark, base_dir, read_table(spark, base_dir, "replace_rules"), f"{root}/lines",
-                     f"{root}/totals", f"{root}/checkpoint", glob="text_lines.parquet")
+    folder, glob = landed_files(spark, base_dir, "text_lines")
+    run_text_rewrite(spark, folder, read_table(spark, base_dir, "replace_rules"), f"{root}/lines",
+                     f"{root}/totals", f"{root}/checkpoint", glob=glob)
     return read_batches(spark, f"{root}/lines", TEXT_SCHEMA).select("doc_name", "line_no", "value")

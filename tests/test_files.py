@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from cobble.functions.columns import parse_long
 from cobble.operators.lookup import lookup
 from cobble.operators.projection import select_by_position, sort_rows
 from cobble.plans import ingest as I
@@ -71,3 +72,9 @@ def test_header_csv_dates_and_bad_cells(spark, sf001, workdir):
     assert df.count() == expected.count()
     assert df.where(F.col("trade_date").isNull()).count() == expected.where(F.col("trade_date").isNull()).count()
     assert df.columns == ["trade_date", "open", "high", "low", "close", "volumn", "adjclose"]
+
+
+def test_integers_of_any_length_that_fit(spark):
+    values = {"1000000000000000001": 10**18 + 1, "9223372036854775807": 2**63 - 1, "9223372036854775808": None, "-007": -7, "+3": 3, "1e3": None}
+    rows = spark.createDataFrame([(v,) for v in values], "v string").select("v", parse_long("v").alias("n")).collect()
+    assert {r.v: r.n for r in rows} == values

@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from cobble.plans import ingest as I
-from cobble.sources.sinks import read_snapshot
+from cobble.sources.sinks import append_new_files, read_appended, read_snapshot
 
 DECIMAL = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 
@@ -88,7 +88,11 @@ def test_drop_append_skips_loaded_files(spark, sf001, workdir):
     first = I.append_specimen_drops(spark, drops, table, ledger)
     again = I.append_specimen_drops(spark, drops, table, ledger)
     assert first["rows"] == drops.count() and again == {"files": 0, "rows": 0}
-    assert spark.read.parquet(table).count() == drops.count()
+    _same_rows(read_appended(spark, table, ledger, I.specimen_rows_from_drops(drops).schema), I.specimen_rows_from_drops(drops))
+
+
+def _same_rows(a, b):
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty() and not b.isEmpty()
 
 
 def test_upsert_prefers_latest_drop_file(spark, sf001, workdir):
@@ -119,11 +123,13 @@ def test_readers_skip_an_unfinished_snapshot(spark, sf001, workdir):
     assert latest_snapshot(spark, root) == done
 
 
-def test_append_after_a_stop_before_the_ledger(spark, sf001, workdir):
-    drops = I.ingest_specimen_drops(spark, sf001)
+def test_append_after_a_load_that_stopped_halfway(spark, sf001, workdir):
+    rows = I.specimen_rows_from_drops(I.ingest_specimen_drops(spark, sf001))
     table, ledger = f"{workdir}/specimens", f"{workdir}/ledger"
-    # The rows of the first run reached the table but its ledger entry did not.
-    I.specimen_rows_from_drops(drops).write.mode("append").parquet(table)
-    again = I.append_specimen_drops(spark, drops, table, ledger)
-    assert again == {"files": 0, "rows": 0}
-    assert spark.read.parquet(table).count() == drops.count()
+    first, second = [r.source_file for r in rows.select("source_file").distinct().orderBy("source_file").take(2)]
+    append_new_files(spark, rows.where(F.col("source_file") == first), table, ledger)
+    # A later load left one row of the second file and no ledger entry.
+    rows.where(F.col("source_file") == second).limit(1).write.parquet(f"{table}/load-stopped")
+    assert append_new_files(spark, rows, table, ledger)["rows"] == rows.where(F.col("source_file") != first).count()
+    _same_rows(read_appended(spark, table, ledger, rows.schema), rows)
+    assert I.specimen_drop_append(spark, sf001).where("source_file IS NOT NULL").count() == rows.count()

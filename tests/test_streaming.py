@@ -1,7 +1,9 @@
 import os
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cobble.plans import ingest as I, ratings as R, text as T
 from cobble.plans.quotes import current_bars
@@ -101,19 +103,36 @@ def test_text_rewrite_stream_totals(spark, sf001, workdir):
     assert (last["total_lines"], last["total_chars"]) == (total["n_lines"], total["n_chars"])
 
 
-def test_hourly_windows_close_after_lateness(spark, sf001, workdir):
+@pytest.mark.parametrize("files_at_once", [1, 100])
+def test_hourly_windows_count_every_timed_line(spark, sf001, workdir, files_at_once):
     paths = _land(sf001, "rating_lines", "file_name", f"{workdir}/all")
     src = f"{workdir}/src"
     _stage(paths, src, len(paths))
-    query = J.run_hourly_windows(spark, src, f"{workdir}/hours", f"{workdir}/ck", max_files_per_trigger=1)
-    dropped = J.late_lines_dropped(query)
-    hours = spark.read.parquet(f"{workdir}/hours")
-    rows = hours.collect()
-    assert rows and all(r["n_ratings"] > 0 for r in rows)
-    assert hours.groupBy("window_start").count().where("count > 1").count() == 0
-    counted = sum(r["n_ratings"] for r in rows)
-    timed = R.parsed_ratings(spark, sf001).where("rated_at IS NOT NULL").count()
-    assert dropped > 0 and counted + dropped <= timed
+    J.run_hourly_windows(spark, src, f"{workdir}/hours", f"{workdir}/ck", max_files_per_trigger=files_at_once)
+    timed = R.parsed_ratings(spark, sf001).where("rated_at IS NOT NULL")
+    expected = timed.groupBy(F.date_trunc("hour", "rated_at").alias("h")).agg(F.count("*").alias("n"))
+    newest = timed.agg(F.max("rated_at")).first()[0]
+    got = {r.window_start: (r.n_ratings, r.closed) for r in J.read_hourly_windows(spark, f"{workdir}/hours").collect()}
+    assert got == {r.h: (r.n, r.h + timedelta(hours=25) <= newest) for r in expected.collect()}
+    assert {closed for _, closed in got.values()} == {True, False}
+
+
+BATCH_JOBS = [(J.stream_parse_rating_lines, R.parse_rating_lines), (J.stream_specimen_drops, I.ingest_specimen_drops),
+              (J.stream_item_counts, lambda s, d: R.item_rating_summary(s, d).select("item_id", "n_ratings", "n_users")),
+              (J.stream_latest_rating_per_pair, lambda s, d: R.latest_rating_per_pair(s, d).drop("n_lines")),
+              (J.stream_quote_upsert, I.upsert_quote_drops), (J.stream_text_rewrite, T.rewrite_text_lines)]
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+@pytest.mark.parametrize("stream, batch", BATCH_JOBS)
+def test_streams_equal_batches_for_files_and_folders(spark, sf001, workdir, stream, batch, as_folder):
+    base = sf001
+    if as_folder:
+        base = f"{workdir}/tables"
+        for name in ("rating_lines", "drop_lines", "text_lines", "quotes", "replace_rules"):
+            spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{base}/{name}.parquet")
+    assert batch(spark, base).count() > 0
+    _same(stream(spark, base), batch(spark, base))
 
 
 def test_compacted_log_reads_the_same_table(spark, sf001, workdir):

@@ -83,3 +83,12 @@ def test_document_assembly_follows_line_numbers(spark):
                                   "doc_name string, line_no bigint, value string").repartition(3)
     row = T.assemble_documents(lines).first()
     assert row["text"] == "abé" and row["n_chars"] == 3
+
+
+def test_dictionary_of_more_rules_than_travel_in_one_row(spark):
+    # Every rule turns the output of the one before it into the next.
+    n = 10_001
+    rules = spark.createDataFrame([(i, f"<{i}>", f"<{i + 1}>") for i in range(n)], "pos int, old string, new string")
+    lines = spark.createDataFrame([("d", 1, "a<0>b"), ("d", 2, None)], "doc_name string, line_no bigint, value string")
+    dictionary, _ = rule_dictionary(rules)
+    assert {r.line_no: r.value for r in rewrite_lines(lines, dictionary).collect()} == {1: f"a<{n}>b", 2: None}
