@@ -40,9 +40,8 @@ COUNTER_BITS, COUNTER_BLOCK = 24, 1 << 16
 ID_HASHES = 1 << 20
 
 
-def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def shingle_sets(texts: pa.Array, size: int, hasher: WordHasher) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per slice of texts: first row, shingle hashes, each text's range in them (repeats included)."""
-    hasher = WordHasher.between_spaces()
     for first, _, data, offsets in utf8_slices(texts):
         yield first, *shingles(*hasher.words(data, offsets), size)
 
@@ -54,11 +53,11 @@ def counter(hashes: np.ndarray) -> np.ndarray:
 def shingle_profiles(docs: DataFrame, size: int) -> DataFrame:
     """One row per document (id, n, a digest of its set) and, with null id and n, each task's shingle counts by block."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTER_BITS, np.uint32)
+        hasher, counts = WordHasher.between_spaces(), np.zeros(1 << COUNTER_BITS, np.uint32)
         names = ["id", "n", "digest", "block"]
         for batch in batches:
             n, digests = np.zeros(batch.num_rows, np.int64), []
-            for first, hashes, ranges in shingle_sets(batch.column("text"), size):
+            for first, hashes, ranges in shingle_sets(batch.column("text"), size, hasher):
                 for i in range(len(ranges) - 1):
                     own = np.unique(hashes[ranges[i]:ranges[i + 1]])
                     n[first + i] = len(own)
@@ -96,9 +95,9 @@ def prefixes(docs: DataFrame, levels: np.ndarray, size: int, percent: int) -> Da
     sent = docs.sparkSession.sparkContext.broadcast(levels)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = sent.value
+        hasher, levels = WordHasher.between_spaces(), sent.value
         for batch in batches:
-            for first, hashes, ranges in shingle_sets(batch.column("text"), size):
+            for first, hashes, ranges in shingle_sets(batch.column("text"), size, hasher):
                 order = (levels[counter(hashes)].astype(np.uint64) << np.uint64(56)) | (hashes >> np.uint64(8))
                 found, n = [], np.zeros(len(ranges) - 1, np.int64)
                 for i in range(len(n)):
@@ -126,14 +125,18 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b"))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.arange(1, 64, dtype=np.uint64) << np.uint64(58)
+        hasher, marks = WordHasher.between_spaces(), np.arange(1, 64, dtype=np.uint64) << np.uint64(58)
         last, other = None, None
+
+        def shingle_set(texts: pa.Array, row: int) -> np.ndarray:
+            return next(np.unique(hashes) for _, hashes, _ in shingle_sets(texts.slice(row, 1), size, hasher))
+
         for batch in batches:
             ids, similar = batch.column("b").to_pylist(), np.zeros(batch.num_rows, bool)
             for row in range(batch.num_rows):
-                own = next(np.unique(h) for _, h, _ in shingle_sets(batch.column("text_a").slice(row, 1), size))
+                own = shingle_set(batch.column("text_a"), row)
                 if last != ids[row]:  # rows of one b come together
-                    last, other = ids[row], next(np.unique(h) for _, h, _ in shingle_sets(batch.column("text_b").slice(row, 1), size))
+                    last, other = ids[row], shingle_set(batch.column("text_b"), row)
                 total = len(own) + len(other)
                 # Suffix filter: sets that differ this much in some ranges of hashes can't share enough.
                 apart = np.abs(np.diff(np.searchsorted(own, marks)) - np.diff(np.searchsorted(other, marks))).sum()
