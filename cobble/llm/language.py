@@ -135,8 +135,8 @@ def identify_languages(docs: DataFrame, known: dict[str, np.ndarray], runs: Lett
 def fit_prototypes(docs: DataFrame, runs: LetterRuns, language: str = "lang", text: str = "text", doc_id: str = "doc_id",
                    per_language: int = SAMPLE_PER_LANGUAGE) -> dict[str, np.ndarray]:
     """Prototypes from a bounded sample of the documents that are not held out and whose language is known."""
-    known = docs.where(~held_out(F.col(doc_id)) & F.col(language).isNotNull()).select(doc_id, language, text)
-    return prototypes(labelled_sample(known, language, doc_id, per_language), language, text, runs)
+    known = docs.where(~held_out(F.col(doc_id))).select(doc_id, language)
+    return prototypes(labelled_sample(docs, known, language, doc_id, text, per_language), language, text, runs)
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,3 +144,14 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs, runs = read_table(spark, base_dir, "documents"), LetterRuns()
     known = fit_prototypes(docs, runs)
     return identify_languages(docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text"), known, runs)
+
+
+def in_known_language(docs: DataFrame, text: str = "text", language: str = "lang", doc_id: str = "doc_id", least: float = 0.05) -> DataFrame:
+    """The documents, all columns as they are, that are in one of the languages learned from the labelled ones.
+
+    Rejected are texts without letters and those whose cosine with every prototype is below ``least``.
+    """
+    runs = LetterRuns()
+    known = fit_prototypes(docs, runs, language, text, doc_id)
+    rows = identify_languages(docs.select(F.struct("*").alias("doc"), text), known, runs, text)
+    return rows.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("doc.*")

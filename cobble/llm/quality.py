@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..tables import read_table
 from .columns import text_last
 from .sampling import held_out, labelled_sample
+from .storage import saved
 from .words import utf8_slices
 
 PIECE = 1024
@@ -110,10 +111,10 @@ def logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-3, st
     return np.append(w[:-1] / scale, w[-1] - (w[:-1] * middle / scale).sum())
 
 
-def fit_quality(labelled: DataFrame, label: str = "quality", text: str = "text", key: str = "doc_id",
+def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", text: str = "text", key: str = "doc_id",
                 per_label: int = SAMPLE_PER_LABEL) -> QualityModel:
     """Dictionaries from one half of a bounded sample of labelled texts, the calibration from the other half."""
-    sample = labelled_sample(labelled.select(label, text, key).where(F.col(label).isin(0, 1)), label, key, 2 * per_label)
+    sample = saved(labelled_sample(docs, labels.where(F.col(label).isin(0, 1)), label, key, text, 2 * per_label), "quality-sample")
     half = F.pmod(F.xxhash64(F.lit("half"), F.col(key)), F.lit(2)) == 0
     parts = training_pieces(sample.where(half), label, text)
     good, bad = dictionary(parts[1]), dictionary(parts[0])
@@ -137,6 +138,6 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones that are not held out."""
     docs, labels = read_table(spark, base_dir, "documents").select("doc_id", "text"), read_table(spark, base_dir, "labels")
-    model = fit_quality(docs.join(labels.where(~held_out(F.col("doc_id"))).select("doc_id", "quality"), "doc_id"))
+    model = fit_quality(docs, labels.where(~held_out(F.col("doc_id"))))
     scored = score_quality(docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text"), model)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

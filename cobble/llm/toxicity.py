@@ -1,10 +1,9 @@
 """Severity of toxic language by cumulative-link ordinal regression on the words of a text.
 
-Grades run from 0 (none) upwards.  One weight per hashed word (or beginning
-of a word) is shared by all
-grades; ordered thresholds cut the sum of a text's word weights into grades:
-P(grade <= k) = logistic(threshold_k - sum).  The expected severity is the mean
-grade under these probabilities.
+Grades run from 0 (none) upwards.  One weight per hashed word
+(or beginning of a word) is shared by all grades; ordered thresholds cut the sum
+of a text's weights into grades: P(grade <= k) = logistic(threshold_k - sum).  The
+expected severity is the mean grade under these probabilities.
 
 A word counts once per text.  Null and empty texts have no words and get what
 the thresholds alone say.
@@ -62,7 +61,7 @@ def grade_probabilities(total: np.ndarray, thresholds: np.ndarray) -> np.ndarray
 
 
 def fit_thresholds_and_weights(features: np.ndarray, ranges: np.ndarray, grades: np.ndarray, n_grades: int,
-                               size: int, penalty: float = 1e-3, steps: int = 300, rate: float = 0.05) -> SeverityModel:
+                               size: int, penalty: float = 1e-4, steps: int = 300, rate: float = 0.05) -> SeverityModel:
     """Maximum likelihood with a lasso penalty, by Adam steps over the whole sample.
 
     The penalty leaves weights only to the words that tell grades apart, so that
@@ -99,10 +98,10 @@ def fit_thresholds_and_weights(features: np.ndarray, ranges: np.ndarray, grades:
     return SeverityModel(weights, params[n] + np.concatenate([[0.0], np.cumsum(np.exp(params[n + 1:]))]))
 
 
-def fit_severity(graded: DataFrame, grade: str = "grade", text: str = "text", key: str = "doc_id",
+def fit_severity(docs: DataFrame, grades: DataFrame, grade: str = "grade", text: str = "text", key: str = "doc_id",
                  per_grade: int = SAMPLE_PER_GRADE, bits: int = FEATURE_BITS) -> SeverityModel:
     """Fit on a bounded sample of graded texts; null grades are left out."""
-    sample = labelled_sample(graded.select(grade, text, key).where(F.col(grade) >= 0), grade, key, per_grade)
+    sample = labelled_sample(docs, grades.where(F.col(grade) >= 0), grade, key, text, per_grade)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
