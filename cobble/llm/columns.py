@@ -10,3 +10,13 @@ def text_last(docs: DataFrame, text: str, *made: str) -> tuple[DataFrame, list[s
     """The columns of ``docs`` with the text last, and the names of the others; columns named as in ``made`` give way."""
     rest = [c for c in docs.columns if c.lower() not in {text.lower(), *made}]
     return docs.select(*[F.col(f"`{c}`") for c in rest], F.col(f"`{text}`")), rest
+
+
+def with_places(docs: DataFrame, key: str, placed: DataFrame, *made: str) -> DataFrame:
+    """``docs`` (as the struct ``doc``) with the columns ``made`` that ``placed`` has for its key.
+
+    Keeps every row once: where rows share a key, or have none, all get the first place of that key.
+    """
+    first = placed.groupBy(F.col(key).alias("_key")).agg(F.min(F.struct(*made)).alias("_made"))
+    rows = docs.select(F.struct("*").alias("doc"))
+    return rows.join(first, F.col(f"doc.{key}").eqNullSafe(F.col("_key")), "left").select("doc", "_made.*")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
+from .columns import with_places
 from .ordering import numbered
 from .storage import saved
 
@@ -83,3 +84,22 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     return assign_shards(docs, F.col("text_key")).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"), "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def longest_line(text: Column) -> Column:
+    """A hash of the longest line, null where there is none: texts around the same passage share it."""
+    lines = F.split(text, r"\n")
+    longest = F.array_max(F.transform(lines, lambda line: F.struct(F.length(line).alias("size"), F.xxhash64(line).alias("key"))))
+    return F.when(longest["size"] > 0, longest["key"])
+
+
+def in_shards(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shards: int = SHARDS) -> DataFrame:
+    """All documents with ``shard`` and ``slot``, those around the same longest line together where they fit.
+
+    Slots keep the order of the files that the documents are read from.  Columns of those names are replaced.
+    """
+    order = F.struct("_metadata.file_name", "_metadata.row_index") if docs.inputFiles() else F.monotonically_increasing_id()
+    passages = docs.select(doc_id, longest_line(F.col(text)).alias("_passage"), order.alias("_order"))
+    placed = assign_shards(passages, F.col("_passage"), shards, order=F.col("_order"))
+    kept = [F.col(f"doc.`{c}`") for c in docs.columns if c not in ("shard", "slot")]
+    return with_places(docs, doc_id, placed, "shard", "slot").select(*kept, "shard", "slot")
