@@ -111,9 +111,10 @@ def prefixes(docs: DataFrame, levels: np.ndarray, size: int, percent: int) -> Da
     return docs.select("id", "text").mapInArrow(cut, "id bigint, n bigint, tokens array<bigint>").where("n > 0")
 
 
-def may_match(n: Column, at: Column, other_n: Column, other_at: Column, percent: int) -> Column:
-    """Length and positional filter: with the first shared shingle at these places, enough can still be shared."""
-    return F.least(n - at, other_n - other_at) * (100 + percent) >= (n + other_n) * percent
+def reach(n: Column, at: Column, percent: int) -> Column:
+    """Length and positional filter: with its first shared shingle at place ``at``, a set of n can only match
+    one of m shingles if this is at least m * percent; and so for the other set."""
+    return (n - at) * (100 + percent) - n * percent
 
 
 def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -164,13 +165,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     tokens = prefixes(docs, rarity(profiles), size, percent).join(classes.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
     postings = saved(tokens.select("id", "n", F.posexplode("tokens").alias("at", "token")), "shingle-postings")
-    place = F.col("at") * F.lit(1 << 31) + F.col("n")
-    leaders = (postings.groupBy("token").agg(F.count("*").alias("held"), F.min_by("id", place).alias("leader"), F.min(place).alias("place"))
-               .where("held > 1").select("token", "leader", F.expr("place div 2147483648").alias("leader_at"), F.expr("place % 2147483648").alias("leader_n")))
-    shared = saved(postings.join(leaders, "token"), "shared-shingles")
-
-    stars = (shared.where((F.col("id") != F.col("leader")) & may_match(F.col("n"), F.col("at"), F.col("leader_n"), F.col("leader_at"), percent))
-             .select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct())
+    several = postings.groupBy("token").agg(F.count("*").alias("held")).where("held > 1").select("token")
+    shared = saved(postings.join(several, "token", "left_semi").withColumn("reach", reach(F.col("n"), F.col("at"), percent)).drop("at"),
+                   "shared-shingles")
+
+    earliest = F.col("reach") / F.col("n")
+    leaders = shared.groupBy("token").agg(*[F.max_by(c, earliest).alias(f"leader_{c}") for c in ("id", "n", "reach")])
+    stars = (shared.join(leaders, "token").where(F.col("id") != F.col("leader_id"))
+             .where((F.col("reach") >= F.col("leader_n") * percent) & (F.col("leader_reach") >= F.col("n") * percent))
+             .select(F.col("id").alias("a"), F.col("leader_id").alias("b")).distinct())
     links = saved(verified(saved(stars, "star-pairs"), docs, size, percent), "star-links")
     found = components(links)
 
@@ -182,17 +185,25 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def pairs_across(shared: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that share a prefix shingle and may match, but are in different components."""
-    rows = (shared.select("token", "id", "n", "at").join(found.withColumnRenamed("node", "id"), "id", "left")
-            .withColumn("component", F.coalesce("component", "id")))
+    """Pairs (a, b) that share a prefix shingle and may match, but are in different components.
+
+    Components are paired first, by the shortest set and the greatest reach that
+    they have for the shingle; only sets of components that may match are listed.
+    """
+    rows = shared.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     several = rows.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rows = saved(rows.join(several.select("token"), "token", "left_semi"), "split-shingles")
-    groups = rows.select("token", "component").distinct()
-    two = groups.withColumnRenamed("component", "component_a").join(groups.withColumnRenamed("component", "component_b"), "token").where(
-        "component_a < component_b")
-    for side in "ab":
-        two = two.join(rows.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("component", "id", "n", "at")]), ["token", f"component_{side}"])
-    return (two.where(may_match(F.col("n_a"), F.col("at_a"), F.col("n_b"), F.col("at_b"), percent))
+    groups = rows.groupBy("token", "component").agg(F.min("n").alias("n"), F.max("reach").alias("reach"))
+
+    def side(table: DataFrame, name: str) -> DataFrame:
+        return table.select("token", *[F.col(c).alias(f"{c}_{name}") for c in table.columns if c != "token"])
+
+    def match(x: str, y: str) -> Column:
+        return (F.col(f"reach_{x}") >= F.col(f"n_{y}") * percent) & (F.col(f"reach_{y}") >= F.col(f"n_{x}") * percent)
+
+    two = side(groups, "a").join(side(groups, "b"), "token").where((F.col("component_a") < F.col("component_b")) & match("a", "b"))
+    first = two.drop("n_a", "reach_a").join(side(rows, "a"), ["token", "component_a"]).where(match("a", "b"))
+    return (first.drop("n_b", "reach_b").join(side(rows, "b"), ["token", "component_b"]).where(match("a", "b"))
             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
 
 
