@@ -26,8 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import direction, hash_split, is_number, normalized_label
+from ..plans.ingest import ingest_specimen_drops
 from ..plans.quotes import current_bars
 from ..plans.specimens import MEASURES, holdout_split_of, specimens, usable_measures
+from ..session import scratch_path
 from .evaluate import accuracy_report, misclassified
 from .small_models import fit_logistic, fit_tree, logistic_proba, tree_proba
 
@@ -101,6 +103,43 @@ def specimen_logistic_classifier(spark: SparkSession, base_dir: str) -> DataFram
     return species_logistic(spark, base_dir).results()
 
 
+def save_species_tree(spark: SparkSession, base_dir: str, path: str, seed: int = SEED) -> None:
+    """Fit the species tree on all usable specimens and save it with its label index."""
+    rows = labeled_specimens(spark, base_dir).select("label", *MEASURES).persist()
+    try:
+        indexer = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="frequencyDesc").fit(rows)
+        tree = DecisionTreeClassifier(impurity="gini", maxDepth=5, maxBins=32, seed=seed, labelCol="label_index", featuresCol="features")
+        model = Pipeline(stages=[indexer, VectorAssembler(inputCols=MEASURES, outputCol="features"), tree]).fit(rows)
+    finally:
+        rows.unpersist()
+    model.write().overwrite().save(path)
+
+
+def score_by_position(rows: DataFrame, path: str, first: int, keep: list[str]) -> DataFrame:
+    """``keep`` and the species predicted by the saved tree from the four columns that start at position ``first``.
+
+    Rows with a missing measure get NULL; labels never take part.
+    """
+    indexer, assembler, tree = PipelineModel.load(path).stages
+    measures = rows.columns[first:first + len(MEASURES)]
+    complete = F.forall(F.array(*measures), lambda x: x.isNotNull() & ~F.isnan(x))
+    filled = rows.select(*keep, complete.alias("_complete"), *[F.coalesce(F.nanvl(c, F.lit(0.0)), F.lit(0.0)).alias(m)
+                                                               for c, m in zip(measures, MEASURES, strict=True)])
+    labels = F.array(*[F.lit(label) for label in indexer.labels])
+    scored = tree.transform(assembler.transform(filled))
+    return scored.select(*keep, F.when(F.col("_complete"), F.get(labels, F.col("prediction").cast("int"))).alias("predicted"))
+
+
+def score_landed_specimens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Species predicted for the landed measurement rows by a tree that was trained, saved and loaded again."""
+    root = scratch_path(spark, "landed-specimens")
+    save_species_tree(spark, base_dir, f"{root}/model")
+    landed = ingest_specimen_drops(spark, base_dir)
+    first = landed.columns.index("line_no") + 1  # file_name and line_no come before the fields
+    score_by_position(landed, f"{root}/model", first, ["file_name", "line_no", "shape"]).write.parquet(f"{root}/scored")
+    return spark.read.parquet(f"{root}/scored")
+
+
 # --- Direction per ticker --------------------------------------------------------
 
 PRICE_FEATURES = ["open", "high", "low", "close"]

@@ -109,7 +109,8 @@ def kmeans_cost_curve(spark: SparkSession, base_dir: str, ks: Sequence[int] = ra
                 center = [mean[f"c{i}"] for i in range(3)]
                 cost = cost_for_centers(points, [center]).first()["cost"]
             else:
-                cost = fit_point_kmeans(vec, k, seed, vectors=True).summary.trainingCost
+                centers = fit_point_kmeans(vec, k, seed, vectors=True).clusterCenters()
+                cost = cost_for_centers(points, [c.tolist() for c in centers]).first()["cost"]
             rows.append((int(k), float(cost)))
     finally:
         vec.unpersist()

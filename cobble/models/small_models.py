@@ -71,12 +71,16 @@ def fit_tree(X: np.ndarray, y: np.ndarray, n_classes: int, max_depth: int = 5, m
 
 
 def tree_proba(tree: dict, X: np.ndarray) -> np.ndarray:
+    """Class shares of the leaf that each row falls into; whole sets of rows walk down the tree together."""
     out = np.empty((len(X), len(tree["counts"])))
-    for i, row in enumerate(X):
-        node = tree
-        while "feature" in node:
-            node = node["left"] if row[node["feature"]] <= node["threshold"] else node["right"]
-        out[i] = node["counts"] / max(node["counts"].sum(), 1.0)
+    waiting = [(tree, np.arange(len(X)))]
+    while waiting:
+        node, rows = waiting.pop()
+        if "feature" in node:
+            left = X[rows, node["feature"]] <= node["threshold"]
+            waiting += [(node["left"], rows[left]), (node["right"], rows[~left])]
+        else:
+            out[rows] = node["counts"] / max(node["counts"].sum(), 1.0)
     return out
 
 

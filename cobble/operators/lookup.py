@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side table that is broadcast; beyond it the lookup is a shuffle join.
-MAX_BROADCAST_ROWS = 1_000_000
+# Bytes up to which a table is sent to every task; a larger one is joined by shuffle.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def small_enough(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its measured size, as text, is at most ``max_bytes``; else as it is."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))).cast("bigint"))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def unique_keys(pairs: DataFrame, key: str, order: str) -> DataFrame:
@@ -21,13 +27,11 @@ def unique_keys(pairs: DataFrame, key: str, order: str) -> DataFrame:
 
 
 def lookup(df: DataFrame, pairs: DataFrame, key: str, order: str | None = None,
-           max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+           max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Left join ``df`` to the side table on ``key``, keys made unique first.
 
-    The side table is counted before the join; it is broadcast only when it
-    has at most ``max_broadcast_rows`` rows, and otherwise joined by shuffle.
+    The side table is measured before the join and broadcast only up to
+    ``max_broadcast_bytes``; a larger one is joined by shuffle.
     """
     side = unique_keys(pairs, key, order) if order else pairs.dropDuplicates([key])
-    if side.count() <= max_broadcast_rows:
-        side = F.broadcast(side)
-    return df.join(side, key, "left")
+    return df.join(small_enough(side, max_broadcast_bytes), key, "left")

@@ -16,10 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_number
+from .lookup import small_enough
 
 
-def with_stats(df: DataFrame, aggs: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
-    """Append aggregate columns computed over the whole table or over each group of ``by``."""
+def with_stats(df: DataFrame, aggs: Sequence[Column], by: Sequence[str] = (), few_groups: bool = False) -> DataFrame:
+    """Append aggregate columns computed over the whole table or over each group of ``by``.
+
+    With ``few_groups`` the statistics are measured first and broadcast if they
+    are small, so that the rows are not shuffled on a handful of keys.
+    """
+    if by and few_groups:
+        return df.join(small_enough(df.groupBy(*by).agg(*aggs)), list(by), "inner")
     if by:
         return df.join(df.groupBy(*by).agg(*aggs), list(by), "inner")
     return df.crossJoin(F.broadcast(df.agg(*aggs)))
@@ -31,7 +38,8 @@ def relative_to_mean(df: DataFrame, column: str, by: Sequence[str] = (), mean_co
     return with_stats(usable, [F.avg(column).alias(mean_col)], by)
 
 
-def sigma_band(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), k: float = 1.0) -> DataFrame:
+def sigma_band(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), k: float = 1.0,
+               few_groups: bool = False) -> DataFrame:
     """Rows strictly within mean +- k population standard deviations on every column.
 
     Rows with a NULL or NaN in any listed column are dropped first; the bounds
@@ -43,7 +51,7 @@ def sigma_band(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), k:
     aggs = []
     for c in columns:
         aggs += [F.avg(c).alias(f"_mean_{c}"), F.stddev_pop(c).alias(f"_sd_{c}")]
-    joined = with_stats(usable, aggs, by)
+    joined = with_stats(usable, aggs, by, few_groups)
     cond = F.lit(True)
     for c in columns:
         m, s = F.col(f"_mean_{c}"), F.col(f"_sd_{c}") * k
@@ -118,7 +126,15 @@ def extreme_rows(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFram
             .drop("_max", "_min"))
 
 
-def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str],
-                    name: str = "column_name", value: str = "value") -> DataFrame:
-    """Long form: one row per input row and listed column."""
-    return df.unpivot(list(ids), list(columns), name, value)
+def extremes_of_columns(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """(column_name, kind, key, value) of every row at the maximum or minimum of any column, ties kept.
+
+    One aggregation finds all extremes; as one broadcast row they meet the table in its second scan.
+    """
+    def usable(c: str) -> Column:
+        return F.when(is_number(c), F.col(c))
+
+    ends = df.agg(*[f(usable(c)).alias(f"_{kind}_{c}") for c in columns for kind, f in (("max", F.max), ("min", F.min))])
+    hits = [F.when(F.col(c) == F.col(f"_{kind}_{c}"), F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("kind"), key, F.col(c).alias("value")))
+            for c in columns for kind in ("max", "min")]
+    return df.crossJoin(F.broadcast(ends)).select(F.inline(F.filter(F.array(*hits), lambda h: h.isNotNull())))

@@ -8,13 +8,15 @@ business day, so every per-ticker group is bounded by the calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import direction, is_number, spread
 from ..operators.grid import scatter_grid
-from ..operators.ranking import top_k
-from ..operators.stats import describe, relative_to_mean, sigma_band, with_stats
+from ..operators.lookup import lookup
+from ..operators.ranking import dense_index, top_k
+from ..operators.stats import describe, relative_to_mean, sigma_band
+from ..session import scratch_path
 from ..tables import read_table
 
 PRICE_COLUMNS = ["open", "high", "low", "close", "volumn", "adjclose"]
@@ -307,11 +309,6 @@ def approx_close_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1
             .select("ticker", "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(["q25", "q50", "q75", "q90"])]))
 
 
-def with_ticker_stats(bars: DataFrame, aggs) -> DataFrame:
-    """Bars joined with per-ticker aggregates (kept for callers composing their own reports)."""
-    return with_stats(bars, aggs, by=["ticker"])
-
-
 def quote_spread_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per ticker and spread (m = open - close, n = high - low): n, mean, sample and population stddev, min, max.
 
@@ -332,3 +329,65 @@ QUOTE_SPREAD_STATS_SQL = CURRENT_BARS_CTE + ", sp AS (SELECT ticker, open - clos
        CASE WHEN bool_or((CAST({c} AS VARCHAR) IN ('nan', '-nan'))) THEN 'NaN'::DOUBLE ELSE stddev_pop({c}) END AS stddev_pop,
        min({c}) AS min, max({c}) AS max
 FROM sp GROUP BY ticker""" for c in ["m", "n"])
+
+
+def export_history(bars: DataFrame, out_path: str) -> None:
+    """Write all bars oldest first with their ``position`` from 1; the files in name order give the rows in order."""
+    numbered = dense_index(bars.select("ticker", "trade_date", *PRICE_COLUMNS), [F.col("trade_date").asc(), F.col("ticker").asc()], "position")
+    rows = numbered.select((F.col("position") + 1).cast("bigint").alias("position"), "ticker", "trade_date", *PRICE_COLUMNS)
+    rows.repartitionByRange("position").sortWithinPartitions("position").write.mode("overwrite").parquet(out_path)
+
+
+def quote_history_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The exported history of all current bars, sorted by date and ticker."""
+    path = scratch_path(spark, "quote-history")
+    export_history(current_bars(spark, base_dir), path)
+    return spark.read.parquet(path)
+
+
+def quote_monthly_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One bar per ticker and month: first open, last close, highest high, lowest low, total volume, days."""
+    def used(c: str) -> Column:
+        return F.when(is_number(c), F.col(c))
+
+    bars = current_bars(spark, base_dir)
+    return bars.groupBy("ticker", F.trunc("trade_date", "month").alias("month")).agg(
+        F.min_by("open", F.when(is_number("open"), F.col("trade_date"))).alias("open"),
+        F.max(used("high")).alias("high"), F.min(used("low")).alias("low"),
+        F.max_by("close", F.when(is_number("close"), F.col("trade_date"))).alias("close"),
+        F.sum(used("volumn")).alias("volumn"), F.count("*").alias("n_days"))
+
+
+QUOTE_MONTHLY_BARS_SQL = CURRENT_BARS_CTE + """
+, ok AS (SELECT ticker, trade_date, CAST(date_trunc('month', trade_date) AS DATE) AS month, """ + ", ".join(
+    f"CASE WHEN CAST({c} AS VARCHAR) NOT IN ('nan', '-nan') THEN {c} END AS {c}" for c in ["open", "high", "low", "close", "volumn"]) + """ FROM bars)
+SELECT ticker, month, arg_min(open, trade_date) FILTER (open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+       arg_max(close, trade_date) FILTER (close IS NOT NULL) AS close, sum(volumn) AS volumn, count(*) AS n_days
+FROM ok GROUP BY ticker, month
+"""
+
+
+def quote_market_beta(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each ticker's daily return follows the market's, the mean return of all tickers looked up by day."""
+    price = F.col("adjclose")
+    bars = current_bars(spark, base_dir).where(is_number("adjclose") & (price > 0) & (price < float("inf")))
+    before = F.lag("adjclose").over(Window.partitionBy("ticker").orderBy("trade_date"))
+    returns = bars.select("ticker", "trade_date", (price / before - 1).alias("r")).where(F.col("r").isNotNull())
+    market = returns.groupBy("trade_date").agg(F.avg("r").alias("market"))
+    both = lookup(returns, market, "trade_date").groupBy("ticker").agg(
+        F.count("*").alias("n_days"), F.covar_pop("r", "market").alias("together"), F.var_pop("market").alias("of_market"),
+        F.min("market").alias("low"), F.max("market").alias("high"), F.min("r").alias("r_low"), F.max("r").alias("r_high"),
+        F.corr("r", "market").alias("corr"))
+    moves = (F.col("n_days") > 1) & (F.col("low") < F.col("high"))
+    return both.select("ticker", "n_days", F.when(moves, F.try_divide("together", "of_market")).alias("beta"),
+                       F.when(moves & (F.col("r_low") < F.col("r_high")), F.col("corr")).alias("correlation"))
+
+
+QUOTE_MARKET_BETA_SQL = CURRENT_BARS_CTE + """
+, r AS (SELECT ticker, trade_date, adjclose / lag(adjclose) OVER (PARTITION BY ticker ORDER BY trade_date) - 1 AS r
+        FROM bars WHERE adjclose > 0 AND isfinite(adjclose)),
+m AS (SELECT trade_date, avg(r) AS m FROM r WHERE r IS NOT NULL GROUP BY trade_date)
+SELECT ticker, count(*) AS n_days, CASE WHEN count(*) > 1 AND min(m) < max(m) THEN covar_pop(r, m) / var_pop(m) END AS beta,
+       CASE WHEN count(*) > 1 AND min(m) < max(m) AND min(r) < max(r) THEN corr(r, m) END AS correlation
+FROM r JOIN m USING (trade_date) WHERE r IS NOT NULL GROUP BY ticker
+"""

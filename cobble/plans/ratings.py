@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranking import top_k
-from ..operators.sketches import heavy_hitters
 from ..sources.ratings import (file_quality_of, parse_rating_lines_of, quarantine_rating_lines_of,
                                without_trailing_cr)
 from ..tables import read_table
@@ -93,11 +92,11 @@ SELECT count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, count(DISTINCT
 """
 
 
-def approx_ratings_profile(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact number of ratings and HyperLogLog++ estimates of distinct users and items."""
+def approx_ratings_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact number of ratings and HyperLogLog sketch estimates of distinct users and items."""
     return parsed_ratings(spark, base_dir).agg(
-        F.count("*").alias("n_ratings"), F.approx_count_distinct("user_id", rsd).alias("est_users"),
-        F.approx_count_distinct("item_id", rsd).alias("est_items"))
+        F.count("*").alias("n_ratings"), F.hll_sketch_estimate(F.hll_sketch_agg("user_id")).alias("est_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("item_id")).alias("est_items"))
 
 
 def rating_value_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -198,13 +197,13 @@ def approx_distinct_raters_per_item(spark: SparkSession, base_dir: str, rsd: flo
         F.approx_count_distinct("user_id", rsd).alias("est_users"))
 
 
-def approx_heavy_items(spark: SparkSession, base_dir: str, capacity: int = 2000,
-                       report_share: float = 0.0075) -> DataFrame:
-    """Items holding a large share of all ratings, from mergeable frequent-item summaries.
+def approx_heavy_items(spark: SparkSession, base_dir: str, report_share: float = 0.0075, counters: int = 10_000) -> DataFrame:
+    """Items whose estimated count reaches ``report_share`` of all ratings, from Spark's frequent-items sketch.
 
-    Each task keeps at most ``capacity`` counters (Misra-Gries), so counts are
-    underestimated by at most N/(capacity+1); items whose estimate reaches
-    ``report_share`` of N are reported.
+    The sketch keeps at most ``counters`` items however many there are.
     """
-    return heavy_hitters(parsed_ratings(spark, base_dir), "item_id", capacity, report_share,
-                         value_col="item_id", count_col="est_count")
+    most = int(1 / report_share) + 1  # more items can't reach the share
+    found = parsed_ratings(spark, base_dir).agg(
+        F.count("*").alias("n"), F.expr(f"approx_top_k(item_id, {most}, {counters})").alias("top"))
+    return (found.select("n", F.inline("top")).where(F.col("count") >= F.col("n") * report_share)
+            .select(F.col("item").alias("item_id"), F.col("count").alias("est_count")))

@@ -13,7 +13,7 @@ from ..functions.columns import (category_code, hash_split, is_number, norm2, no
                                  ratio)
 from ..operators.grid import scatter_grid
 from ..operators.ranking import dense_index, top_k
-from ..operators.stats import describe, extreme_rows, sigma_band, with_stats
+from ..operators.stats import describe, extremes_of_columns, sigma_band, with_stats
 from ..tables import read_table, table_path
 
 MEASURES = ["m1", "m2", "n1", "n2"]
@@ -118,7 +118,7 @@ WHERE m > am - sm AND m < am + sm AND n > an - sn AND n < an + sn
 def specimen_sigma_band_by_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     """The one-sigma norm filter with means and deviations taken within each normalized species."""
     df = norms(specimens(spark, base_dir)).withColumn("label", normalized_label("shape")).where(F.col("label").isNotNull())
-    return sigma_band(df, ["m", "n"], by=["label"]).select("specimen_id", "label", "m", "n")
+    return sigma_band(df, ["m", "n"], by=["label"], few_groups=True).select("specimen_id", "label", "m", "n")
 
 
 SPECIMEN_SIGMA_BAND_BY_SHAPE_SQL = """
@@ -161,8 +161,7 @@ WHERE rank <= 3
 
 def specimen_rows_at_extreme(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every row at the maximum or minimum of each measure, ties and copies kept."""
-    long = specimens(spark, base_dir).unpivot(["specimen_id"], MEASURES, "column_name", "value")
-    return extreme_rows(long, "value", by=["column_name"]).select("column_name", "kind", "specimen_id", "value")
+    return extremes_of_columns(specimens(spark, base_dir), "specimen_id", MEASURES)
 
 
 SPECIMEN_ROWS_AT_EXTREME_SQL = "\nUNION ALL\n".join(

@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from cobble.functions.columns import parse_long
 from cobble.operators.lookup import lookup
-from cobble.operators.projection import select_by_position, sort_rows
 from cobble.plans import ingest as I
 from cobble.sources import files
 from tests.oracle import assert_same_rows, spark_rows
@@ -48,8 +47,6 @@ def test_untyped_csv_and_text_lines(spark, sf001, workdir):
     untyped = files.read_csv_untyped(spark, f"{workdir}/spec")
     assert untyped.columns[:5] == ["_c0", "_c1", "_c2", "_c3", "_c4"]
     assert all(f.dataType.simpleString() == "string" for f in untyped.schema.fields)
-    text = files.read_text_lines(spark, f"{workdir}/spec")
-    assert text.count() == sum(len(v) for v in by_file.values())
 
 
 def test_lookup_keeps_last_value_and_all_rows(spark):
@@ -59,11 +56,6 @@ def test_lookup_keeps_last_value_and_all_rows(spark):
     assert got == {"a": "A3", "b": "B", "z": None, None: None}
 
 
-def test_position_and_sort_helpers(spark):
-    df = spark.createDataFrame([(3, 1.0, "x"), (1, 2.0, "y")], "id int, v double, s string")
-    assert select_by_position(df, 1, 3).columns == ["v", "s"]
-    assert [r["s"] for r in sort_rows(df, [F.col("id")], keep=["s"]).collect()] == ["y", "x"]
-
 
 def test_header_csv_dates_and_bad_cells(spark, sf001, workdir):
     _write_landed(spark, sf001, "landing/quotes/", f"{workdir}/quotes")
@@ -78,3 +70,19 @@ def test_integers_of_any_length_that_fit(spark):
     values = {"1000000000000000001": 10**18 + 1, "9223372036854775807": 2**63 - 1, "9223372036854775808": None, "-007": -7, "+3": 3, "1e3": None}
     rows = spark.createDataFrame([(v,) for v in values], "v string").select("v", parse_long("v").alias("n")).collect()
     assert {r.v: r.n for r in rows} == values
+
+
+def test_text_lines_are_numbered_across_splits(spark, workdir):
+    # Made-up lines with carriage returns, empty lines and characters that paths escape.
+    texts = {"a.txt": ["first", "", "x\r", "\ty "], "deep/b +%.txt": [f"line {i} é" for i in range(3000)], "deep/none.txt": []}
+    for name, lines in texts.items():
+        os.makedirs(os.path.dirname(f"{workdir}/{name}"), exist_ok=True)
+        with open(f"{workdir}/{name}", "w", encoding="utf-8", newline="") as out:
+            out.write("".join(f"{line}\n" for line in lines))
+    expected = {(name, i, line) for name, lines in texts.items() for i, line in enumerate(lines, 1)}
+    for size in ("128m", "5000"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            assert {tuple(r) for r in files.read_text_lines(spark, workdir).collect()} == expected
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -1,3 +1,4 @@
+import numpy as np
 
 import pytest
 from pyspark.ml.recommendation import ALSModel
@@ -155,27 +156,27 @@ def test_holdout_rmse(spark, sf01):
     assert row["n_train"] + row["n_test_scored"] + row["n_test_dropped"] == ratings.count()
 
 
-def test_recommendations_equal_brute_force(spark, sf001):
-    import numpy as np
-    ratings = parsed_ratings(spark, sf001)
-    model = recommend.fit_als(ratings, recommend.AlsSettings(max_iter=5))
-    users = {r["id"]: np.array(r["features"]) for r in model.userFactors.collect()}
-    items = {r["id"]: np.array(r["features"]) for r in model.itemFactors.collect()}
-    rated = {}
-    for r in ratings.select("user_id", "item_id").distinct().collect():
-        rated.setdefault(r["user_id"], set()).add(r["item_id"])
-    ids = np.array(sorted(items))
-    mat = np.stack([items[i] for i in ids]).astype(np.float32)
+class Factors:
+    """Stands in for a fitted model: its two factor tables."""
+
+    def __init__(self, spark, users, items):
+        self.userFactors, self.itemFactors = (spark.createDataFrame(t, "id int, features array<float>") for t in (users, items))
+
+
+def test_recommendations_equal_brute_force_with_ties(spark):
+    rng = np.random.default_rng(1)
+    users = [(i, rng.normal(size=3).astype(np.float32).tolist()) for i in range(1, 60)]
+    items = [(i, [1.0, 0.5, -0.25]) for i in range(1, 201)]  # 200 items that score alike for everyone
+    items += [(i, rng.normal(size=3).astype(np.float32).tolist()) for i in range(201, 300)]
+    rated = [(u, i) for u, _ in users for i in rng.integers(1, 300, 20).tolist()] + [(1, i) for i in range(1, 295)]
+    ratings = spark.createDataFrame(rated, "user_id int, item_id int")
     got = {}
-    for r in recommend.recommend_unrated(model, ratings, 10, first_pass=16).collect():
-        got.setdefault(r["user_id"], []).append((r["rank"], r["score"]))
-    for u, vec in users.items():
-        scores = mat @ vec.astype(np.float32)
-        keep = [(float(s), int(i)) for s, i in zip(scores, ids) if int(i) not in rated.get(u, set())]
-        best = sorted(keep, key=lambda x: (-x[0], x[1]))[:10]
-        mine = [s for _, s in sorted(got.get(u, []))]
-        assert len(mine) == len(best)
-        assert all(abs(a - b[0]) <= 1e-4 * max(1.0, abs(b[0])) for a, b in zip(mine, best))
+    for r in recommend.recommend_unrated(Factors(spark, users, items), ratings, 10, user_block=20, item_block=70).orderBy("rank").collect():
+        got.setdefault(r.user_id, []).append(r.item_id)
+    for user, x in users:
+        done = {i for u, i in rated if u == user}
+        scores = {i: float(sum((np.float32(a) * np.float32(b) for a, b in zip(x, y)), np.float32(0))) for i, y in items if i not in done}
+        assert got[user] == sorted(scores, key=lambda i: (-scores[i], i))[:10]
 
 
 def test_cost_curve_k1_is_exact(spark, sf001):
@@ -199,3 +200,12 @@ def test_kmeans_cost_close_to_best_of_ten_seeds(spark, sf01):
     ours = own_cost(cluster.kmeans_assign_of(rows, MEASURES, 3, 1))
     best = min(own_cost(cluster.kmeans_assign_of(rows, MEASURES, 3, seed)) for seed in range(2, 12))
     assert ours <= 1.2 * best
+
+
+def test_landed_specimens_get_the_species_of_their_measures(spark, sf01):
+    rows = classify.score_landed_specimens(spark, sf01).collect()
+    known = {r.label for r in classify.labeled_specimens(spark, sf01).select("label").distinct().collect()}
+    pairs = [(r["shape"].strip(" ").lower(), r.predicted) for r in rows if r["shape"] and r.predicted]
+    pairs = [p for p in pairs if p[0] in known]
+    assert {r.predicted for r in rows} <= {None, *known} and None in {r.predicted for r in rows}
+    assert len(pairs) > 50 and sum(a == b for a, b in pairs) >= 0.9 * len(pairs)

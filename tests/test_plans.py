@@ -38,3 +38,14 @@ def test_global_top_k_uses_bounded_heap(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _final_plan(S.specimen_ratio_filter(spark, sf001))
     assert "ReadSchema: struct<specimen_id:bigint,m2:double,n2:double>" in plan
+
+
+def test_specimens_are_not_shuffled_to_be_compared_with_a_few_numbers(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (S.specimen_rows_at_extreme, S.specimen_sigma_band_by_shape):
+            plan = _final_plan(job(spark, sf001))
+            assert "SortMergeJoin" not in plan and "BroadcastExchange" in plan
+            assert all("partial_" in below for below in plan.split("Exchange hashpartitioning")[1:])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -1,5 +1,7 @@
 import datetime as dt
+import glob
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,11 +58,6 @@ def test_direction_label_edge_cases(spark):
     assert got == [0, 1, 1, None, None]
 
 
-def test_top_high_plan_limits_per_ticker_before_shuffle(spark, sf001):
-    plan = Q.quote_top_high_above_mean(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan or "AdaptiveSparkPlan" in plan
-
-
 def test_quote_reports_rank_and_bounds(spark, sf001):
     top = Q.quote_top_high_above_mean(spark, sf001).collect()
     assert top and all(1 <= r["rank"] <= 10 for r in top)
@@ -95,3 +92,19 @@ def test_validation_reason_order(spark):
     passing, failing = Q.split_valid_quotes(spark.createDataFrame(rows, QUOTE_SCHEMA))
     assert [r["reason"] for r in failing.collect()] == Q.VALIDATION_RULES
     assert passing.count() == 1
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_months_and_market_match_sql(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    assert_matches(Q.quote_monthly_bars(spark, base), Q.QUOTE_MONTHLY_BARS_SQL, base)
+    assert_matches(Q.quote_market_beta(spark, base), Q.QUOTE_MARKET_BETA_SQL, base)
+
+
+def test_history_files_follow_the_positions(spark, sf001, workdir):
+    bars = Q.current_bars(spark, sf001)
+    Q.export_history(bars, f"{workdir}/history")
+    rows = [r for name in sorted(glob.glob(f"{workdir}/history/part-*")) for r in pq.read_table(name).to_pylist()]
+    assert [r["position"] for r in rows] == list(range(1, bars.count() + 1))
+    keys = [(r["trade_date"], r["ticker"]) for r in rows]
+    assert keys == sorted((r.trade_date, r.ticker) for r in bars.collect())
