@@ -96,7 +96,7 @@ def kmeans_cost_curve(spark: SparkSession, base_dir: str, ks: Sequence[int] = ra
     """Clustering cost of the parsed points for each k, to choose the number of groups.
 
     k = 1 is the exact sum of squared distances to the mean; larger k use
-    k-means (k-means|| start, seed fixed) and report its training cost.  The
+    k-means (k-means|| start, seed fixed) and report the cost of its final centers.  The
     parsed vectors are cached once and shared by all fits.
     """
     points = parse_point_lines(spark, base_dir)
@@ -110,7 +110,7 @@ def kmeans_cost_curve(spark: SparkSession, base_dir: str, ks: Sequence[int] = ra
                 cost = cost_for_centers(points, [center]).first()["cost"]
             else:
                 centers = fit_point_kmeans(vec, k, seed, vectors=True).clusterCenters()
-                cost = cost_for_centers(points, [c.tolist() for c in centers]).first()["cost"]
+                cost = cost_for_centers(points, [c.tolist() for c in centers]).agg(F.sum("cost").alias("cost")).first()["cost"]
             rows.append((int(k), float(cost)))
     finally:
         vec.unpersist()
