@@ -67,8 +67,34 @@ def rewrite_lines(lines: DataFrame, dictionary: DataFrame, column: str = "value"
     head = dictionary.orderBy("pos").limit(max_inline_rules + 1).collect()
     if len(head) <= max_inline_rules:
         return lines.withColumn(column, chained_rules(F.col(column), head))
-    placed = dictionary.withColumn("_block", F.expr(f"(row_number() OVER (ORDER BY pos) - 1) div {rules_per_row}"))
-    for block in range(-(-dictionary.count() // rules_per_row)):
-        row = F.broadcast(rules_row(placed.where(F.col("_block") == block)))
+    for row in rule_blocks(dictionary, rules_per_row):
         lines = lines.crossJoin(row).withColumn(column, apply_rules(F.col(column), F.col("rules"))).drop("rules")
     return lines
+
+
+def rule_blocks(dictionary: DataFrame, rules_per_row: int = RULES_PER_ROW) -> list[DataFrame]:
+    """The dictionary in order, as broadcast rows of ``rules_per_row`` rules each."""
+    placed = dictionary.withColumn("_block", F.expr(f"(row_number() OVER (ORDER BY pos) - 1) div {rules_per_row}"))
+    return [F.broadcast(rules_row(placed.where(F.col("_block") == block)))
+            for block in range(-(-dictionary.count() // rules_per_row))]
+
+
+def rule_hits(lines: DataFrame, dictionary: DataFrame, column: str = "value", rules_per_row: int = RULES_PER_ROW) -> DataFrame:
+    """(pos, n_hits, n_lines) per rule that ever matches: what it replaced in the text that earlier rules left."""
+    def step(state: Column, rule: Column) -> Column:
+        without = F.length(state["text"]) - F.length(F.replace(state["text"], rule["old"], F.lit("")))
+        hits = state["hits"]
+        hit = F.struct(rule["pos"].cast("int").alias("pos"), F.floor(without / F.length(rule["old"])).alias("n"))
+        return F.struct(F.replace(state["text"], rule["old"], F.coalesce(rule["new"], F.lit(""))).alias("text"),
+                        F.when(without > 0, F.array_append(hits, hit)).otherwise(hits).alias("hits"))
+
+    none = F.expr("CAST(array() AS array<struct<pos: int, n: bigint>>)")
+    texts, found = lines.select(F.coalesce(column, F.lit("")).alias("text")), []
+    for row in rule_blocks(dictionary, rules_per_row):
+        folded = texts.crossJoin(row).select(F.aggregate("rules", F.struct("text", none.alias("hits")), step).alias("_s"))
+        texts = folded.select("_s.text")
+        found.append(folded.select(F.inline("_s.hits")))
+    hits = found[0] if found else lines.sparkSession.createDataFrame([], "pos int, n bigint")
+    for more in found[1:]:
+        hits = hits.union(more)
+    return hits.groupBy("pos").agg(F.sum("n").alias("n_hits"), F.count("*").alias("n_lines"))

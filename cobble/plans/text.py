@@ -1,6 +1,6 @@
 """Dictionary rewrite of text lines, the character total, and per-document text.
 
-The effective dictionary is one bounded row broadcast to every task, so the
+The effective dictionary is broadcast to every task, so the
 text itself is never shuffled for the rewrite; only assembling whole
 documents groups lines by document.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.rewrite import rewrite_lines, rule_dictionary as build_dictionary
+from ..functions.rewrite import rewrite_lines, rule_dictionary as build_dictionary, rule_hits
 from ..tables import read_table
 
 
@@ -40,6 +40,14 @@ def rewrite_text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return rewrite_lines(lines.select("doc_name", "line_no", "value"), rule_dictionary(spark, base_dir))
 
 
+def rule_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per rule, how often it replaced something while all lines were rewritten, and in how many lines; zeros included."""
+    rules = rule_dictionary(spark, base_dir)
+    hits = rule_hits(read_table(spark, base_dir, "text_lines"), rules)
+    return rules.join(hits, "pos", "left").select("pos", "old", "new", F.coalesce("n_hits", F.lit(0)).cast("bigint").alias("n_hits"),
+                                                  F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"))
+
+
 def write_rewritten_lines(spark: SparkSession, base_dir: str, out_path: str) -> dict:
     """Write the rewritten lines and return the line and character totals of that same write.
 

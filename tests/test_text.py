@@ -92,3 +92,16 @@ def test_dictionary_of_more_rules_than_travel_in_one_row(spark):
     lines = spark.createDataFrame([("d", 1, "a<0>b"), ("d", 2, None)], "doc_name string, line_no bigint, value string")
     dictionary, _ = rule_dictionary(rules)
     assert {r.line_no: r.value for r in rewrite_lines(lines, dictionary).collect()} == {1: f"a<{n}>b", 2: None}
+
+
+def test_rule_usage_equals_a_python_count(spark, sf001):
+    rules = [(r.pos, r.old, r.new or "") for r in T.rule_dictionary(spark, sf001).orderBy("pos").collect()]
+    expected = {pos: [0, 0] for pos, *_ in rules}
+    for r in spark.read.parquet(f"{sf001}/text_lines.parquet").collect():
+        text = r.value
+        for pos, old, new in rules:
+            expected[pos][0] += text.count(old)
+            expected[pos][1] += old in text
+            text = text.replace(old, new)
+    got = {r.pos: [r.n_hits, r.n_lines] for r in T.rule_usage(spark, sf001).collect()}
+    assert got == expected and any(n for n, _ in got.values())
