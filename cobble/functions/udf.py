@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +35,17 @@ def apply_row_function_to(df: DataFrame, fn: Callable, columns: list[str], resul
     return df.withColumn(name, row_function(fn, result_type)(*[F.col(c) for c in columns]))
 
 
-def distance_from_origin(x, y):
-    """Distance of (x, y) from the origin; None when a coordinate is missing."""
-    if x is None or y is None:
+def simple_ratio(x, y):
+    """``x / y`` as the nearest fraction of whole numbers with a denominator up to 8 (no built-in expression finds it).
+
+    None when a value is missing or not finite, or ``y`` is zero.
+    """
+    if x is None or y is None or not y or not math.isfinite(x / y):
         return None
-    return math.sqrt(x * x + y * y)
+    return float(Fraction(x / y).limit_denominator(8))
 
 
 def apply_row_function(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Example use on the specimen table: a Python distance of (m1, m2) from the origin, as a double."""
+    """Example use on the specimen table: the proportion m1 : m2 in small whole numbers, as a double."""
     df = read_table(spark, base_dir, "specimens").select("specimen_id", "m1", "m2")
-    return apply_row_function_to(df, distance_from_origin, ["m1", "m2"], "double", "value")
+    return apply_row_function_to(df, simple_ratio, ["m1", "m2"], "double", "value")

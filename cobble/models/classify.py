@@ -65,17 +65,16 @@ def labeled_specimens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fit_species_classifier(spark: SparkSession, base_dir: str, estimator) -> ClassifierRun:
     """Index labels on all usable rows, fit the pipeline on the train rows and score the test rows."""
-    rows = labeled_specimens(spark, base_dir)
-    indexer = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="frequencyDesc").fit(rows)
+    rows = labeled_specimens(spark, base_dir).persist()  # read by the label index and by every round of the fit
     assembler = VectorAssembler(inputCols=MEASURES, outputCol="features")
-    decode = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    pipeline = Pipeline(stages=[indexer, assembler, estimator.setLabelCol("label_index").setFeaturesCol("features"),
-                                decode])
-    train = rows.where(F.col("split") == "train").persist()
     try:
-        model = pipeline.fit(train)
+        indexer = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="frequencyDesc").fit(rows)
+        decode = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
+        pipeline = Pipeline(stages=[indexer, assembler, estimator.setLabelCol("label_index").setFeaturesCol("features"),
+                                    decode])
+        model = pipeline.fit(rows.where(F.col("split") == "train"))
     finally:
-        train.unpersist()
+        rows.unpersist()
     scored = model.transform(rows.where(F.col("split") == "test"))
     return ClassifierRun(model, scored)
 

@@ -25,11 +25,10 @@ def cluster_conf(total_cores: int, input_bytes: int) -> dict:
     """Settings to start from on a cluster, sized from its cores and the bytes a job reads.
 
     Shuffle partitions aim at about 200 MB of input per partition (at least two
-    per core, at most 65536 so that map-output bookkeeping stays small);
-    adaptive execution then coalesces small ones and splits skewed ones at
+    per core); adaptive execution then coalesces small ones and splits skewed ones at
     run time.  Scans split files into 256 MB pieces.
     """
-    partitions = min(65536, max(2 * total_cores, input_bytes // (200 * 1024 * 1024)))
+    partitions = max(2 * total_cores, input_bytes // (200 * 1024 * 1024))
     return {
         **{k: v for k, v in DEFAULT_CONF.items() if not k.startswith("spark.ui.show")},
         "spark.sql.shuffle.partitions": str(int(partitions)),

@@ -86,15 +86,12 @@ def quarantine_rating_lines_of(lines: DataFrame) -> DataFrame:
 def write_parsed_ratings(lines: DataFrame, ratings_path: str, quarantine_path: str) -> None:
     """Write valid rows as a typed table and rejected lines with reasons to a quarantine table.
 
-    The parse is persisted once and both outputs are written from it, so the
-    raw lines are read a single time.
+    Two narrow passes over the lines, which may be far larger than the
+    executors' memory.
     """
-    checked = parsed_fields(lines).persist()
-    try:
-        typed_ratings(checked).write.mode("overwrite").parquet(ratings_path)
-        rejected_lines(checked).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
+    checked = parsed_fields(lines)
+    typed_ratings(checked).write.mode("overwrite").parquet(ratings_path)
+    rejected_lines(checked).write.mode("overwrite").parquet(quarantine_path)
 
 
 def file_quality_of(lines: DataFrame) -> DataFrame:

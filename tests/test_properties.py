@@ -3,10 +3,9 @@ import math
 import numpy as np
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from cobble.functions.rewrite import rewrite_lines, rule_dictionary
-from cobble.functions.udf import apply_row_function_to, distance_from_origin
+from cobble.functions.udf import apply_row_function_to, simple_ratio
 from cobble.operators.stats import describe, sigma_band
 
 ALPHABET = "xyz.ab é🙂"
@@ -52,10 +51,9 @@ def test_statistics_agree_with_numpy(spark, values):
 
 
 def test_row_function_declared_types(spark):
-    df = spark.createDataFrame([(3.0, 4.0), (None, 1.0)], "a double, b double")
-    got = [r["r"] for r in apply_row_function_to(df, distance_from_origin, ["a", "b"], "double", "r").collect()]
-    assert got == [5.0, None]
+    df = spark.createDataFrame([(3.1, 4.1), (None, 1.0), (1.0, 0.0), (float("nan"), 2.0)], "a double, b double")
+    got = [r["r"] for r in apply_row_function_to(df, simple_ratio, ["a", "b"], "double", "r").collect()]
+    assert got == [0.75, None, None, None]
+    df = spark.createDataFrame([(3.0,), (None,)], "a double")
     as_int = apply_row_function_to(df, lambda a: None if a is None else a + 2.0, ["a"], "int", "r")
     assert [r["r"] for r in as_int.collect()] == [5, None]
-    native = df.select(F.sqrt(F.col("a") ** 2 + F.col("b") ** 2).alias("r")).collect()
-    assert native[0]["r"] == got[0]

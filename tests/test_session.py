@@ -13,6 +13,6 @@ def test_cluster_conf_sizes_partitions():
     small = cluster_conf(16, 10 * 1024 ** 3)
     large = cluster_conf(8000, 100 * 1024 ** 4)
     assert int(small["spark.sql.shuffle.partitions"]) == 51
-    assert int(large["spark.sql.shuffle.partitions"]) == 65536
+    assert int(large["spark.sql.shuffle.partitions"]) == 524288
     assert large["spark.sql.adaptive.enabled"] == "true"
     assert large["spark.sql.session.timeZone"] == "UTC"
