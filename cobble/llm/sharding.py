@@ -26,8 +26,9 @@ SHARDS, ROUNDS = 24, 3
 
 def propagate(placed: DataFrame, shards: int) -> DataFrame:
     """One round over (row, group, shard): the same rows with new shards of even size."""
-    counts = placed.where(F.col("group").isNotNull()).groupBy("group", "shard").agg(F.count("*").alias("n"))
-    majority = counts.groupBy("group").agg(F.sum("n").alias("members"), F.max_by("shard", F.col("n") * shards + F.col("shard")).alias("wish")).where("members > 1")
+    counts = placed.groupBy("group", "shard").agg(F.count("*").alias("n"))
+    most = F.max_by("shard", F.col("n") * shards + F.col("shard"))
+    majority = counts.groupBy("group").agg(F.sum("n").alias("members"), most.alias("wish")).where("members > 1")
     wishes = placed.join(majority, "group", "left").select(
         "row", "group", "shard", F.coalesce("wish", F.lit(shards)).alias("wish"), F.coalesce("members", F.lit(1)).alias("members"))
     ranked = saved(numbered(wishes, "wish", F.desc("members"), "group", "row"), "shard-wishes")
@@ -64,7 +65,9 @@ def assign_shards(docs: DataFrame, group: Column, shards: int = SHARDS, rounds:
     """
     base = saved(docs.select(F.struct("*").alias("doc"), group.alias("group"), F.monotonically_increasing_id().alias("row"),
                              (F.lit(0) if order is None else order).alias("order")), "documents-to-shard")
-    placed = base.select("row", "group", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard"))
+    # A row that links with nothing is a group of its own, so that such rows don't meet in one task.
+    own = F.when(F.col("group").isNotNull(), F.xxhash64("group")).otherwise(F.xxhash64(F.lit("row"), "row"))
+    placed = base.select("row", own.alias("group"), F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard"))
     for _ in range(rounds):
         placed = saved(propagate(placed, shards), "shards")
         if placed.where("shard <> was").isEmpty():
