@@ -30,6 +30,8 @@ DIMENSIONS = 4096
 SYMBOLS = 64
 #: Documents per language that prototypes are built from.
 SAMPLE_PER_LANGUAGE = 4000
+#: Bytes of text whose letter runs are sorted at once.
+SLICE = 1 << 20
 #: Texts with no letter.
 UNKNOWN = "und"
 
@@ -86,7 +88,7 @@ def prototypes(sample: DataFrame, language: str, text: str, runs: LetterRuns, ta
         runs, totals = sent.value, {}
         for batch in batches:
             languages = np.array(batch.column("language").to_pylist(), object)
-            for first, _, data, offsets in utf8_slices(batch.column("text")):
+            for first, _, data, offsets in utf8_slices(batch.column("text"), SLICE):
                 at, run, count = runs.counts(data, offsets)
                 of = languages[first + at]
                 for name in set(of):
@@ -117,7 +119,7 @@ def identify_languages(docs: DataFrame, known: dict[str, np.ndarray], runs: Lett
         runs, table = sent.value
         for batch in batches:
             best, score = np.full(batch.num_rows, len(names) - 1), np.zeros(batch.num_rows)
-            for first, _, data, offsets in utf8_slices(batch.column(text)):
+            for first, _, data, offsets in utf8_slices(batch.column(text), SLICE):
                 at, run, count = runs.counts(data, offsets)
                 if len(at) and len(names) > 1:
                     start = np.flatnonzero(np.diff(at, prepend=-1))
