@@ -27,7 +27,9 @@ FEATURE_BITS = 20
 #: A word is known by itself and by its first so many bytes, which inflected and compound forms share.
 BEGINNINGS = (None, 5, 7)
 #: Graded documents per grade that the model is fitted on.
-SAMPLE_PER_GRADE = 4000
+SAMPLE_PER_GRADE = 2000
+#: Sampled texts that a feature must occur in to get a weight.
+LEAST_TEXTS = 5
 
 
 class SeverityModel(NamedTuple):
@@ -68,8 +70,12 @@ def fit_thresholds_and_weights(features: np.ndarray, ranges: np.ndarray, grades:
     the many rare words of a long text don't add up to a grade.  The gaps between
     thresholds are kept positive by fitting their logarithms.
     """
-    used, features = np.unique(features, return_inverse=True)
-    text = np.repeat(np.arange(len(grades)), np.diff(ranges))
+    common = np.bincount(features, minlength=size) >= LEAST_TEXTS
+    used, number = np.flatnonzero(common), np.cumsum(common, dtype=np.int32) - 1
+    kept = common[features]
+    ranges = np.concatenate([[0], np.cumsum(kept)])[ranges]
+    features = number[features[kept]]
+    text = np.repeat(np.arange(len(grades), dtype=np.int32), np.diff(ranges))
     weight = np.full(len(grades), 1 / max(1, len(grades)))
     params, n = np.zeros(len(used) + n_grades - 1), len(used)
     params[n + 1:] = np.log(1.0)
@@ -114,7 +120,7 @@ def fit_severity(docs: DataFrame, grades: DataFrame, grade: str = "grade", text:
     grades = rows["grade"].to_numpy().astype(int)
     lists = rows["features"].combine_chunks()
     ranges = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False).astype(int))])
-    return fit_thresholds_and_weights(lists.flatten().to_numpy().astype(int), ranges, grades, max(2, int(grades.max(initial=1)) + 1), 1 << bits)
+    return fit_thresholds_and_weights(lists.flatten().to_numpy(), ranges, grades, max(2, int(grades.max(initial=1)) + 1), 1 << bits)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, text: str = "text") -> DataFrame:
