@@ -3,8 +3,7 @@
 Every text is searched for credentials with the patterns below.  A credential's
 value is then looked up across the whole corpus: a value held by many owners is
 an example that people copy (documentation, tutorials); one that a single owner
-holds looks live.  Kinds marked ``ownership`` are reported only when they look
-live, since their patterns alone say too little.
+holds looks live.  Every credential found is reported and marked live or copied.
 
 Matches are leftmost and non-overlapping within a kind.  Positions count code
 points from 0, end exclusive.  A null text is an empty one and has no spans;
@@ -27,7 +26,7 @@ class Kind(NamedTuple):
     pattern: str
     value_group: int  # the group that holds the credential itself
     min_length: int  # of the credential; shorter matches are dropped
-    ownership: bool = False  # report only values that look live
+    issued: bool = False  # printed by a service; counted by ownership only
 
 
 #: In the order in which spans with the same start are listed.
@@ -101,19 +100,17 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ow
     found = saved(secret_spans(rows, "text", kinds), "secret-spans")
     each = found.where(F.size("spans") > 0).select("_row", "doc_id", "owner", F.inline("spans"))
     counted = each.join(ownership(each, "doc_id", "owner"), "digest").withColumn("live", F.col("owners") <= max_live_owners)
-    unsure = [kind.name for kind in kinds if kind.ownership]
     span = F.struct("start", "kind_order", "kind", "end", "digest", "owners", "repositories", "live")
-    reported = F.when(~F.col("kind").isin(unsure) | F.col("live"), span)
     with_spans = counted.groupBy("_row").agg(F.first("doc_id").alias("doc_id"),
-                                             F.array_sort(F.collect_list(reported)).alias("spans")).drop("_row")
+                                             F.array_sort(F.collect_list(span)).alias("spans")).drop("_row")
     without = found.where(F.size("spans") == 0).select("doc_id", F.lit(None).cast(with_spans.schema["spans"].dataType).alias("spans"))
     return with_spans.unionByName(without).withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Secrets of every document: counts per kind, all spans, a digest of the pattern-only spans, live-looking ones."""
+    """Secrets of every document: counts per kind, all spans, a digest of those not issued by a service, live and copied ones."""
     found = scan_secrets(read_table(spark, base_dir, "documents"))
-    sure = [kind.name for kind in KINDS if not kind.ownership]
+    plain = [kind.name for kind in KINDS if not kind.issued]
 
     def count(test) -> Column:
         return F.size(F.filter("spans", test)).cast("long")
@@ -122,7 +119,7 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
         return count(lambda s: s["kind"] == name).alias(f"n_{name}")
 
     return found.select(
-        "doc_id", *[of_kind(name) for name in sure],
-        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(sure))), 256).alias("base_sha256"),
+        "doc_id", *[of_kind(name) for name in plain],
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(plain))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
         count(lambda s: s["live"]).alias("n_live"), count(lambda s: ~s["live"]).alias("n_copied"))
