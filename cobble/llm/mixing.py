@@ -6,17 +6,25 @@ run by slot ceil((k + 1) / w), its deadline.  Taking the released block with the
 earliest deadline in every slot meets all deadlines, so after any number of slots
 each source has had its share to within less than one block.
 
-Shares are whole numbers of slots in a cycle, so the schedule repeats: it is made
-once for one cycle, and a block's slot follows from its number.  Every document
-is kept.  When a source has run out, its slots stay empty and the others go on in
-their proportions.
+Sources of the same weight, to half a percent, take turns: m of them are scheduled
+as one group with their joint share W, and the k-th block of the j-th member is the
+group's block k m + j, whose release and deadline lie within the member's own.  So
+however many sources there are, only as many groups as weights differ are scheduled.
+
+The groups' shares are whole numbers of slots in a cycle, so the schedule repeats: it
+is made once for one cycle, and a block's slot follows from its number.  Every
+document is kept.  When a source has run out, its slots stay empty and the others go
+on in their proportions.
 """
 
 from __future__ import annotations
 
+import heapq
+from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..tables import read_table
@@ -25,8 +33,15 @@ from .ordering import numbered, running_total
 from .storage import saved
 
 BLOCK_BYTES = 1 << 20
-#: Slots in a cycle, about; shares are rounded to one slot.
+#: Slots in a cycle, at least.
 CYCLE = 1000
+#: The cycle grows until the smallest group has so many slots, or until there are ``SLOTS_PER_GROUP`` for each group:
+#: a group that is still too small for a slot gets one, which takes at most 1 % from the others altogether.
+LEAST_SLOTS, SLOTS_PER_GROUP = 10, 100
+#: Weights whose logarithms round to the same multiple of one in this count as equal.
+WEIGHT_STEPS = 100
+#: The group of all sources without a weight.
+NO_WEIGHT = -(1 << 62)
 #: Without given weights a source counts with its size to this power, which lifts small sources.
 FLATTENING = 0.7
 
@@ -35,36 +50,35 @@ def cycle_schedule(sources: DataFrame) -> DataFrame:
     """(source, slots, cycle, turn, release, deadline, at) for every block of one cycle, from (source, slots).
 
     ``at`` is the slot given to a source's ``turn``-th block by earliest deadline
-    first.  There is one row per source, so this is one small row of arrays.
+    first.  Every slot depends on the one before, so the driver goes through them
+    with a heap; ``sources`` has one row per source or group of sources.
     """
-    one = sources.agg(F.array_sort(F.collect_list(F.struct("source", "slots"))).alias("sources"), F.sum("slots").alias("cycle"))
-
-    def step(state: Column, slot: Column) -> Column:
-        def candidate(source: Column, i: Column) -> Column:
-            turn = F.get(state["done"], i)
-            released = (turn < source["slots"]) & (turn * F.col("cycle") < (slot + 1) * source["slots"])
-            return F.when(released, F.struct(F.ceil((turn + 1) * F.col("cycle") / source["slots"]).alias("deadline"), i.alias("source")))
-
-        chosen = F.array_min(F.transform("sources", candidate))["source"]
-        return F.struct(F.transform(state["done"], lambda n, i: n + (i == chosen).cast("long")).alias("done"),
-                        F.array_append(state["order"], chosen).alias("order"))
-
-    start = F.struct(F.transform("sources", lambda s: F.lit(0).cast("long")).alias("done"), F.expr("CAST(array() AS array<int>)").alias("order"))
-    order = F.aggregate(F.sequence(F.lit(0).cast("long"), F.col("cycle") - 1), start, step, lambda s: s["order"])
-    slots = one.where("cycle > 0").select("cycle", "sources", order.alias("order"))
-    own = slots.select("cycle", "order", F.posexplode("sources").alias("number", "own"))
-    places = F.filter(F.transform("order", lambda s, at: F.when(s == F.col("number"), at)), lambda at: at.isNotNull())
-    turns = own.select("cycle", "own.*", F.posexplode(places).alias("turn", "at"))
-    return turns.withColumn("release", F.expr("turn * cycle div slots")).withColumn("deadline", F.expr("((turn + 1) * cycle + slots - 1) div slots"))
+    rows = sorted(((r["source"], r["slots"]) for r in sources.select("source", "slots").collect() if r["slots"] > 0), key=lambda r: (r[0] is not None, r[0]))
+    cycle = sum(slots for _, slots in rows)
+    released = defaultdict(list, {0: [(-(-cycle // slots), i, 0) for i, (_, slots) in enumerate(rows)]})
+    ready: list[tuple[int, int, int]] = []
+    made = []
+    for at in range(cycle):
+        for block in released.pop(at, ()):
+            heapq.heappush(ready, block)
+        deadline, i, turn = heapq.heappop(ready)
+        slots = rows[i][1]
+        made.append((i, turn, turn * cycle // slots, deadline, at))
+        if turn + 1 < slots:
+            released[max(at + 1, (turn + 1) * cycle // slots)].append((-(-(turn + 2) * cycle // slots), i, turn + 1))
+    number, *columns = zip(*made, strict=True) if made else [()] * 5
+    table = pa.table([pa.array(x, pa.int64()) for x in ([rows[i][1] for i in number], [cycle] * len(made), *columns)],
+                     ["slots", "cycle", "turn", "release", "deadline", "at"])
+    kind = pa.string() if sources.schema["source"].dataType.typeName() == "string" else pa.int64()
+    return sources.sparkSession.createDataFrame(table.add_column(0, "source", pa.array([rows[i][0] for i in number], kind)))
 
 
 def mix_sources(docs: DataFrame, source: str = "source", size: str = "size", weights: Mapping[str, float] | None = None,
                 block: int = BLOCK_BYTES, cycle: int = CYCLE) -> DataFrame:
     """``docs`` with ``block``, ``release``, ``deadline``, ``slot`` and ``position``, the place in the mix from 0 without gaps.
 
-    ``weights`` gives shares by source; sources not named there get one slot per
-    cycle, as does any source whose share is smaller.  Null counts as a source of
-    its own.  Within a source, documents come in a random but repeatable order.
+    ``weights`` gives shares by source; sources not named there share one slot in
+    every ``cycle`` others.  Null counts as a source of its own.  Within a source, documents come in a random but repeatable order.
     A document belongs to the block in which it starts.  The columns of ``docs``
     are sorted and joined here, so pass ids and sizes, not texts.
     """
@@ -77,16 +91,27 @@ def mix_sources(docs: DataFrame, source: str = "source", size: str = "size", wei
     else:
         given = F.from_json(F.lit("{}"), "map<string,double>") if not weights else F.create_map(*[F.lit(x) for kv in weights.items() for x in kv])
         weight = F.coalesce(F.element_at(given, F.get_json_object("source", "$.s")), F.lit(0.0))
-    weighed = saved(totals.withColumn("weight", weight), "source-weights")
-    whole = F.broadcast(weighed.agg(F.sum("weight").alias("all")))  # one row
-    slots = F.greatest(F.lit(1), F.coalesce(F.round(F.col("weight") / F.nullif("all", F.lit(0.0)) * cycle), F.lit(0))).cast("long")
-    sources = saved(weighed.join(whole).select("source", "start", slots.alias("slots")), "source-slots")
-    schedule = saved(cycle_schedule(sources.select("source", "slots")), "schedule")
-
-    # Both tables have at most a row per source and slot of the cycle.
+    weight_class = F.when(F.col("weight") > 0, F.round(F.ln("weight") * WEIGHT_STEPS).cast("long"))
+    alike = Window.partitionBy("group")
+    members = saved(totals.withColumn("weight", weight).withColumn("group", F.coalesce(weight_class, F.lit(NO_WEIGHT)))
+                    .withColumn("member", F.row_number().over(alike.orderBy("source")) - 1)
+                    .withColumn("members", F.count("*").over(alike)), "source-weights")  # one row per source
+    groups = members.groupBy("group").agg(F.sum("weight").alias("weight"))
+    whole = groups.agg(F.sum("weight").alias("all"), F.count("*").alias("groups"))
+    share = F.when(F.col("weight") > 0, F.col("weight") / F.col("all")).otherwise(1 / cycle)
+    shares = groups.join(F.broadcast(whole)).select("group", "groups", share.alias("share"))
+    grown = shares.agg(F.greatest(F.lit(cycle), F.least(F.ceil(LEAST_SLOTS / F.min("share")), F.max("groups") * SLOTS_PER_GROUP)).alias("length"))
+    slots = F.greatest(F.lit(1), F.round(F.col("share") * F.col("length"))).cast("long")
+    schedule = saved(cycle_schedule(shares.join(F.broadcast(grown)).select(F.col("group").alias("source"), slots.alias("slots")))
+                     .withColumnRenamed("source", "group"), "schedule")
+    sources = members.join(schedule.select("group", "slots", "cycle").distinct(), "group").select(
+        "source", "start", "group", "member", "members", "slots", "cycle")
+
+    # The tables sent to the tasks have a row per source and a row per slot of the cycle.
     blocks = (placed.join(F.broadcast(sources), "source").withColumn("block", F.expr(f"(before - start) div {block}"))
-              .withColumn("turn", F.expr("block % slots")).join(F.broadcast(schedule.drop("slots")), ["source", "turn"])
-              .withColumn("_first", F.expr("block div slots") * F.col("cycle")))
+              .withColumn("_joint", F.expr("block * members + member")).withColumn("turn", F.expr("_joint % slots"))
+              .join(F.broadcast(schedule.drop("slots", "cycle")), ["group", "turn"])
+              .withColumn("_first", F.expr("_joint div slots") * F.col("cycle")))
     timed = blocks.select("doc", "row", "before", "block", *[(F.col("_first") + F.col(c)).alias(n) for c, n in
                                                              (("release", "release"), ("deadline", "deadline"), ("at", "slot"))])
     made = ["block", "release", "deadline", "slot", "position"]

@@ -35,6 +35,16 @@ def test_weights_hold_until_a_source_runs_out(spark):
         assert all(abs(done[s] - w * (slot + 1) * 10 / 11) <= 1 for s, w in (("web", 0.5), ("books", 0.3), ("code", 0.2)))
 
 
+def test_weights_hold_beside_thousands_of_small_sources(spark):
+    small = 5000
+    docs = spark.range(3 * small).select(F.when(F.col("id") < small, "web").otherwise(F.concat(F.lit("s"), F.col("id") % small)).alias("source"), F.lit(10).alias("size"))
+    for weights in ({"web": 0.5} | {f"s{i}": 0.5 / small for i in range(small)}, {"web": 0.5, "s0": 0.5}):
+        given = mix_sources(docs, weights=weights, block=10).where(F.col("slot") < 2 * small)
+        assert given.where("slot < release OR slot >= deadline").isEmpty()
+        done = Counter(r.source for r in given.where(F.col("slot") < small).collect())
+        assert abs(done["web"] - small / 2) <= 0.002 * small and done["s1"] <= 1
+
+
 def test_documents(spark, odd, sf001):
     for folder in (odd, sf001):
         got = document_mix(spark, folder)
