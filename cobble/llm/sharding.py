@@ -1,20 +1,22 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Documents start spread evenly.  In every round each linked document wishes to be
-in the shard where most of its neighbours are.  A shard takes wishing documents up
+Documents start spread evenly.  In every round each link key votes for the shard
+that holds most of its documents, with the share of them that are there, and each
+linked document wishes to be in the shard with the most votes of its keys.  A shard takes wishing documents up
 to its quota, those of larger groups first; the others fill the places left free,
 group by group, so that a group too large for one shard is cut into few parts.
 Documents without neighbours go where there is room at the end.
 After every round the shards' document counts differ by at most one.
 
-Links are given as groups: all documents with the same key are neighbours, and
-only counts per group and shard are made, never pairs.
+Links are given as groups: all documents with the same key are neighbours, and a
+document may have many keys.  Only counts per group and shard are made, never pairs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ..tables import read_table
 from .columns import with_places
@@ -24,13 +26,17 @@ from .storage import saved
 SHARDS, ROUNDS = 24, 3
 
 
-def propagate(placed: DataFrame, shards: int) -> DataFrame:
-    """One round over (row, group, shard): the same rows with new shards of even size."""
-    counts = placed.groupBy("group", "shard").agg(F.count("*").alias("n"))
+def propagate(placed: DataFrame, links: DataFrame, shards: int) -> DataFrame:
+    """One round over (row, shard) with links (row, group): the same rows with new shards of even size."""
+    counts = links.join(placed, "row").groupBy("group", "shard").agg(F.count("*").alias("n"))
     most = F.max_by("shard", F.col("n") * shards + F.col("shard"))
-    majority = counts.groupBy("group").agg(F.sum("n").alias("members"), most.alias("wish")).where("members > 1")
-    wishes = placed.join(majority, "group", "left").select(
-        "row", "group", "shard", F.coalesce("wish", F.lit(shards)).alias("wish"), F.coalesce("members", F.lit(1)).alias("members"))
+    # Written first, so that the join below can split a group that holds many rows.
+    majority = saved(counts.groupBy("group").agg(F.sum("n").alias("members"), most.alias("wish"), F.expr("max(n) * 1000000 div sum(n)").alias("vote")), "shard-votes")
+    votes = links.join(majority, "group").groupBy("row", "wish").agg(F.sum("vote").alias("votes"), F.max(F.struct("vote", "members", "group")).alias("link"))
+    best = votes.groupBy("row").agg(F.max(F.struct("votes", "wish", "link")).alias("best"))
+    wishes = placed.join(best, "row", "left").select(
+        "row", "shard", F.coalesce("best.wish", F.lit(shards)).alias("wish"), F.coalesce("best.link.members", F.lit(1)).alias("members"),
+        F.coalesce("best.link.group", F.xxhash64("row")).alias("group"))
     ranked = saved(numbered(wishes, "wish", F.desc("members"), "group", "row"), "shard-wishes")
 
     # One row with the plan for all shards: what each may keep, and where its overflow goes.
@@ -53,23 +59,26 @@ def propagate(placed: DataFrame, shards: int) -> DataFrame:
     spare = place - F.get("quota", F.col("wish")) + F.get("over", F.col("wish"))
     moved = F.size(F.filter("free", lambda upto: upto <= spare)) - 1
     return ranked.join(F.broadcast(plan)).select(
-        "row", "group", F.col("shard").alias("was"), F.when(place < F.get("quota", F.col("wish")), F.col("wish")).otherwise(moved).alias("shard"))
+        "row", F.col("shard").alias("was"), F.when(place < F.get("quota", F.col("wish")), F.col("wish")).otherwise(moved).alias("shard"))
 
 
 def assign_shards(docs: DataFrame, group: Column, shards: int = SHARDS, rounds: int = ROUNDS, order: Column | None = None) -> DataFrame:
     """``docs`` with ``shard`` (0 to shards - 1) and ``slot``, its place within the shard from 0 without gaps.
 
-    ``group`` gives the link key; a null one links with nothing.  Slots follow
+    ``group`` gives the link key, or an array of them; a null one links with nothing.  Slots follow
     ``order``, by default that in which the rows are read.  The columns of
     ``docs`` are sorted and joined here, so pass ids and sizes, not texts.
     """
     base = saved(docs.select(F.struct("*").alias("doc"), group.alias("group"), F.monotonically_increasing_id().alias("row"),
                              (F.lit(0) if order is None else order).alias("order")), "documents-to-shard")
-    # A row that links with nothing is a group of its own, so that such rows don't meet in one task.
-    own = F.when(F.col("group").isNotNull(), F.xxhash64("group")).otherwise(F.xxhash64(F.lit("row"), "row"))
-    placed = base.select("row", own.alias("group"), F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard"))
+    keys = F.col("group") if isinstance(base.schema["group"].dataType, ArrayType) else F.array("group")
+    every = base.select("row", F.explode(F.array_distinct(keys)).alias("group")).where("group IS NOT NULL").select("row", F.xxhash64("group").alias("group"))
+    shared = saved(every.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group"), "shared-keys")
+    links = saved(every.join(shared, "group", "left_semi"), "links")
+    base = base.drop("group")
+    placed = base.select("row", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard"))
     for _ in range(rounds):
-        placed = saved(propagate(placed, shards), "shards")
+        placed = saved(propagate(placed, links, shards), "shards")
         if placed.where("shard <> was").isEmpty():
             break
         placed = placed.drop("was")
@@ -89,20 +98,18 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
-def longest_line(text: Column) -> Column:
-    """A hash of the longest line, null where there is none: texts around the same passage share it."""
-    lines = F.split(text, r"\n")
-    longest = F.array_max(F.transform(lines, lambda line: F.struct(F.length(line).alias("size"), F.xxhash64(line).alias("key"))))
-    return F.when(longest["size"] > 0, longest["key"])
+def lines(text: Column) -> Column:
+    """Hashes of all lines that are not empty: texts that hold the same passage share some."""
+    return F.transform(F.filter(F.split(text, r"\n"), lambda line: F.length(line) > 0), lambda line: F.xxhash64(line))
 
 
 def in_shards(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shards: int = SHARDS) -> DataFrame:
-    """All documents with ``shard`` and ``slot``, those around the same longest line together where they fit.
+    """All documents with ``shard`` and ``slot``, those that share lines together where they fit.
 
     Slots keep the order of the files that the documents are read from.  Columns of those names are replaced.
     """
     order = F.struct("_metadata.file_name", "_metadata.row_index") if docs.inputFiles() else F.monotonically_increasing_id()
-    passages = docs.select(doc_id, longest_line(F.col(text)).alias("_passage"), order.alias("_order"))
-    placed = assign_shards(passages, F.col("_passage"), shards, order=F.col("_order"))
+    passages = docs.select(doc_id, lines(F.col(text)).alias("_lines"), order.alias("_order"))
+    placed = assign_shards(passages, F.col("_lines"), shards, order=F.col("_order"))
     kept = [F.col(f"doc.`{c}`") for c in docs.columns if c not in ("shard", "slot")]
     return with_places(docs, doc_id, placed, "shard", "slot").select(*kept, "shard", "slot")

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from cobble.llm.ordering import numbered, running_total
-from cobble.llm.sharding import assign_shards, document_shards
+from cobble.llm.sharding import assign_shards, document_shards, in_shards
 
 
 def test_documents_are_spread_evenly_and_equal_texts_stay_together(spark, tmp_path):
@@ -26,6 +26,15 @@ def test_documents_are_spread_evenly_and_equal_texts_stay_together(spark, tmp_pa
     assert len(places[zlib.crc32("hot copy é".encode())]) <= 10  # it needs 8 shards
 
 
+def test_documents_that_share_any_line_stay_together(spark):
+    rows = [(i, f"common\npassage {i % 100}\nthe longest line of document {i}, which no other has") for i in range(300)]
+    rows += [(1000 + i, f"link {i}\nlink {i + 1}\nthe longest line of document {i} in the chain") for i in range(4)]
+    places = defaultdict(set)
+    for r in in_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=8).collect():
+        places["chain" if r.doc_id >= 1000 else r.doc_id % 100].add(r.shard)
+    assert sum(len(places[i]) == 1 for i in range(100)) >= 85 and len(places["chain"]) <= 2
+
+
 def test_few_rows_and_none(spark):
     rows = spark.range(3).withColumn("t", F.lit("a"))
     assert sorted(Counter(r.shard for r in assign_shards(rows, F.col("t"), 5).collect()).values()) == [1, 1, 1]
