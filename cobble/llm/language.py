@@ -17,12 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
 from .columns import text_last
 from .sampling import held_out, labelled_sample
+from .storage import saved
 from .words import utf8_slices
 
 DIMENSIONS = 4096
@@ -32,6 +33,8 @@ SYMBOLS = 64
 SAMPLE_PER_LANGUAGE = 4000
 #: Bytes of text whose letter runs are sorted at once.
 SLICE = 1 << 20
+#: A limit is this part of what all but 0.5 % of labelled texts score, and is taken from so many texts at least.
+MARGIN, LEAST_TEXTS = 0.75, 20
 #: Texts with no letter.
 UNKNOWN = "und"
 
@@ -148,12 +151,39 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return identify_languages(docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text"), known, runs)
 
 
+def length_class(text: Column) -> Column:
+    """Texts of 2^n to 2^(n + 1) characters have class n."""
+    return F.floor(F.log2(F.greatest(F.length(text), F.lit(1)))).cast("int")
+
+
+def least_scores(docs: DataFrame, known: dict[str, np.ndarray], runs: LetterRuns, language: str, text: str, doc_id: str, least: float) -> list[float]:
+    """By length class, the score from which a text counts as being in a known language.
+
+    Measured on labelled texts that the prototypes were not built from: the limit lies
+    well below what nearly all of them score.  It is low for short texts, whose scores
+    say little, and rises with the length.
+    """
+    labels = docs.where(held_out(F.col(doc_id))).select(doc_id, language)
+    sample = saved(labelled_sample(docs, labels, language, doc_id, text, SAMPLE_PER_LANGUAGE)
+                   .select(length_class(F.col(text)).alias("size"), F.col(text).alias("text")).where("text IS NOT NULL"), "language-sample")
+    scores = identify_languages(sample, known, runs).where(F.col("lang_pred") != UNKNOWN)
+    low = scores.groupBy("size").agg(F.percentile_approx("score", 0.005, 10_000).alias("low"), F.count("*").alias("n"))
+    found = {r["size"]: MARGIN * r["low"] for r in low.where(F.col("n") >= LEAST_TEXTS).collect()}
+    limits = [least]
+    for size in range(32):  # a length with too few labelled texts has the limit of the next shorter one
+        limits.append(max(least, found.get(size, limits[-1])))
+    return limits[1:]
+
+
 def in_known_language(docs: DataFrame, text: str = "text", language: str = "lang", doc_id: str = "doc_id", least: float = 0.05) -> DataFrame:
     """The documents, all columns as they are, that are in one of the languages learned from the labelled ones.
 
-    Rejected are texts without letters and those whose cosine with every prototype is below ``least``.
+    Rejected are texts without letters and those whose cosine with every prototype is below
+    what labelled texts of their length show, or below ``least``.
     """
     runs = LetterRuns()
     known = fit_prototypes(docs, runs, language, text, doc_id)
     rows = identify_languages(docs.select(F.struct("*").alias("doc"), text), known, runs, text)
-    return rows.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("doc.*")
+    limits = F.array(*[F.lit(x) for x in least_scores(docs, known, runs, language, text, doc_id, least)])
+    enough = F.col("score") >= F.get(limits, length_class(F.col(f"doc.`{text}`")))
+    return rows.where((F.col("lang_pred") != UNKNOWN) & enough).select("doc.*")

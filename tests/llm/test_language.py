@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 
-from cobble.llm.language import LetterRuns, document_languages, fit_prototypes, identify_languages
+from pyspark.sql import functions as F
+
+from cobble.llm.language import LetterRuns, document_languages, fit_prototypes, identify_languages, in_known_language
 
 WORDS = {"en": "the of and this with from that have were which their there would about water people",
          "de": "der die und nicht eine über für schön haben werden zwischen straße können möchte wasser leute",
@@ -37,6 +39,15 @@ def test_odd_texts_and_columns(spark):
     assert identify_languages(docs, fit_prototypes(docs.limit(0), runs), runs).where("lang_pred <> 'und'").count() == 0
 
 
+def test_a_language_without_labels_is_rejected(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").where("lang IS NOT NULL AND length(text) >= 256").withColumn("truth", F.col("lang"))
+    for left_out in ("de", "fr"):
+        labelled = docs.withColumn("lang", F.when(F.col("truth") != left_out, F.col("truth")))
+        kept = in_known_language(labelled).groupBy((F.col("truth") == left_out).alias("out")).count().collect()
+        kept, every = {r["out"]: r["count"] for r in kept}, docs.where(docs.truth == left_out).count()
+        assert kept.get(True, 0) <= 0.1 * every and kept[False] >= 0.99 * (docs.count() - every)
+
+
 def test_bundle_is_the_sum_of_bound_letters():
     runs = LetterRuns(512)
     text = np.frombuffer("ab é".encode(), np.uint8)
