@@ -2,13 +2,15 @@
 
 With most models no piece goes on after a word's end, so a text's ids are those of
 its marked words (each with the spaces before it) one after another.  Texts are cut
-into marked words a slice at a time; a slice keeps its distinct words and, per
-place, the number of the word there.  The distinct words of all slices are
-segmented once each, handed back to the slices, and put in by place.
+a slice at a time into the slice's distinct words and, per place, the number of the
+word there.  Distinct words meet in buckets by their hash, where each is segmented
+once for all slices that hold it; a slice gets the ids back and puts them in by place.
+Only words, ids and numbers move, packed and compressed, never the texts.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
 from itertools import pairwise
@@ -16,6 +18,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pandas.util import hash_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructType
@@ -26,6 +30,8 @@ from .columns import text_last
 from .storage import saved
 from .words import utf8_slices
 
+#: Bytes of text in a slice.
+SLICE = 1 << 24
 #: The character that stands for a space in pieces.
 MARK = "▁"
 
@@ -50,7 +56,7 @@ def marked_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
     """
     texts = pc.replace_substring(texts.fill_null(""), MARK, " ")
     texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
-    for first, _, data, offsets in utf8_slices(texts):
+    for first, _, data, offsets in utf8_slices(texts, SLICE):
         space = data == 32
         opens = space.copy()
         opens[1:] &= ~space[:-1]
@@ -61,55 +67,90 @@ def marked_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
         yield first, np.diff(np.searchsorted(starts, offsets)), words
 
 
-def cut(docs: DataFrame, text: str) -> DataFrame:
-    """One row per slice of texts: the other columns of its rows, words per row, each place's word number, distinct words."""
-    docs, _ = text_last(docs, text)
-    row = StructType(docs.schema.fields[:-1])
-    schema = (StructType().add("rows", ArrayType(row)).add("counts", ArrayType(IntegerType())).add("places", BinaryType())
-              .add("words", ArrayType(StringType())))
+def packed(values: pa.Array) -> bytes:
+    return zstandard.compress(pa.record_batch([values], ["v"]).serialize())
 
-    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.StructArray.from_arrays(batch.columns[:-1], fields=list(batch.schema)[:-1])
-            for first, counts, words in marked_words(batch.columns[-1]):
-                coded = words.dictionary_encode()
-                places = pa.compress(coded.indices.to_numpy().astype(np.int32).tobytes(), "zstd", asbytes=True)
-                own = rows.slice(first, len(counts))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays([0, len(own)], pa.concat_arrays([own])), pa.array([counts], pa.list_(pa.int32())),
-                     pa.array([places]), pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary.cast(pa.string()))],
-                    ["rows", "counts", "places", "words"])
 
-    return docs.mapInArrow(slices, schema)
+def unpacked(data: bytes, kind: pa.DataType) -> pa.Array:
+    return pa.ipc.read_record_batch(pa.py_buffer(zstandard.decompress(data)), pa.schema([("v", kind)])).column(0)
 
 
-def segmented(words: DataFrame, model: bytes) -> DataFrame:
-    """``word`` (led by its spaces) with its ids."""
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = SentencePieceProcessor(model_proto=model)
+def sliced(texts: pa.Array, buckets: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, pa.Array, np.ndarray, bytes]]:
+    """Per slice: first row, words per row, each place's word number, distinct words by bucket, the buckets' bounds, a digest of the words."""
+    for first, counts, words in marked_words(texts):
+        coded = words.dictionary_encode()
+        own = hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False) % buckets
+        order = np.argsort(own, kind="stable")
+        number = np.empty(len(order), np.int32)
+        number[order] = np.arange(len(order))
+        distinct = coded.dictionary.take(pa.array(order)).cast(pa.string())
+        key = hashlib.blake2b(digest_size=16)
+        for part in distinct.buffers()[1:]:
+            key.update(part or b"")
+        yield first, counts, number[coded.indices.to_numpy()], distinct, np.searchsorted(own[order], np.arange(buckets + 1)), key.digest()
+
+
+def wanted_words(docs: DataFrame, text: str, buckets: int) -> DataFrame:
+    """The distinct words of every slice, one packed row per bucket."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch.column("word").to_pylist()
-            # The model puts the first space in front by itself, but not before an empty text.
-            ids = [found or [processor.piece_to_id(MARK)] for found in processor.encode([w[1:] for w in words], num_threads=1)]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
+            for *_, words, bounds, key in sliced(batch.column(0), buckets):
+                held = np.flatnonzero(np.diff(bounds))
+                parts = [packed(words.slice(bounds[i], bounds[i + 1] - bounds[i])) for i in held]
+                yield pa.RecordBatch.from_arrays([pa.array([key] * len(held), pa.binary()), pa.array(held, pa.int32()), pa.array(parts, pa.binary())],
+                                                 ["slice", "bucket", "words"])
 
-    return words.select("word").mapInArrow(encode, "word string, ids array<int>")
+    return docs.select(text).mapInArrow(ask, "slice binary, bucket int, words binary")
 
 
-def encoded(docs: DataFrame, model: bytes, text: str = "text", name: str = "ids") -> DataFrame:
+def segmented(wanted: DataFrame, model: bytes) -> DataFrame:
+    """The ids of all wanted words, packed alike; a task remembers the words of one bucket."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        processor, known, last = SentencePieceProcessor(model_proto=model), {}, (None, None)
+        for batch in batches:
+            done = []
+            for key, bucket, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if last == (bucket, key):
+                    continue  # slices with the same words
+                if bucket != last[0]:
+                    known = {}
+                last = bucket, key
+                words = unpacked(data, pa.string()).to_pylist()
+                new = [word for word in words if word not in known]
+                # The model puts the first space in front by itself, but not before an empty text.
+                for word, ids in zip(new, processor.encode([word[1:] for word in new], num_threads=1), strict=True):
+                    known[word] = ids or [processor.piece_to_id(MARK)]
+                done.append((key, bucket, packed(pa.array([known[word] for word in words], pa.list_(pa.int32())))))
+            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in done], t) for i, t in enumerate((pa.binary(), pa.int32(), pa.binary()))],
+                                             ["slice", "bucket", "ids"])
+
+    return wanted.repartition("bucket").sortWithinPartitions("bucket", "slice").mapInArrow(encode, "slice binary, bucket int, ids binary")
+
+
+def encoded(docs: DataFrame, model: bytes, text: str = "text", name: str = "ids", from_files: bool = False) -> DataFrame:
     """``docs`` with the ids of each whole text, as an array column ``name``, in place of the text.
 
     Equal to the model's own encoding without begin and end ids.  A null or empty
     text has an empty array; every row is kept, whatever its id, and a column that
-    is already called ``name`` gives way.  A slice holds about 4 MB of text, a longer
-    text is a slice of its own.
+    is already called ``name`` gives way.  A slice holds about 16 MB of text, a longer
+    text is a slice of its own.  The texts are read twice in the same order, so they are
+    written first unless ``docs`` comes straight ``from_files``.
     """
-    slices = saved(cut(docs.drop(name), text).withColumn("slice", F.monotonically_increasing_id()), "text-slices")
-    words = slices.select("slice", F.posexplode("words").alias("number", "word"))
-    numbered = words.join(segmented(words.select("word").distinct(), model), "word")
-    found = numbered.groupBy("slice").agg(F.array_sort(F.collect_list(F.struct("number", "ids"))).alias("found"))
-    whole = slices.drop("words").join(found.select("slice", F.col("found.ids").alias("found")), "slice", "left").drop("slice")
-    schema = StructType([*slices.schema["rows"].dataType.elementType.fields]).add(name, ArrayType(IntegerType()))
+    docs, _ = text_last(docs.drop(name), text)
+    docs = docs if from_files else saved(docs, "texts")
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row = StructType(docs.schema.fields[:-1])
+    numbers = (StructType().add("slice", BinaryType()).add("rows", ArrayType(row)).add("counts", ArrayType(IntegerType())).add("places", BinaryType()))
+    schema = StructType([*row.fields]).add(name, ArrayType(IntegerType()))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.StructArray.from_arrays(batch.columns[:-1], fields=list(batch.schema)[:-1])
+            for first, counts, places, *_, key in sliced(batch.columns[-1], buckets):
+                planes = np.ascontiguousarray(places.view(np.uint8).reshape(-1, 4).T)  # like bytes together compress best
+                own = pa.concat_arrays([rows.slice(first, len(counts))])
+                yield pa.RecordBatch.from_arrays([pa.array([key]), pa.ListArray.from_arrays([0, len(own)], own), pa.array([counts], pa.list_(pa.int32())),
+                                                  pa.array([packed(pa.array(planes.ravel()))])], numbers.names)
 
     def put_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,13 +159,16 @@ def encoded(docs: DataFrame, model: bytes, text: str = "text", name: str = "ids"
                 ends = np.concatenate([[0], np.cumsum(counts.values.to_numpy())])
                 ids, bounds = pa.array([], pa.int32()), np.zeros(1, np.int32)
                 if ends[-1]:
-                    numbers = np.frombuffer(pa.decompress(places.as_py(), 4 * int(ends[-1]), "zstd"), np.int32)
-                    taken = found.values.take(pa.array(numbers))
+                    if not found.is_valid:
+                        raise ValueError("the texts came in another order when read again: they are not straight from files")
+                    table = pa.concat_arrays([unpacked(part["ids"], pa.list_(pa.int32())) for part in sorted(found.as_py(), key=lambda p: p["bucket"])])
+                    planes = unpacked(places.as_py(), pa.uint8()).to_numpy().reshape(4, -1)
+                    taken = table.take(pa.array(np.ascontiguousarray(planes.T).view(np.int32).ravel()))
                     ids, bounds = taken.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(taken).to_numpy())])
-                lists = pa.ListArray.from_arrays(pa.array(bounds[ends], pa.int32()), ids)
-                yield pa.RecordBatch.from_arrays([*rows.values.flatten(), lists], schema.names)
+                yield pa.RecordBatch.from_arrays([*rows.values.flatten(), pa.ListArray.from_arrays(pa.array(bounds[ends], pa.int32()), ids)], schema.names)
 
-    return whole.mapInArrow(put_in, schema)
+    found = segmented(wanted_words(docs, text, buckets), model).groupBy("slice").agg(F.collect_list(F.struct("bucket", "ids")).alias("found"))
+    return docs.mapInArrow(number, numbers).join(found, "slice", "left").drop("slice").mapInArrow(put_in, schema)
 
 
 def decoded(docs: DataFrame, model: bytes, ids: str = "ids", name: str = "text") -> DataFrame:
@@ -149,6 +193,7 @@ def document_pieces(spark: SparkSession, base_dir: str, model_path: str | None =
     The model file is ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR unless a path is given.
     """
     model = read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    found = decoded(encoded(read_table(spark, base_dir, "documents").select("doc_id", "text"), model), model)
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    found = decoded(encoded(docs, model, from_files=True), model)
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                         F.sha2("text", 256).alias("decoded_sha256"))
