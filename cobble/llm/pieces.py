@@ -31,7 +31,7 @@ from .storage import saved
 from .words import utf8_slices
 
 #: Bytes of text in a slice.
-SLICE = 1 << 24
+SLICE = 1 << 23
 #: The character that stands for a space in pieces.
 MARK = "▁"
 
@@ -54,9 +54,10 @@ def marked_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
 
     A text that isn't empty gets one more space in front, as the model itself adds.
     """
-    texts = pc.replace_substring(texts.fill_null(""), MARK, " ")
-    texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
-    for first, _, data, offsets in utf8_slices(texts, SLICE):
+    for first, end, *_ in utf8_slices(texts, SLICE):
+        own = pc.replace_substring(texts.slice(first, end - first).fill_null(""), MARK, " ")
+        own = pc.if_else(pc.equal(own, ""), "", pc.binary_join_element_wise(" ", own, ""))
+        _, _, data, offsets = next(utf8_slices(own, own.nbytes))
         space = data == 32
         opens = space.copy()
         opens[1:] &= ~space[:-1]
@@ -132,7 +133,7 @@ def encoded(docs: DataFrame, model: bytes, text: str = "text", name: str = "ids"
 
     Equal to the model's own encoding without begin and end ids.  A null or empty
     text has an empty array; every row is kept, whatever its id, and a column that
-    is already called ``name`` gives way.  A slice holds about 16 MB of text, a longer
+    is already called ``name`` gives way.  A slice holds about 8 MB of text, a longer
     text is a slice of its own.  The texts are read twice in the same order, so they are
     written first unless ``docs`` comes straight ``from_files``.
     """
