@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,9 @@ from .storage import saved
 from .words import utf8_slices
 
 #: Bytes of text in a slice.
-SLICE = 1 << 23
+SLICE = 1 << 24
+#: Texts that are decoded before they are handed on.
+DECODED_ROWS = 500
 #: The character that stands for a space in pieces.
 MARK = "▁"
 
@@ -69,11 +70,14 @@ def marked_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
 
 
 def packed(values: pa.Array) -> bytes:
-    return zstandard.compress(pa.record_batch([values], ["v"]).serialize())
+    batch, sink = pa.record_batch([values], ["v"]), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write(batch)
+    return zstandard.compress(sink.getvalue(), 6)
 
 
-def unpacked(data: bytes, kind: pa.DataType) -> pa.Array:
-    return pa.ipc.read_record_batch(pa.py_buffer(zstandard.decompress(data)), pa.schema([("v", kind)])).column(0)
+def unpacked(data: bytes) -> pa.Array:
+    return pa.ipc.open_stream(zstandard.decompress(data)).read_next_batch().column(0)
 
 
 def sliced(texts: pa.Array, buckets: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, pa.Array, np.ndarray, bytes]]:
@@ -108,6 +112,7 @@ def segmented(wanted: DataFrame, model: bytes) -> DataFrame:
     """The ids of all wanted words, packed alike; a task remembers the words of one bucket."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor, known, last = SentencePieceProcessor(model_proto=model), {}, (None, None)
+        kind = pa.list_(pa.uint16() if processor.get_piece_size() <= 1 << 16 else pa.int32())
         for batch in batches:
             done = []
             for key, bucket, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -116,12 +121,12 @@ def segmented(wanted: DataFrame, model: bytes) -> DataFrame:
                 if bucket != last[0]:
                     known = {}
                 last = bucket, key
-                words = unpacked(data, pa.string()).to_pylist()
+                words = unpacked(data).to_pylist()
                 new = [word for word in words if word not in known]
                 # The model puts the first space in front by itself, but not before an empty text.
                 for word, ids in zip(new, processor.encode([word[1:] for word in new], num_threads=1), strict=True):
                     known[word] = ids or [processor.piece_to_id(MARK)]
-                done.append((key, bucket, packed(pa.array([known[word] for word in words], pa.list_(pa.int32())))))
+                done.append((key, bucket, packed(pa.array([known[word] for word in words], kind))))
             yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in done], t) for i, t in enumerate((pa.binary(), pa.int32(), pa.binary()))],
                                              ["slice", "bucket", "ids"])
 
@@ -133,7 +138,7 @@ def encoded(docs: DataFrame, model: bytes, text: str = "text", name: str = "ids"
 
     Equal to the model's own encoding without begin and end ids.  A null or empty
     text has an empty array; every row is kept, whatever its id, and a column that
-    is already called ``name`` gives way.  A slice holds about 8 MB of text, a longer
+    is already called ``name`` gives way.  A slice holds about 16 MB of text, a longer
     text is a slice of its own.  The texts are read twice in the same order, so they are
     written first unless ``docs`` comes straight ``from_files``.
     """
@@ -162,10 +167,10 @@ def encoded(docs: DataFrame, model: bytes, text: str = "text", name: str = "ids"
                 if ends[-1]:
                     if not found.is_valid:
                         raise ValueError("the texts came in another order when read again: they are not straight from files")
-                    table = pa.concat_arrays([unpacked(part["ids"], pa.list_(pa.int32())) for part in sorted(found.as_py(), key=lambda p: p["bucket"])])
-                    planes = unpacked(places.as_py(), pa.uint8()).to_numpy().reshape(4, -1)
+                    table = pa.concat_arrays([unpacked(part["ids"]) for part in sorted(found.as_py(), key=lambda p: p["bucket"])])
+                    planes = unpacked(places.as_py()).to_numpy().reshape(4, -1)
                     taken = table.take(pa.array(np.ascontiguousarray(planes.T).view(np.int32).ravel()))
-                    ids, bounds = taken.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(taken).to_numpy())])
+                    ids, bounds = taken.flatten().cast(pa.int32()), np.concatenate([[0], np.cumsum(pc.list_value_length(taken).to_numpy())])
                 yield pa.RecordBatch.from_arrays([*rows.values.flatten(), pa.ListArray.from_arrays(pa.array(bounds[ends], pa.int32()), ids)], schema.names)
 
     found = segmented(wanted_words(docs, text, buckets), model).groupBy("slice").agg(F.collect_list(F.struct("bucket", "ids")).alias("found"))
@@ -179,11 +184,11 @@ def decoded(docs: DataFrame, model: bytes, ids: str = "ids", name: str = "text")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = SentencePieceProcessor(model_proto=model)
-        for batch in batches:
-            lists = batch.column(at).fill_null([])
-            values, bounds = lists.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
-            texts = [processor.decode(values[a:b].to_pylist()) if b > a else "" for a, b in pairwise(bounds.tolist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], schema.names)
+        for whole in batches:
+            for first in range(0, whole.num_rows, DECODED_ROWS):
+                batch = whole.slice(first, DECODED_ROWS)
+                texts = [processor.decode(ids) if ids else "" for ids in (value.as_py() for value in batch.column(at))]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], schema.names)
 
     return docs.mapInArrow(decode, schema)
 
