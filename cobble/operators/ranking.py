@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..storage import saved
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, by: Sequence[str] = (), rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group under ``order``, numbered from 1.
@@ -25,19 +27,20 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, by: Sequence[str] = ()
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def dense_index(df: DataFrame, order: Sequence[Column], index_col: str = "index") -> DataFrame:
+def dense_index(df: DataFrame, order: Sequence[str | Column], index_col: str = "index") -> DataFrame:
     """Number all rows 0, 1, 2, ... under a total ``order`` without one-partition windows.
 
-    Rows are range-partitioned on the order, numbered within each partition,
-    and shifted by the row counts of the preceding partitions (a table with one
-    row per partition, broadcast back).
+    Rows are dealt out by ranges of the order and written once, sorted.  Each
+    range's rows are numbered as they were written, and the sizes of the earlier
+    ranges (one row per range, broadcast) add up to the rest.  Counts and rows come
+    from the same files: sorted anew, the ranges could be cut elsewhere.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)) - 1)
-    counts = local.groupBy("_pid").agg(F.count("*").alias("_cnt"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                              F.lit(0)))
-    return (local.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
-            .withColumn(index_col, F.col("_local") + F.col("_offset"))
-            .drop("_pid", "_local", "_offset"))
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = saved(ranged.withColumn("_at", F.monotonically_increasing_id()), "sorted-rows")
+    # The upper bits of the id tell the range, the lower 33 the place in it.
+    part = F.shiftright("_at", 33).alias("_part")
+    sizes = rows.groupBy(part).agg(F.count("*").alias("_rows"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("_start")
+    return rows.withColumn("_part", part).join(F.broadcast(starts), "_part").withColumn(index_col, place).drop("_at", "_part", "_start")

@@ -19,12 +19,11 @@ COUNT_COLUMNS = ["house_100", "people_100", "house_107", "people_107"]
 
 
 def census_change_of(counts: DataFrame, total_row: str = TOTAL_ROW) -> DataFrame:
-    """Per district (total row left out): later minus earlier households and people, as bigint."""
+    """Per district (total row left out): later minus earlier households and people, as bigint (NULL beyond it)."""
     districts = counts.where(F.col("city") != total_row)
     return districts.select(
         "city",
-        (F.col("house_107").cast("bigint") - F.col("house_100").cast("bigint")).alias("house_change"),
-        (F.col("people_107").cast("bigint") - F.col("people_100").cast("bigint")).alias("people_change"))
+        *[F.try_subtract(F.col(f"{c}_107").cast("bigint"), F.col(f"{c}_100").cast("bigint")).alias(f"{c}_change") for c in ("house", "people")])
 
 
 def census_change(spark: SparkSession, base_dir: str) -> DataFrame:

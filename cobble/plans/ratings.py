@@ -48,7 +48,7 @@ c AS (SELECT *,
       FROM f),
 ratings AS (SELECT file_name, line_no, CAST(f1 AS INTEGER) AS user_id, CAST(f2 AS INTEGER) AS item_id,
                    CAST(f3 AS DOUBLE) AS rating,
-                   CASE WHEN regexp_full_match(f4, '-?[0-9]+') AND abs(TRY_CAST(f4 AS BIGINT)) <= 9223372036854
+                   CASE WHEN regexp_full_match(f4, '-?[0-9]+') AND TRY_CAST(f4 AS BIGINT) BETWEEN -9223372036854 AND 9223372036854
                         THEN timezone('UTC', to_timestamp(TRY_CAST(f4 AS BIGINT))) END AS rated_at
             FROM c WHERE reason IS NULL)
 """

@@ -83,7 +83,7 @@ def quote_drops_of(lines: DataFrame) -> DataFrame:
         "file_name", "line_no",
         F.substring_index(base, "-", 1).alias("ticker"),
         F.when(asof_text != "", F.try_to_date(asof_text, "yyyyMMdd")).alias("asof"),
-        F.when(seq_text != "", seq_text.cast("int")).alias("seq"),
+        F.when(seq_text != "", seq_text.try_cast("int")).alias("seq"),
         trade_date.alias("trade_date"),
         *[parse_decimal(F.col(f"_r.{c}")).alias(c) for c in QUOTE_FIELDS[1:]])
 

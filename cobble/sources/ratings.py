@@ -25,7 +25,7 @@ def _id_ok(field: Column) -> Column:
 
 
 def _id_value(field: Column) -> Column:
-    return F.ltrim(F.trim(field), F.lit("0")).try_cast("bigint").cast("int")
+    return F.ltrim(F.trim(field), F.lit("0")).try_cast("int")
 
 
 def without_trailing_cr(c: Column) -> Column:
@@ -56,7 +56,7 @@ def parsed_fields(lines: DataFrame) -> DataFrame:
 def _rated_at(field: Column) -> Column:
     s = F.trim(field)
     secs = F.when(s.rlike("^-?[0-9]+$"), s.try_cast("bigint"))
-    return F.when(F.abs(secs) <= MAX_UNIX_SECONDS, F.timestamp_seconds(secs))
+    return F.when(secs.between(-MAX_UNIX_SECONDS, MAX_UNIX_SECONDS), F.timestamp_seconds(secs))
 
 
 def typed_ratings(checked: DataFrame) -> DataFrame:

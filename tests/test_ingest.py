@@ -6,6 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from cobble.plans import ingest as I
+from cobble.sources import drops
 from cobble.sources.sinks import append_new_files, read_appended, read_snapshot
 
 DECIMAL = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
@@ -76,8 +77,7 @@ def test_csv_edge_cells(spark):
             ("landing/specimens/x/drop-1.csv", 3, "  "),
             ("landing/specimens/x/drop-1.csv", 4, "5.1,3.5,1.4,0.2,LIRIO-Alba,extra")]
     df = spark.createDataFrame(rows, "file_name string, line_no bigint, value string")
-    from cobble.sources.drops import specimen_drops_of
-    got = {r["line_no"]: tuple(r)[2:] for r in specimen_drops_of(df).collect()}
+    got = {r["line_no"]: tuple(r)[2:] for r in drops.specimen_drops_of(df).collect()}
     assert got == {1: (None, None, None, None, "lirio-alba, var"), 2: (None, 2.0, 3.0, None, None),
                    4: (5.1, 3.5, 1.4, 0.2, "LIRIO-Alba")}
 
@@ -133,3 +133,17 @@ def test_append_after_a_load_that_stopped_halfway(spark, sf001, workdir):
     assert append_new_files(spark, rows, table, ledger)["rows"] == rows.where(F.col("source_file") != first).count()
     _same_rows(read_appended(spark, table, ledger, rows.schema), rows)
     assert I.specimen_drop_append(spark, sf001).where("source_file IS NOT NULL").count() == rows.count()
+
+
+def test_extreme_numbers_stop_no_load(spark):
+    # Made-up landed lines whose every number is too large or too small for its column.
+    high, low = "9" * 40, "-9223372036854775808"
+    name = f"landing/quotes/x/ABCD-20240102-{high}.csv"
+    rows = [(name, 1, "header"), (name, 2, ",".join(["9999-12-31", high, low, "1e999", "-1e999", "1e-999", high])),
+            ("landing/specimens/x/drop-1.csv", 1, f"{high},{low},1e999,1e-999,a"),
+            ("landing/districts/census.csv", 2, f"a,{high},{low},9223372036854775807,-{high}")]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, value string")
+    bar = drops.quote_drops_of(df).first()
+    assert (bar.ticker, bar.seq, bar.open, bar.high, bar.low) == ("ABCD", None, float(high), -2.0**63, float("inf"))
+    assert drops.specimen_drops_of(df).first().m1 == float(high)
+    assert tuple(drops.census_csv_of(df).first())[1:] == ("a", None, -2**63, 2**63 - 1, None)

@@ -46,3 +46,14 @@ def test_dense_index_is_a_permutation(spark, parts):
     idx = dense_index(df.repartition(parts), [F.col("n").desc(), F.col("s").asc()], "i").collect()
     ordered = sorted(idx, key=lambda r: (-r["n"], r["s"]))
     assert [r["i"] for r in ordered] == list(range(500))
+
+
+def test_dense_index_over_many_ranges(spark):
+    """20,000 wide rows in ranges that Spark may not merge."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = spark.range(20_000).select(F.xxhash64("id").alias("key"), F.repeat(F.lit("x"), F.lit(200)).alias("text"), "id").repartition(7)
+        found = dense_index(rows, [F.col("key").desc()], "place").select("key", "place").toPandas().sort_values("place")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found["place"].tolist() == list(range(20_000)) and found["key"].is_monotonic_decreasing

@@ -90,7 +90,7 @@ def test_latest_rating_ignores_read_order(spark):
 
 def test_any_integer_time_that_a_timestamp_holds_is_kept(spark):
     times = {"0001500000000": 1500000000, "-5": -5, "300000000000": 300000000000, "9223372036854": 9223372036854,
-             "9223372036855": None, "1" * 30: None, "1.5": None, "": None}
+             "9223372036855": None, "-9223372036854": -9223372036854, f"{-2**63}": None, f"{2**63 - 1}": None, "1" * 30: None, "1.5": None, "": None}
     lines = spark.createDataFrame([("f", i, f"1\t2\t3\t{t}") for i, t in enumerate(times)], "file_name string, line_no bigint, value string")
     got = parse_rating_lines_of(lines).selectExpr("line_no", "unix_seconds(rated_at) AS s").collect()
     assert {r.line_no: r.s for r in got} == dict(enumerate(times.values()))
