@@ -5,26 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .storage import saved
+from ..operators.ranking import dense_index
 
 #: Rows per window of a running total.
 CHUNK = 4096
 
 
 def numbered(rows: DataFrame, *order: str | Column, name: str = "position") -> DataFrame:
-    """``rows`` with their place (from 0, without gaps) when sorted by ``order``, which should be unique.
-
-    Rows are dealt out by ranges of the order, so equal leading keys are spread
-    over tasks, and numbered within each range; the ranges' sizes add up to the rest.
-    """
-    sorted_rows = saved(rows.repartitionByRange(*order).sortWithinPartitions(*order)
-                        .withColumn("_at", F.monotonically_increasing_id()), "sorted-rows")
-    part = F.shiftright("_at", 33)
-    sizes = sorted_rows.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows"))
-    before = F.coalesce(F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = F.broadcast(sizes.select("_part", before.alias("_start")))  # one row per task
-    return (sorted_rows.withColumn("_part", part).join(starts, "_part")
-            .withColumn(name, F.col("_start") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))).drop("_part", "_start", "_at"))
+    """``rows`` with their place (from 0, without gaps) when sorted by ``order``, which should be unique."""
+    return dense_index(rows, order, name)
 
 
 def running_total(rows: DataFrame, amount: str, position: str = "position", name: str = "before") -> DataFrame:
