@@ -22,7 +22,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import direction, hash_split, is_number, normalized_label
@@ -206,6 +206,48 @@ def quote_direction_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
                                                                 "correct")
 
 
+FORECAST_SCHEMA = "ticker string, trade_date date, next_direction int, predicted int"
+
+
+def _forecast(days: pd.DataFrame) -> pd.DataFrame:
+    train, test = days[days["trains"]], days[~days["trains"]]
+    labels = train["next_direction"].to_numpy(dtype=float)
+    found = test[["ticker", "trade_date", "next_direction"]].copy()
+    if len(np.unique(labels)) < 2:
+        found["predicted"] = labels[0] if len(labels) else None
+    else:
+        model = fit_logistic(train[PRICE_FEATURES].to_numpy(dtype=float), labels)
+        found["predicted"] = logistic_proba(model, test[PRICE_FEATURES].to_numpy(dtype=float))[:, 1] > 0.5
+    return found.astype({"next_direction": "Int32", "predicted": "Int32"})
+
+
+def forecast_next_day(bars: DataFrame, train_tenths: int = 7) -> DataFrame:
+    """Each ticker's newer days with the direction of its next bar and the one that a model of its older days predicts.
+
+    Of a ticker's days that have a next bar, in order of date, the first
+    ``train_tenths`` tenths fit its logistic regression and the others are predicted.  A prediction uses that
+    day's own prices only.  With one direction in the older days it is that one, without older days it is NULL.
+    """
+    for c in PRICE_FEATURES:
+        bars = bars.where(is_number(c))
+    by_date = Window.partitionBy("ticker").orderBy("trade_date")
+    known = bars.select("ticker", "trade_date", *PRICE_FEATURES, F.lead(direction("open", "close")).over(by_date).alias("next_direction"))
+    known = known.where(F.col("next_direction").isNotNull())
+    trains = 10 * F.row_number().over(by_date) <= train_tenths * F.count("*").over(Window.partitionBy("ticker"))
+    return known.withColumn("trains", trains).groupBy("ticker").applyInPandas(_forecast, FORECAST_SCHEMA)
+
+
+def quote_next_day_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast of the next trading day's direction, for the newest three tenths of each ticker's days."""
+    return forecast_next_day(current_bars(spark, base_dir))
+
+
+def forecast_report(scored: DataFrame) -> DataFrame:
+    """Accuracy of a forecast with its error and total counts, and the share of the commoner direction, which needs no model."""
+    rising = F.avg((F.col("next_direction") == 1).cast("int"))
+    return accuracy_report(scored, "next_direction").crossJoin(scored.agg(F.greatest(rising, 1 - rising).alias("commoner_share")))
+
+
 def direction_misclassified(scored: DataFrame) -> DataFrame:
     """Wrong test rows with their four features and class probabilities."""
     return scored.where(~F.col("correct"))

@@ -4,7 +4,8 @@ import pytest
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
-from cobble.models import classify, cluster, recommend
+from cobble.models import classify, cluster, neighbours, recommend
+from cobble.plans.quotes import current_bars
 from cobble.plans.ratings import parsed_ratings
 
 
@@ -209,3 +210,76 @@ def test_landed_specimens_get_the_species_of_their_measures(spark, sf01):
     pairs = [p for p in pairs if p[0] in known]
     assert {r.predicted for r in rows} <= {None, *known} and None in {r.predicted for r in rows}
     assert len(pairs) > 50 and sum(a == b for a, b in pairs) >= 0.9 * len(pairs)
+
+
+def test_similar_items_equal_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    heads = rng.normal(size=(12, 4))
+    vectors = np.concatenate([heads[rng.integers(0, 12, 900)] + 0.1 * rng.normal(size=(900, 4)), np.tile(heads[0], (40, 1)), np.zeros((3, 4))]).astype(np.float32)
+    ids = rng.permutation(5000)[:len(vectors)]
+    factors = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, vectors, strict=True)], "id int, features array<float>")
+    found = {}
+    for r in neighbours.nearest_by_cosine(factors.repartition(5), k=10, size=64).collect():
+        found.setdefault(r.id, []).append((r.rank, r.neighbour, r.similarity))
+    wide = vectors[:-3].astype(float)
+    wide /= np.linalg.norm(wide, axis=1)[:, None]
+    similar = neighbours.cosines(wide, wide)
+    np.fill_diagonal(similar, -2)
+    assert len(found) == len(wide)
+    for i, row in zip(ids, similar, strict=False):
+        best = np.lexsort((ids[:-3], -np.round(row, 12)))[:10]
+        got = sorted(found[i])
+        assert [n for _, n, _ in got] == ids[best].tolist() and np.allclose([s for *_, s in got], row[best], atol=1e-12)
+
+
+def test_few_items_are_all_neighbours(spark):
+    factors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 2.0]), (3, [0.0, 0.0])], "id int, features array<float>")
+    got = [tuple(r) for r in neighbours.nearest_by_cosine(factors).orderBy("id").collect()]
+    assert got == [(1, 1, 2, 0.0), (2, 1, 1, 0.0)]
+    assert neighbours.nearest_by_cosine(factors.where("id = 3")).isEmpty()
+
+
+def test_blocks_out_of_reach_are_skipped(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(6000, 3))
+    factors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id int, features array<float>")
+    units = neighbours.unit_vectors(factors)
+    pivots = np.array([r.unit for r in units.limit(60).collect()])
+    blocks = units.sparkSession.createDataFrame(neighbours.blocks_of(units, pivots, 100).collect())
+    assert neighbours.reachable(blocks, pivots, 10).count() < 0.3 * blocks.count() ** 2
+
+
+def test_parameter_search_chooses_by_kept_out_ratings(spark, sf001):
+    rows = recommend.als_parameter_search(spark, sf001, ranks=(2, 5), regularizations=(0.1, 0.3)).collect()
+    assert len(rows) == 4 and len({r.n_scored for r in rows}) == 1
+    chosen, = (r for r in rows if r.best)
+    assert chosen.validation_rmse == min(r.validation_rmse for r in rows)
+    assert [r for r in rows if r.test_rmse is not None] == [chosen]
+    ratings = recommend.with_pair_bucket(parsed_ratings(spark, sf001)).toPandas()
+    known = ratings[ratings["bucket"] < 5500]
+    kept = ratings[ratings["bucket"].between(5500, 6999)]
+    assert chosen.n_scored == (kept["user_id"].isin(known["user_id"]) & kept["item_id"].isin(known["item_id"])).sum()
+    assert chosen.test_rmse < np.sqrt(((ratings[ratings["bucket"] >= 7000]["rating"] - ratings[ratings["bucket"] < 7000]["rating"].mean()) ** 2).mean())
+
+
+def test_later_prices_never_change_a_forecast(spark, sf01):
+    bars = current_bars(spark, sf01)
+    known = {(r.ticker, r.trade_date): r for r in classify.forecast_next_day(bars).collect()}
+    cut = sorted(day for _, day in known)[len(known) // 2]
+    changed = bars
+    for c in ("open", "high", "low", "close"):
+        other = F.when(F.col("trade_date") > F.lit(cut), F.col(c) * (1 + F.rand(4))).otherwise(F.col(c))
+        changed = changed.withColumn(c, other)
+    again = [r for r in classify.forecast_next_day(changed).collect() if r.trade_date <= cut]
+    assert again and all(known[r.ticker, r.trade_date].predicted == r.predicted for r in again)
+    report = classify.forecast_report(classify.forecast_next_day(bars)).first()
+    assert report.n_total == len(known) and 0.5 <= report.commoner_share <= 1
+    assert report.n_errors == sum(r.predicted != r.next_direction for r in known.values())
+
+
+def test_forecasts_of_short_histories(spark):
+    rows = [("ONE", 1, 5.0), ("ONE", 2, 6.0), *[("SAME", day, 9.0) for day in range(1, 12)], ("LAST", 1, 5.0)]
+    bars = spark.createDataFrame(rows, "ticker string, day int, close double").select(
+        "ticker", F.date_add(F.lit("2024-01-01"), "day").alias("trade_date"), *[F.lit(5.0).alias(c) for c in ("open", "high", "low")], "close")
+    got = [(r.ticker, r.trade_date.day, r.next_direction, r.predicted) for r in classify.forecast_next_day(bars).orderBy("ticker", "trade_date").collect()]
+    assert got == [("ONE", 2, 1, None), ("SAME", 9, 1, 1), ("SAME", 10, 1, 1), ("SAME", 11, 1, 1)]
