@@ -246,7 +246,8 @@ def test_blocks_out_of_reach_are_skipped(spark):
     units = neighbours.unit_vectors(factors)
     pivots = np.array([r.unit for r in units.limit(60).collect()])
     blocks = units.sparkSession.createDataFrame(neighbours.blocks_of(units, pivots, 100).collect())
-    assert neighbours.reachable(blocks, pivots, 10).count() < 0.3 * blocks.count() ** 2
+    compared = neighbours.visits(blocks, pivots, 10).agg(F.sum(F.size("rows"))).first()[0]
+    assert compared < 0.1 * len(vectors) * blocks.count()
 
 
 def test_parameter_search_chooses_by_kept_out_ratings(spark, sf001):
