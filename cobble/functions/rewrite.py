@@ -7,11 +7,20 @@ into ``zz`` (unlike ``translate``, which maps characters in one step).
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterator
+from functools import reduce
+
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
-# Rules that travel together in one broadcast row; a larger dictionary is applied in several such blocks.
-RULES_PER_ROW = 10000
+# Rules that travel together in one broadcast; a larger dictionary is applied in several such blocks.
+RULES_PER_BLOCK = 100_000
+# How often which rules changed a text.
+HITS = ArrayType(StructType().add("pos", IntegerType()).add("n", LongType()))
 
 
 def rule_dictionary(rules: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -38,12 +47,6 @@ def rules_row(dictionary: DataFrame) -> DataFrame:
     return dictionary.agg(F.sort_array(F.collect_list(F.struct("pos", "old", "new"))).alias("rules"))
 
 
-def apply_rules(text: Column, rules: Column) -> Column:
-    """Fold the ordered rules over ``text``; a NULL replacement acts as empty."""
-    return F.aggregate(rules, text,
-                       lambda acc, r: F.replace(acc, r["old"], F.coalesce(r["new"], F.lit(""))))
-
-
 # Dictionaries up to this size are inlined as a chain of literal replacements.
 MAX_INLINE_RULES = 200
 
@@ -55,46 +58,102 @@ def chained_rules(text: Column, rules: list) -> Column:
     return text
 
 
-def rewrite_lines(lines: DataFrame, dictionary: DataFrame, column: str = "value",
-                  rules_per_row: int = RULES_PER_ROW, max_inline_rules: int = MAX_INLINE_RULES) -> DataFrame:
+def rewrite_lines(lines: DataFrame, dictionary: DataFrame, column: str = "value", rules_per_block: int = RULES_PER_BLOCK,
+                  max_inline_rules: int = MAX_INLINE_RULES) -> DataFrame:
     """Rewrite ``column`` of every row with the dictionary, keeping all other columns.
 
     The text is never shuffled.  A dictionary of at most ``max_inline_rules``
     rules (read with a bounded limit) becomes a chain of literal
-    replacements inside the generated code; a larger one travels in broadcast
-    rows of ``rules_per_row`` rules each, which are folded one after another.
+    replacements inside the generated code.  Of a larger one, each line only
+    meets the rules whose search string it holds, see :func:`found_rules`.
     """
     head = dictionary.orderBy("pos").limit(max_inline_rules + 1).collect()
     if len(head) <= max_inline_rules:
         return lines.withColumn(column, chained_rules(F.col(column), head))
-    for row in rule_blocks(dictionary, rules_per_row):
-        lines = lines.crossJoin(row).withColumn(column, apply_rules(F.col(column), F.col("rules"))).drop("rules")
+    for block in rule_blocks(dictionary, rules_per_block):
+        lines = with_found_rules(lines, block, column).drop("_hits")
     return lines
 
 
-def rule_blocks(dictionary: DataFrame, rules_per_row: int = RULES_PER_ROW) -> list[DataFrame]:
-    """The dictionary in order, as broadcast rows of ``rules_per_row`` rules each."""
-    placed = dictionary.withColumn("_block", F.expr(f"(row_number() OVER (ORDER BY pos) - 1) div {rules_per_row}"))
-    return [F.broadcast(rules_row(placed.where(F.col("_block") == block)))
-            for block in range(-(-dictionary.count() // rules_per_row))]
+def rule_blocks(dictionary: DataFrame, rules_per_block: int = RULES_PER_BLOCK) -> Iterator[list[tuple]]:
+    """The dictionary in order, as lists of at most ``rules_per_block`` rules."""
+    last = None
+    while block := (dictionary if last is None else dictionary.where(F.col("pos") > last)).orderBy("pos").limit(rules_per_block).collect():
+        yield [(r["pos"], r["old"], r["new"] or "") for r in block]
+        last = block[-1]["pos"]
 
 
-def rule_hits(lines: DataFrame, dictionary: DataFrame, column: str = "value", rules_per_row: int = RULES_PER_ROW) -> DataFrame:
-    """(pos, n_hits, n_lines) per rule that ever matches: what it replaced in the text that earlier rules left."""
+def found_rules(text: str, rules: list[tuple], finder: ahocorasick.Automaton, longest: int) -> tuple[str, list[tuple]]:
+    """The text after all rules in order, and (pos, hits) of those that changed it.
+
+    ``finder`` gives the rules that a text holds in one pass over it.  Where a
+    rule has put in new text, only that and its surroundings are searched again,
+    for later rules; the others can't have come to match.
+    """
+    waiting = list({i for _, i in finder.iter(text)})
+    heapq.heapify(waiting)
+    hits, last = [], -1
+    while waiting:
+        i = heapq.heappop(waiting)
+        pos, old, new = rules[i]
+        if i == last or old not in text:
+            continue
+        last, parts = i, text.split(old)
+        text, at = new.join(parts), 0
+        hits.append((pos, len(parts) - 1))
+        for part in parts[:-1]:
+            at += len(part)
+            for _, j in finder.iter(text[max(0, at - longest + 1):at + len(new) + longest - 1]):
+                if j > i:
+                    heapq.heappush(waiting, j)
+            at += len(new)
+    return text, hits
+
+
+def with_found_rules(lines: DataFrame, rules: list[tuple], column: str) -> DataFrame:
+    """``lines`` with ``column`` rewritten by one block of rules, and ``_hits`` of the rules that changed it."""
+    sent = lines.sparkSession.sparkContext.broadcast(rules)
+    schema = StructType([*lines.schema.fields]).add("_hits", HITS)
+    at = lines.columns.index(column)
+
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = ahocorasick.Automaton()
+        for i, (_, old, _) in enumerate(sent.value):
+            finder.add_word(old, i)
+        finder.make_automaton()
+        longest = max(len(old) for _, old, _ in sent.value)
+        for batch in batches:
+            found = [(None, []) if text is None else found_rules(text, sent.value, finder, longest) for text in batch.column(at).to_pylist()]
+            columns = [*batch.columns, pa.array([[{"pos": pos, "n": n} for pos, n in hits] for _, hits in found],
+                                                pa.list_(pa.struct([("pos", pa.int32()), ("n", pa.int64())])))]
+            columns[at] = pa.array([text for text, _ in found], pa.string())
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return lines.mapInArrow(rewrite, schema)
+
+
+def with_folded_rules(texts: DataFrame, rules: DataFrame) -> DataFrame:
+    """The same for a small dictionary and the column ``text``, with built-in functions."""
     def step(state: Column, rule: Column) -> Column:
         without = F.length(state["text"]) - F.length(F.replace(state["text"], rule["old"], F.lit("")))
-        hits = state["hits"]
         hit = F.struct(rule["pos"].cast("int").alias("pos"), F.floor(without / F.length(rule["old"])).alias("n"))
         return F.struct(F.replace(state["text"], rule["old"], F.coalesce(rule["new"], F.lit(""))).alias("text"),
-                        F.when(without > 0, F.array_append(hits, hit)).otherwise(hits).alias("hits"))
-
-    none = F.expr("CAST(array() AS array<struct<pos: int, n: bigint>>)")
-    texts, found = lines.select(F.coalesce(column, F.lit("")).alias("text")), []
-    for row in rule_blocks(dictionary, rules_per_row):
-        folded = texts.crossJoin(row).select(F.aggregate("rules", F.struct("text", none.alias("hits")), step).alias("_s"))
-        texts = folded.select("_s.text")
-        found.append(folded.select(F.inline("_s.hits")))
-    hits = found[0] if found else lines.sparkSession.createDataFrame([], "pos int, n bigint")
-    for more in found[1:]:
-        hits = hits.union(more)
+                        F.when(without > 0, F.array_append(state["hits"], hit)).otherwise(state["hits"]).alias("hits"))
+
+    start = F.struct("text", F.array().cast(HITS).alias("hits"))
+    return texts.crossJoin(F.broadcast(rules_row(rules))).select(F.aggregate("rules", start, step).alias("_s")).select("_s.text", F.col("_s.hits").alias("_hits"))
+
+
+def rule_hits(lines: DataFrame, dictionary: DataFrame, column: str = "value", rules_per_block: int = RULES_PER_BLOCK,
+              max_inline_rules: int = MAX_INLINE_RULES) -> DataFrame:
+    """(pos, n_hits, n_lines) per rule that ever matches: what it replaced in the text that earlier rules left."""
+    texts = lines.select(F.coalesce(column, F.lit("")).alias("text"))
+    if dictionary.limit(max_inline_rules + 1).count() <= max_inline_rules:
+        found = [with_folded_rules(texts, dictionary)]
+    else:
+        found = []
+        for block in rule_blocks(dictionary, rules_per_block):
+            texts = with_found_rules(texts.select("text"), block, "text")
+            found.append(texts)
+    hits = reduce(DataFrame.union, [part.select(F.inline("_hits")) for part in found])
     return hits.groupBy("pos").agg(F.sum("n").alias("n_hits"), F.count("*").alias("n_lines"))

@@ -1,6 +1,8 @@
+import random
+
 import pytest
 
-from cobble.functions.rewrite import rewrite_lines, rule_dictionary
+from cobble.functions.rewrite import rewrite_lines, rule_dictionary, rule_hits
 from cobble.plans import text as T
 from tests.oracle import assert_matches
 
@@ -85,13 +87,26 @@ def test_document_assembly_follows_line_numbers(spark):
     assert row["text"] == "abé" and row["n_chars"] == 3
 
 
-def test_dictionary_of_more_rules_than_travel_in_one_row(spark):
-    # Every rule turns the output of the one before it into the next.
-    n = 10_001
-    rules = spark.createDataFrame([(i, f"<{i}>", f"<{i + 1}>") for i in range(n)], "pos int, old string, new string")
-    lines = spark.createDataFrame([("d", 1, "a<0>b"), ("d", 2, None)], "doc_name string, line_no bigint, value string")
-    dictionary, _ = rule_dictionary(rules)
-    assert {r.line_no: r.value for r in rewrite_lines(lines, dictionary).collect()} == {1: f"a<{n}>b", 2: None}
+def test_ten_thousand_rules_equal_the_plain_rewrite(spark):
+    rng = random.Random(2)
+    word = lambda low, high: "".join(rng.choice("abcdé 🙂") for _ in range(rng.randint(low, high)))
+    # Short rules that make each other's search strings, and a chain in which every rule turns the text of the one before into the next.
+    rows = [(i, word(1, 7), word(0, 4) or None) for i in range(7000)] + [(7000 + i, f"<{i}>", f"<{i + 1}>") for i in range(3001)]
+    dictionary, _ = rule_dictionary(spark.createDataFrame(rows, "pos int, old string, new string"))
+    texts = [None, "", "a<0>b<0>", *[word(0, 60) for _ in range(200)]]
+    lines = spark.createDataFrame(list(enumerate(texts)), "line_no int, value string")
+    rules = [(r.pos, r.old, r.new or "") for r in dictionary.orderBy("pos").collect()]
+    usage = {}
+    for i, text in enumerate(texts):
+        for pos, old, new in rules if text else []:
+            if old in text:
+                hits, held = usage.get(pos, (0, 0))
+                usage[pos] = hits + text.count(old), held + 1
+                text = text.replace(old, new)
+        texts[i] = text
+    for size in (100_000, 999):
+        assert dict(map(tuple, rewrite_lines(lines, dictionary, rules_per_block=size).collect())) == dict(enumerate(texts))
+        assert {r.pos: (r.n_hits, r.n_lines) for r in rule_hits(lines, dictionary, rules_per_block=size).collect()} == usage
 
 
 def test_rule_usage_equals_a_python_count(spark, sf001):
