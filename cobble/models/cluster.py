@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -72,9 +74,8 @@ def point_vectors(points: DataFrame) -> DataFrame:
     return points.select(array_to_vector("features").alias("features"))
 
 
-def fit_point_kmeans(points: DataFrame, k: int, seed: int = 1, max_iter: int = 100, vectors: bool = False):
-    vec = points if vectors else point_vectors(points)
-    return KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(vec)
+def fit_point_kmeans(points: DataFrame, k: int, seed: int = 1, max_iter: int = 100):
+    return KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(point_vectors(points))
 
 
 def point_kmeans_centers(spark: SparkSession, base_dir: str, k: int = 2, seed: int = 1) -> DataFrame:
@@ -92,26 +93,96 @@ def point_kmeans_centers(spark: SparkSession, base_dir: str, k: int = 2, seed: i
     return joined.select("cluster", "x", "y", "z", "n_points", total.alias("cost"))
 
 
-def kmeans_cost_curve(spark: SparkSession, base_dir: str, ks: Sequence[int] = range(1, 9), seed: int = 1) -> DataFrame:
-    """Clustering cost of the parsed points for each k, to choose the number of groups.
-
-    k = 1 is the exact sum of squared distances to the mean; larger k use
-    k-means (k-means|| start, seed fixed) and report the cost of its final centers.  The
-    parsed vectors are cached once and shared by all fits.
+#: Points from which the first centers are chosen, and how many choices are tried on them.
+START_SAMPLE, START_TRIES = 10_000, 16
+#: Rounds over all points, which end earlier where they lower the cost by less than this share.
+MAX_ROUNDS, MIN_GAIN = 40, 1e-5
+
+
+def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest center, the first one on ties, and the squared distance to it."""
+    apart = sum((points[:, None, d] - centers[None, :, d]) ** 2 for d in range(points.shape[1]))
+    number = apart.argmin(axis=1)
+    return number, apart[np.arange(len(points)), number]
+
+
+def moved(points: np.ndarray, centers: np.ndarray, rounds: int) -> np.ndarray:
+    """The centers after up to ``rounds`` rounds of moving each to the mean of its points."""
+    for _ in range(rounds):
+        number, _ = nearest(points, centers)
+        means = np.array([points[number == i].mean(axis=0) if (number == i).any() else center for i, center in enumerate(centers)])
+        if np.array_equal(means, centers):
+            break
+        centers = means
+    return centers
+
+
+def start_centers(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """``k`` centers that suit a sample: far points are likelier to be chosen, and the best of some tries is worked out."""
+    found = []
+    for attempt in range(START_TRIES if k > 1 else 1):
+        rng = np.random.default_rng([seed, k, attempt])
+        centers = sample[rng.integers(len(sample))][None]
+        while len(centers) < k:
+            weights = nearest(sample, centers)[1]
+            total = weights.sum()
+            centers = np.vstack([centers, sample[rng.choice(len(sample), p=weights / total if total else None)]])
+        centers = moved(sample, centers, 8)
+        found.append((nearest(sample, centers)[1].sum(), attempt, centers))
+    return moved(sample, min(found, key=lambda option: option[:2])[2], 200)
+
+
+def center_totals(points: DataFrame, centers: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray, float]]:
+    """For every k at once: number and sum of the points nearest to each center, and the cost.  One pass over the points."""
+    size = len(next(iter(centers.values()))[0])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {k: np.zeros((k, size + 2)) for k in centers}
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy().reshape(-1, size)
+            for k, own in centers.items():
+                number, cost = nearest(x, own)
+                for column, weights in enumerate([None, cost, *x.T]):
+                    totals[k][:, column] += np.bincount(number, weights, k)
+        rows = [(k, i, row.tolist()) for k, total in totals.items() for i, row in enumerate(total)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["k", "center", "totals"])
+
+    parts = points.select("features").mapInArrow(add_up, "k bigint, center bigint, totals array<double>")
+    sums = parts.groupBy("k", "center").agg(F.array(*[F.sum(F.get("totals", i)) for i in range(size + 2)]).alias("totals"))
+    found = {k: np.zeros((k, size + 2)) for k in centers}
+    for row in sums.collect():  # one row per center
+        found[row.k][row.center] = row.totals
+    return {k: (total[:, 0], total[:, 2:], float(total[:, 1].sum())) for k, total in found.items()}
+
+
+def cost_curve(points: DataFrame, ks: Sequence[int], seed: int = 1) -> dict[int, float]:
+    """The k-means cost (sum of squared distances to the nearest center) of ``features`` for each k.
+
+    First centers are chosen on a sample of bounded size.  From then on every round
+    is one pass over all points that serves all k that still gain by it.
     """
-    points = parse_point_lines(spark, base_dir)
-    vec = point_vectors(points).persist()
-    try:
-        rows = []
-        for k in ks:
-            if k == 1:
-                mean = points.agg(*[F.avg(F.col("features")[i]).alias(f"c{i}") for i in range(3)]).first()
-                center = [mean[f"c{i}"] for i in range(3)]
-                cost = cost_for_centers(points, [center]).first()["cost"]
+    sample = np.array([r.features for r in points.orderBy(F.xxhash64("features", F.lit(seed))).limit(START_SAMPLE).collect()])
+    if not len(sample):
+        return dict.fromkeys(ks, 0.0)
+    moving, costs = {k: start_centers(sample, k, seed) for k in ks}, {}
+    for _ in range(MAX_ROUNDS):
+        for k, (n, sums, cost) in center_totals(points, moving).items():
+            centers = np.where(n[:, None] > 0, sums / np.maximum(n, 1)[:, None], moving[k])
+            if k in costs and costs[k] - cost <= MIN_GAIN * cost:
+                del moving[k]
             else:
-                centers = fit_point_kmeans(vec, k, seed, vectors=True).clusterCenters()
-                cost = cost_for_centers(points, [c.tolist() for c in centers]).agg(F.sum("cost").alias("cost")).first()["cost"]
-            rows.append((int(k), float(cost)))
+                moving[k] = centers
+            costs[k] = cost
+        if not moving:
+            break
+    return costs
+
+
+def kmeans_cost_curve(spark: SparkSession, base_dir: str, ks: Sequence[int] = range(1, 9), seed: int = 1) -> DataFrame:
+    """Clustering cost of the parsed points for each k, to choose the number of groups."""
+    points = parse_point_lines(spark, base_dir).select("features").persist()
+    try:
+        costs = cost_curve(points, ks, seed)
     finally:
-        vec.unpersist()
-    return spark.createDataFrame(rows, "k int, cost double")
+        points.unpersist()
+    return spark.createDataFrame([(int(k), costs[k]) for k in ks], "k int, cost double")

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.moments import drift, file_moments, MOMENTS_SCHEMA
 from ..sources.drops import (census_csv_of, lines_under, null_cell_condition, quote_drops_of, specimen_drops_of,
                              untyped_scan_of, SPECIMEN_PREFIX)
 from ..session import scratch_path
-from ..sources.sinks import append_new_files, read_appended, write_snapshot
+from ..sources.sinks import append_new_files, read_appended, summarize_new_files, write_snapshot
 from ..tables import read_table
 from .quotes import current_bars, PRICE_COLUMNS
+from .specimens import MEASURES
 
 
 def drop_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,6 +85,43 @@ def append_specimen_drops(spark: SparkSession, drops: DataFrame, table_path: str
     return append_new_files(spark, specimen_rows_from_drops(drops), table_path, ledger_path, "source_file")
 
 
+def keep_measure_moments(spark: SparkSession, rows: DataFrame, path: str) -> int:
+    """Store count, mean and deviations of every measure for the files that ``path`` doesn't know yet; returns their number."""
+    return summarize_new_files(spark, rows, lambda new: file_moments(new, MEASURES), f"{path}/moments", f"{path}/files")
+
+
+def measure_drift(spark: SparkSession, path: str) -> DataFrame:
+    """How far each landed file lies from all measurements before it, from the stored moments alone."""
+    return drift(read_appended(spark, f"{path}/moments", f"{path}/files", MOMENTS_SCHEMA))
+
+
+def landed_measure_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed specimen files compared with the measurement table and the files before them.
+
+    The table counts as a file with an empty name, which comes before all others.
+    """
+    path = scratch_path(spark, "measure-moments")
+    table = read_table(spark, base_dir, "specimens").withColumn("file_name", F.lit(""))
+    keep_measure_moments(spark, table, path)
+    keep_measure_moments(spark, ingest_specimen_drops(spark, base_dir), path)
+    return measure_drift(spark, path)
+
+
+LANDED_MEASURE_DRIFT_SQL = r"""
+WITH landed AS (SELECT file_name, string_split(value, ',') AS f FROM drop_lines WHERE file_name LIKE 'landing/specimens/%' AND trim(value) <> ''),
+cells AS (SELECT file_name, 'm1' AS column_name, trim(f[1]) AS c FROM landed UNION ALL SELECT file_name, 'm2', trim(f[2]) FROM landed
+          UNION ALL SELECT file_name, 'n1', trim(f[3]) FROM landed UNION ALL SELECT file_name, 'n2', trim(f[4]) FROM landed),
+v AS (SELECT file_name, column_name, CASE WHEN regexp_full_match(c, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(c AS DOUBLE) END AS x FROM cells
+      UNION ALL SELECT '', c, CASE WHEN CAST(x AS VARCHAR) NOT IN ('nan', '-nan') THEN x END
+      FROM (UNPIVOT specimens ON m1, m2, n1, n2 INTO NAME c VALUE x)),
+files AS (SELECT file_name, column_name, count(x) AS n, avg(x) AS mean FROM v WHERE file_name <> '' GROUP BY ALL)
+SELECT f.file_name, f.column_name, f.n, f.mean, count(b.x) AS n_before, avg(b.x) AS mean_before, stddev_pop(b.x) AS stddev_before,
+       CASE WHEN min(b.x) < max(b.x) THEN (f.mean - avg(b.x)) / stddev_pop(b.x) END AS shift
+FROM files f LEFT JOIN v b ON b.column_name = f.column_name AND b.file_name < f.file_name
+GROUP BY f.file_name, f.column_name, f.n, f.mean
+"""
+
+
 MERGED_COLUMNS = ["ticker", "trade_date", *PRICE_COLUMNS, "loaded_at", "source"]
 
 

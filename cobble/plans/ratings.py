@@ -9,12 +9,18 @@ over many tasks; no report gathers the rows of one key into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranking import top_k
+from ..session import scratch_path
 from ..sources.ratings import (file_quality_of, parse_rating_lines_of, quarantine_rating_lines_of,
                                without_trailing_cr)
+from ..sources.sinks import read_appended, summarize_new_files
+from ..storage import saved
 from ..tables import read_table
 
 
@@ -99,6 +105,56 @@ def approx_ratings_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("item_id")).alias("est_items"))
 
 
+#: Logarithm of a sketch's size; estimates are within 1 % two times in three, however many days are merged.
+SKETCH_SIZE = 14
+DAYS_SCHEMA = "day date, n_ratings bigint, users binary, items binary"
+
+
+def day_summaries(ratings: DataFrame) -> DataFrame:
+    """Per day of rating time: number of ratings and mergeable sketches of its users and items; ratings without a time are left out."""
+    timed = ratings.where(F.col("rated_at").isNotNull())
+    return timed.groupBy(F.to_date("rated_at").alias("day")).agg(
+        F.count("*").alias("n_ratings"), *[F.hll_sketch_agg(f"{c}_id", SKETCH_SIZE).alias(f"{c}s") for c in ("user", "item")])
+
+
+def keep_day_summaries(spark: SparkSession, ratings: DataFrame, path: str) -> int:
+    """Summarize the ratings of files that ``path`` doesn't know yet; returns their number."""
+    return summarize_new_files(spark, ratings, day_summaries, f"{path}/days", f"{path}/files")
+
+
+def read_day_summaries(spark: SparkSession, path: str) -> DataFrame:
+    """The summaries of all loads; a day may have several rows."""
+    return read_appended(spark, f"{path}/days", f"{path}/files", DAYS_SCHEMA)
+
+
+def merged_summaries(days: DataFrame, *by: str | Column) -> DataFrame:
+    """Number of ratings and estimated numbers of different users and items over all given days, or per group."""
+    return days.groupBy(*by).agg(F.sum("n_ratings").alias("n_ratings"), *[
+        F.hll_sketch_estimate(F.hll_union_agg(f"{c}s")).alias(f"est_{c}s") for c in ("user", "item")])
+
+
+def ratings_between(days: DataFrame, first: date, last: date) -> DataFrame:
+    """One row for any range of days, both ends included, from the stored summaries alone."""
+    return merged_summaries(days.where(F.col("day").between(first, last)))
+
+
+def trailing_profile(days: DataFrame, periods: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """For every day with ratings, the profile of the last so many days, that one included."""
+    days = saved(days.groupBy("day").agg(F.sum("n_ratings").alias("n_ratings"), *[F.hll_union_agg(c).alias(c) for c in ("users", "items")]), "rating-days")
+    # Each day counts for the days after it; there are only as many rows as days.
+    periods = F.explode(F.array(*[F.lit(n) for n in periods])).alias("period_days")
+    ahead = days.select("*", periods).select("*", F.explode(F.expr("sequence(0, period_days - 1)")).alias("_later"))
+    ahead = ahead.withColumn("day", F.date_add("day", F.col("_later"))).join(F.broadcast(days.select("day")), "day", "left_semi")
+    return merged_summaries(ahead, "day", "period_days")
+
+
+def trailing_ratings_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings and active users and items of the last 1, 7 and 30 days, for every day, from summaries kept per day."""
+    path = scratch_path(spark, "rating-days")
+    keep_day_summaries(spark, parsed_ratings(spark, base_dir), path)
+    return trailing_profile(read_day_summaries(spark, path))
+
+
 def rating_value_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many lines carry each rating value."""
     return parsed_ratings(spark, base_dir).groupBy("rating").agg(F.count("*").alias("n"))

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.rewrite import rewrite_lines, rule_dictionary as build_dictionary, rule_hits
+from ..operators.totals import totals_before
+from ..session import scratch_path
+from ..storage import saved
 from ..tables import read_table
 
 
@@ -84,3 +87,40 @@ def assemble_documents(lines: DataFrame) -> DataFrame:
 def concat_doc_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's rewritten lines joined in line order with no separator, with its length."""
     return assemble_documents(rewrite_text_lines(spark, base_dir))
+
+
+#: Code points in a piece of a document.
+PIECE_CHARS = 10_000
+
+
+def document_pieces(lines: DataFrame, size: int = PIECE_CHARS) -> DataFrame:
+    """Each document's joined lines, cut into pieces of ``size`` code points: doc_name, piece_no and first_char (both from 1), text.
+
+    Only the last piece may be shorter; an empty document is one empty piece.
+    Lines are cut where the pieces meet and go to their piece, so that no task
+    ever holds more of a document than a piece, however long it is.
+    """
+    rows = saved(lines.select("doc_name", "line_no", F.coalesce("value", F.lit("")).alias("value"), F.monotonically_increasing_id().alias("_id")), "rewritten-lines")
+    lengths = rows.select("doc_name", F.struct("line_no", "_id").alias("_place"), F.length("value").cast("bigint").alias("_n"))
+    starts = totals_before(lengths, "doc_name", "_place", "_n", "_start").where("_n > 0").select("_place._id", "_start", "_n")
+    pieces = F.explode(F.expr(f"sequence(_start div {size}, (_start + _n - 1) div {size})")).alias("_piece")
+    cut = rows.drop("line_no").join(starts, "_id").select("doc_name", "value", "_start", pieces)
+    first = F.greatest(F.col("_piece") * size - F.col("_start"), F.lit(0))
+    last = (F.col("_piece") + 1) * size - F.col("_start")
+    parts = cut.select("doc_name", "_piece", (F.col("_start") + first).alias("at"), F.substring("value", (first + 1).cast("int"), (last - first).cast("int")).alias("part"))
+    empty = rows.select("doc_name").distinct().select("doc_name", F.lit(0).cast("bigint"), F.lit(-1).cast("bigint"), F.lit(""))
+    whole = parts.union(empty).groupBy("doc_name", "_piece").agg(F.array_sort(F.collect_list(F.struct("at", "part"))).alias("parts"))
+    return whole.select("doc_name", (F.col("_piece") + 1).alias("piece_no"), (F.col("_piece") * size + 1).alias("first_char"),
+                        F.array_join("parts.part", "").alias("text"))
+
+
+def write_document_pieces(spark: SparkSession, base_dir: str, out_path: str, size: int = PIECE_CHARS) -> None:
+    """Write every rewritten document as numbered pieces; an existing table is an error."""
+    document_pieces(rewrite_text_lines(spark, base_dir), size).write.parquet(out_path)
+
+
+def export_document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The written pieces of all rewritten documents."""
+    path = scratch_path(spark, "document-pieces")
+    write_document_pieces(spark, base_dir, path)
+    return spark.read.parquet(path)

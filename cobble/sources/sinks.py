@@ -1,12 +1,14 @@
 """Parquet sinks: idempotent append of landed files, and atomically published snapshots.
 
-There is no table format with transactions here, so two patterns give
+There is no table format with transactions here, so three patterns give
 readers a consistent view with plain Parquet:
 
 * **Append by file.**  Rows carry the name of the file they came from.  Each
   load goes to a folder of its own and counts only once its entry in the ledger
   is complete, so a load that stopped halfway is never read and its files are
   loaded again, while files of complete loads are skipped.
+* **Summaries.**  The same, but a load keeps what later reports need of its rows
+  (counts, means, sketches) instead of the rows.
 * **Snapshots.**  A merged table is written to a new folder; readers take the
   newest folder whose ``_SUCCESS`` marker exists, so they never see half a
   write, and rewriting the same inputs gives the same rows.
@@ -16,11 +18,14 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..storage import saved
+
 SNAPSHOT_PREFIX = "snapshot-"
 LOAD_PREFIX = "load-"
 
@@ -67,6 +72,24 @@ def append_new_files(spark: SparkSession, rows: DataFrame, table_path: str, ledg
     return {"files": int(totals["files"]), "rows": int(totals["rows"] or 0)}
 
 
+def summarize_new_files(spark: SparkSession, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame], table_path: str, ledger_path: str,
+                        file_col: str = "file_name") -> int:
+    """Append what ``summarize`` makes of the rows whose files no complete load holds, and enter these files in the ledger.
+
+    Readers merge the summaries of all loads (:func:`read_appended`), so rows are
+    read once, whatever is asked later.  Returns the number of new files.
+    """
+    known = read_appended(spark, ledger_path, ledger_path, f"{file_col} string").select(file_col)
+    load = f"{LOAD_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    # The files are listed before their rows are read: one that lands in between waits for the next load.
+    files = saved(rows.select(file_col).distinct().join(known, file_col, "left_anti"), "new-files")
+    n_files = files.count()
+    if n_files:
+        summarize(rows.join(files, file_col, "left_semi")).write.parquet(f"{table_path.rstrip('/')}/{load}")
+        files.write.parquet(f"{ledger_path.rstrip('/')}/{load}")
+    return n_files
+
+
 def write_snapshot(df: DataFrame, root: str) -> str:
     """Write ``df`` to a new snapshot folder under ``root`` and return its path."""
     path = f"{root.rstrip('/')}/{SNAPSHOT_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"

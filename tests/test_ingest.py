@@ -1,13 +1,17 @@
 import csv
 import datetime as dt
 import io
+import random
 import re
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from cobble.plans import ingest as I
 from cobble.sources import drops
 from cobble.sources.sinks import append_new_files, read_appended, read_snapshot
+from tests.oracle import assert_matches
 
 DECIMAL = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 
@@ -147,3 +151,26 @@ def test_extreme_numbers_stop_no_load(spark):
     assert (bar.ticker, bar.seq, bar.open, bar.high, bar.low) == ("ABCD", None, float(high), -2.0**63, float("inf"))
     assert drops.specimen_drops_of(df).first().m1 == float(high)
     assert tuple(drops.census_csv_of(df).first())[1:] == ("a", None, -2**63, 2**63 - 1, None)
+
+
+def test_drift_matches_sql(spark, sf001):
+    assert_matches(I.landed_measure_drift(spark, sf001), I.LANDED_MEASURE_DRIFT_SQL, sf001)
+
+
+def test_drift_is_the_same_after_any_order_of_loads(spark, workdir):
+    # Made-up files: large values that differ little, one without values, one with a single value.
+    rng = random.Random(1)
+    files = {"": [1e6 + rng.random() for _ in range(50)], "a": [None, float("nan")], "b": [1e6], "c": [1e6 + 3 + rng.random() for _ in range(9)], "d": [0.0]}
+    rows = spark.createDataFrame([(f, x, 2.0, None, x) for f, xs in files.items() for x in xs], "file_name string, m1 double, m2 double, n1 double, n2 double")
+    results = []
+    for run, loads in enumerate([[["", "a", "b", "c", "d"]], [["d", "b"], ["c", "b"], ["", "a", "d"]]]):
+        path = f"{workdir}/{run}"
+        new = [I.keep_measure_moments(spark, rows.where(F.col("file_name").isin(names)), path) for names in loads]
+        assert sum(new) == 5
+        results.append(I.measure_drift(spark, path).toPandas().sort_values(["column_name", "file_name"]).reset_index(drop=True))
+    pd.testing.assert_frame_equal(*results)
+    seen = np.array([x for name in ("", "b") for x in files[name]])
+    row = results[0].query("file_name == 'c' and column_name == 'm1'").iloc[0]
+    assert np.allclose([row["n_before"], row["mean_before"], row["stddev_before"]], [len(seen), seen.mean(), seen.std()], rtol=1e-9)
+    assert np.isclose(row["shift"], (np.mean(files["c"]) - seen.mean()) / seen.std())
+    assert results[0].query("column_name in ('m2', 'n1') or file_name == 'a'")["shift"].isna().all()

@@ -1,4 +1,8 @@
+import random
+
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cobble.plans import ratings as R
 from cobble.sources.ratings import parse_rating_lines_of, quarantine_rating_lines_of
@@ -94,3 +98,25 @@ def test_any_integer_time_that_a_timestamp_holds_is_kept(spark):
     lines = spark.createDataFrame([("f", i, f"1\t2\t3\t{t}") for i, t in enumerate(times)], "file_name string, line_no bigint, value string")
     got = parse_rating_lines_of(lines).selectExpr("line_no", "unix_seconds(rated_at) AS s").collect()
     assert {r.line_no: r.s for r in got} == dict(enumerate(times.values()))
+
+
+def test_trailing_profile_from_summaries_of_several_loads(spark, odd, workdir):
+    ratings = R.parsed_ratings(spark, odd)
+    late = F.xxhash64("file_name") % 2 == 0
+    assert R.keep_day_summaries(spark, ratings.where(late), workdir) + R.keep_day_summaries(spark, ratings, workdir) == ratings.select("file_name").distinct().count()
+    assert R.keep_day_summaries(spark, ratings, workdir) == 0
+    days = R.read_day_summaries(spark, workdir)
+    rows = ratings.where("rated_at IS NOT NULL").selectExpr("to_date(rated_at) AS day", "user_id", "item_id").toPandas()
+    rows["day"] = pd.to_datetime(rows["day"])
+    found = {(pd.Timestamp(r.day), r.period_days): r for r in R.trailing_profile(days).collect()}
+    assert set(found) == {(day, n) for day in rows["day"] for n in (1, 7, 30)}
+
+    def check(got, part):
+        assert got.n_ratings == len(part)
+        for estimate, exact in ((got.est_users, part["user_id"].nunique()), (got.est_items, part["item_id"].nunique())):
+            assert abs(estimate - exact) <= 0.05 * exact + 1
+
+    for day, n in random.Random(1).sample(sorted(found), 60):
+        check(found[day, n], rows[(rows["day"] <= day) & (rows["day"] > day - pd.Timedelta(days=n))])
+    first, last = sorted(rows["day"].unique())[len(rows["day"].unique()) // 3], rows["day"].max()
+    check(R.ratings_between(days, first.date(), last.date()).first(), rows[rows["day"].between(first, last)])

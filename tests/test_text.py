@@ -120,3 +120,22 @@ def test_rule_usage_equals_a_python_count(spark, sf001):
             text = text.replace(old, new)
     got = {r.pos: [r.n_hits, r.n_lines] for r in T.rule_usage(spark, sf001).collect()}
     assert got == expected and any(n for n, _ in got.values())
+
+
+@pytest.mark.parametrize("size", [7, 10_000])
+def test_pieces_join_to_the_documents(spark, size):
+    rng = random.Random(size)
+    rows = [("long", i, rng.choice(["", "é🙂", "x" * 5, "ab" * 40])) for i in range(2000)]
+    rows += [("empty", 1, ""), ("empty", 2, None), ("exact", 3, "y" * size), ("short", -4, "b"), ("short", -9, "a")]
+    whole = {}
+    for name, _, value in sorted(rows, key=lambda r: r[:2]):
+        whole[name] = whole.get(name, "") + (value or "")
+    rng.shuffle(rows)
+    lines = spark.createDataFrame(rows, "doc_name string, line_no bigint, value string").repartition(6)
+    found = sorted(map(tuple, T.document_pieces(lines, size).collect()))
+    assert found == sorted((name, i // size + 1, i + 1, text[i:i + size]) for name, text in whole.items() for i in range(0, max(1, len(text)), size))
+
+
+def test_exported_pieces_hold_all_characters(spark, odd):
+    total = T.export_document_pieces(spark, odd).selectExpr("sum(length(text))").first()[0]
+    assert total == T.rewritten_char_total(spark, odd).first()["n_chars"]
