@@ -11,7 +11,7 @@ resulting table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.rewrite import rewrite_lines, rule_dictionary
@@ -145,42 +145,52 @@ def stream_latest_rating_per_pair(spark: SparkSession, base_dir: str) -> DataFra
 
 # --- Hourly windows with a lateness allowance ---------------------------------------------
 
-HOUR_SCHEMA = "window_start timestamp, window_end timestamp, n_ratings bigint, newest timestamp"
+HOUR_SCHEMA = "window_start timestamp, window_end timestamp, n bigint, newest timestamp, late boolean"
+LATENESS = "1 day"
 
 
 def hourly_rating_counts(ratings: DataFrame) -> DataFrame:
-    """Ratings per hour of rating time, with the newest time in the hour.
-
-    There is one state row per hour and no watermark, so a line counts however
-    late it arrives: files may cover years in any order.
-    """
+    """Ratings per hour of rating time, with the newest time in the hour."""
     timed = ratings.where(F.col("rated_at").isNotNull())
-    counts = timed.groupBy(F.window("rated_at", "1 hour")).agg(F.count("*").alias("n_ratings"), F.max("rated_at").alias("newest"))
-    return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n_ratings", "newest")
+    counts = timed.groupBy(F.window("rated_at", "1 hour")).agg(F.count("*").alias("n"), F.max("rated_at").alias("newest"))
+    return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n", "newest")
+
+
+def closed_by(newest: Column, lateness: str) -> Column:
+    """Whether an hour is closed: a rating is newer than its end by ``lateness``."""
+    return F.coalesce(F.col("window_end") + F.expr(f"INTERVAL {lateness}") <= newest, F.lit(False))
 
 
 def run_hourly_windows(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                        glob: str | None = None, max_files_per_trigger: int | None = None,
-                       available_now: bool = True):
-    """Maintain the count of every hour; each batch upserts the hours it changed."""
+                       available_now: bool = True, lateness: str = LATENESS):
+    """Count ratings per hour; an hour closes once earlier batches hold a rating newer than its end by ``lateness``.
+
+    Each batch writes what it adds to every hour, and marks what it has for hours
+    that were closed before it as late.  Nothing is kept in memory between batches,
+    and a closed hour's count never changes.
+    """
     ratings = typed_ratings(parsed_fields(line_stream(spark, source_dir, glob=glob,
                                                       max_files_per_trigger=max_files_per_trigger)))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
-    return run_to_completion(hourly_rating_counts(ratings), checkpoint, sink, output_mode="update", available_now=available_now)
+        newest = read_batches(batch.sparkSession, out_dir, HOUR_SCHEMA, batch_id).agg(F.max("newest").alias("_newest"))
+        counts = hourly_rating_counts(batch).crossJoin(F.broadcast(newest))  # one row
+        write_batch(counts.withColumn("late", closed_by(F.col("_newest"), lateness)).drop("_newest"), out_dir, batch_id)
+    return run_to_completion(ratings, checkpoint, sink, available_now=available_now)
 
 
-def read_hourly_windows(spark: SparkSession, out_dir: str, lateness: str = "1 day") -> DataFrame:
-    """Ratings per hour; ``closed`` once a rating is newer than the hour's end by ``lateness``."""
-    hours = read_table_log(spark, out_dir, HOUR_SCHEMA, ["window_start", "window_end"], ["n_ratings", "newest"])
+def read_hourly_windows(spark: SparkSession, out_dir: str, lateness: str = LATENESS) -> DataFrame:
+    """Ratings per hour, those that came after it had closed (``n_late``), and whether it is ``closed`` by now."""
+    hours = read_batches(spark, out_dir, HOUR_SCHEMA).groupBy("window_start", "window_end").agg(
+        *[F.coalesce(F.sum(F.when(test, F.col("n"))), F.lit(0)).alias(name) for name, test in (("n_ratings", ~F.col("late")), ("n_late", F.col("late")))],
+        F.max("newest").alias("newest"))
     newest = F.broadcast(hours.agg(F.max("newest").alias("_newest")))  # one row
-    closed = F.col("window_end") + F.expr(f"INTERVAL {lateness}") <= F.col("_newest")
-    return hours.crossJoin(newest).select("window_start", "window_end", "n_ratings", closed.alias("closed"))
+    return hours.crossJoin(newest).select("window_start", "window_end", "n_ratings", "n_late", closed_by(F.col("_newest"), lateness).alias("closed"))
 
 
 def stream_hourly_rating_windows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ratings per hour of rating time over the rating stream; hours that may still grow are marked as not closed."""
+    """Ratings per hour of rating time over the rating stream; late ratings of closed hours are counted apart."""
     root = scratch_path(spark, "hourly")
     folder, glob = landed_files(spark, base_dir, "rating_lines")
     run_hourly_windows(spark, folder, f"{root}/hours", f"{root}/checkpoint", glob=glob)

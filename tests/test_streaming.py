@@ -104,17 +104,23 @@ def test_text_rewrite_stream_totals(spark, sf001, workdir):
 
 
 @pytest.mark.parametrize("files_at_once", [1, 100])
-def test_hourly_windows_count_every_timed_line(spark, sf001, workdir, files_at_once):
+def test_closed_hours_never_change_and_late_ratings_are_counted_apart(spark, sf001, workdir, files_at_once):
     paths = _land(sf001, "rating_lines", "file_name", f"{workdir}/all")
     src = f"{workdir}/src"
-    _stage(paths, src, len(paths))
-    J.run_hourly_windows(spark, src, f"{workdir}/hours", f"{workdir}/ck", max_files_per_trigger=files_at_once)
+
+    def run(n_files):
+        _stage(paths, src, n_files)
+        J.run_hourly_windows(spark, src, f"{workdir}/hours", f"{workdir}/ck", max_files_per_trigger=files_at_once)
+        return {r.window_start: r for r in J.read_hourly_windows(spark, f"{workdir}/hours").collect()}
+
+    before, after = run(len(paths) // 2), run(len(paths))
+    closed = [hour for hour, r in before.items() if r.closed]
+    assert closed and all(after[hour].closed and after[hour].n_ratings == before[hour].n_ratings for hour in closed)
     timed = R.parsed_ratings(spark, sf001).where("rated_at IS NOT NULL")
     expected = timed.groupBy(F.date_trunc("hour", "rated_at").alias("h")).agg(F.count("*").alias("n"))
+    assert {hour: r.n_ratings + r.n_late for hour, r in after.items()} == {r.h: r.n for r in expected.collect()}
     newest = timed.agg(F.max("rated_at")).first()[0]
-    got = {r.window_start: (r.n_ratings, r.closed) for r in J.read_hourly_windows(spark, f"{workdir}/hours").collect()}
-    assert got == {r.h: (r.n, r.h + timedelta(hours=25) <= newest) for r in expected.collect()}
-    assert {closed for _, closed in got.values()} == {True, False}
+    assert all(r.closed == (hour + timedelta(hours=25) <= newest) for hour, r in after.items()) and any(r.n_late for r in after.values())
 
 
 BATCH_JOBS = [(J.stream_parse_rating_lines, R.parse_rating_lines), (J.stream_specimen_drops, I.ingest_specimen_drops),
