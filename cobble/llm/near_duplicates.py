@@ -14,7 +14,8 @@ share in all.  Work goes in these steps:
    but not a component are compared too.  No link between components is missed;
    pairs within one are never listed.
 
-Each candidate pair is verified once on its whole texts.  Words are compared by
+A candidate pair whose counts of shingles per range of hashes differ too much is
+dropped; any other is verified once on its whole texts.  Words are compared by
 64-bit hashes.
 """
 
@@ -36,6 +37,8 @@ from .words import WordHasher, shingles, utf8_slices
 
 #: Counters of the shingle counts: 2**24, in blocks of 2**16.
 COUNTER_BITS, COUNTER_BLOCK = 24, 1 << 16
+#: Shingle hashes are counted in so many ranges per document.
+RANGES = 64
 #: Ids are hashed to so many values to leave most texts that no pair needs out of the verification's shuffle.
 ID_HASHES = 1 << 20
 
@@ -51,26 +54,28 @@ def counter(hashes: np.ndarray) -> np.ndarray:
 
 
 def shingle_profiles(docs: DataFrame, size: int) -> DataFrame:
-    """One row per document (id, n, a digest of its set) and, with null id and n, each task's shingle counts by block."""
+    """One row per document (id, n, a digest of its set, its counts by range) and, with null id and n, each task's shingle counts by block."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, counts = WordHasher.between_spaces(), np.zeros(1 << COUNTER_BITS, np.uint32)
-        names = ["id", "n", "digest", "block"]
+        names = ["id", "n", "digest", "ranges", "block"]
         for batch in batches:
-            n, digests = np.zeros(batch.num_rows, np.int64), []
+            n, digests, spread = np.zeros(batch.num_rows, np.int64), [], []
             for first, hashes, ranges in shingle_sets(batch.column("text"), size, hasher):
                 for i in range(len(ranges) - 1):
                     own = np.unique(hashes[ranges[i]:ranges[i + 1]])
                     n[first + i] = len(own)
                     digests.append(hashlib.blake2b(own.data, digest_size=16).digest())
+                    spread.append(np.minimum(np.bincount((own >> np.uint64(58)).astype(int), minlength=RANGES), 65535).astype(np.uint16).tobytes())
                     np.add.at(counts, counter(own), 1)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n), pa.array(digests, pa.binary()), pa.nulls(len(n), pa.int32())], names)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n), pa.array(digests, pa.binary()), pa.array(spread, pa.binary()),
+                                              pa.nulls(len(n), pa.int32())], names)
         for block, part in enumerate(counts.reshape(-1, COUNTER_BLOCK)):
             if part.any():
                 packed = zstandard.compress(part.tobytes(), 1)
                 yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([packed], pa.binary()),
-                                                  pa.array([block], pa.int32())], names)
+                                                  pa.nulls(1, pa.binary()), pa.array([block], pa.int32())], names)
 
-    return docs.select("id", "text").mapInArrow(profile, "id bigint, n bigint, digest binary, block int")
+    return docs.select("id", "text").mapInArrow(profile, "id bigint, n bigint, digest binary, ranges binary, block int")
 
 
 def rarity(profiles: DataFrame) -> np.ndarray:
@@ -117,8 +122,27 @@ def reach(n: Column, at: Column, percent: int) -> Column:
     return (n - at) * (100 + percent) - n * percent
 
 
-def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are at least ``percent`` % similar; texts are joined to the pairs by id."""
+def possible(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Suffix filter: the pairs (a, b) but those whose sets differ too much in some ranges of hashes to be similar."""
+    counts = members.select("id", "ranges")
+    both = (pairs.join(counts.select(F.col("id").alias("a"), F.col("ranges").alias("ranges_a")), "a")
+            .join(counts.select(F.col("id").alias("b"), F.col("ranges").alias("ranges_b")), "b").select("a", "b", "ranges_a", "ranges_b"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).astype(np.int64).reshape(-1, RANGES)
+                          for c in ("ranges_a", "ranges_b"))
+            total, apart = (own + other).sum(axis=1), np.abs(own - other).sum(axis=1)
+            # Where a range holds too many to count, the sets may be larger and as alike as any.
+            full = (np.maximum(own, other) == 65535).any(axis=1)
+            yield batch.select(["a", "b"]).filter(pa.array(full | ((total - apart) * (100 + percent) >= 2 * percent * total)))
+
+    return both.mapInArrow(compare, "a bigint, b bigint")
+
+
+def verified(pairs: DataFrame, members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose shingle sets are at least ``percent`` % similar; texts are joined to the possible pairs by id."""
+    pairs = saved(possible(pairs, members, percent), "possible-pairs")
     hashed = F.pmod(F.xxhash64("id"), F.lit(ID_HASHES)).cast("int").alias("hashed")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(hashed).distinct()
     texts = docs.where("id IS NOT NULL AND text IS NOT NULL").select("id", "text", hashed).join(F.broadcast(needed), "hashed", "left_semi")
@@ -126,7 +150,7 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b"))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, marks = WordHasher.between_spaces(), np.arange(1, 64, dtype=np.uint64) << np.uint64(58)
+        hasher = WordHasher.between_spaces()
         last, other = None, None
 
         def shingle_set(texts: pa.Array, row: int) -> np.ndarray:
@@ -138,12 +162,8 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
                 own = shingle_set(batch.column("text_a"), row)
                 if last != ids[row]:  # rows of one b come together
                     last, other = ids[row], shingle_set(batch.column("text_b"), row)
-                total = len(own) + len(other)
-                # Suffix filter: sets that differ this much in some ranges of hashes can't share enough.
-                apart = np.abs(np.diff(np.searchsorted(own, marks)) - np.diff(np.searchsorted(other, marks))).sum()
-                if (total - apart) * (100 + percent) >= 2 * percent * total:
-                    shared = len(np.intersect1d(own, other, assume_unique=True))
-                    similar[row] = 100 * shared >= percent * (total - shared)
+                shared = len(np.intersect1d(own, other, assume_unique=True))
+                similar[row] = 100 * shared >= percent * (len(own) + len(other) - shared)
             yield batch.select(["a", "b"]).filter(pa.array(similar))
 
     return both.mapInArrow(check, "a bigint, b bigint")
@@ -160,7 +180,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     profiles = saved(shingle_profiles(docs, size), "shingle-profiles")
-    members = profiles.where("block IS NULL").select("id", "n", "digest")
+    members = profiles.where("block IS NULL").select("id", "n", "digest", "ranges")
     classes = saved(members.where("n > 0").groupBy("digest").agg(F.min("id").alias("first")), "shingle-classes")
 
     tokens = prefixes(docs, rarity(profiles), size, percent).join(classes.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
@@ -174,10 +194,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     stars = (shared.join(leaders, "token").where(F.col("id") != F.col("leader_id"))
              .where((F.col("reach") >= F.col("leader_n") * percent) & (F.col("leader_reach") >= F.col("n") * percent))
              .select(F.col("id").alias("a"), F.col("leader_id").alias("b")).distinct())
-    links = saved(verified(saved(stars, "star-pairs"), docs, size, percent), "star-links")
+    links = saved(verified(stars, members, docs, size, percent), "star-links")
     found = components(links)
 
-    more = saved(verified(saved(pairs_across(shared, found, percent), "cross-pairs"), docs, size, percent), "cross-links")
+    more = saved(verified(pairs_across(shared, found, percent), members, docs, size, percent), "cross-links")
     if not more.isEmpty():
         found = components(links.union(more))
     known = members.join(classes, "digest", "left").join(found.withColumnRenamed("node", "first"), "first", "left")
