@@ -30,6 +30,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.lookup import small_enough
 from ..storage import saved
 from ..tables import read_table
 from .components import components
@@ -183,10 +184,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     members = profiles.where("block IS NULL").select("id", "n", "digest", "ranges")
     classes = saved(members.where("n > 0").groupBy("digest").agg(F.min("id").alias("first")), "shingle-classes")
 
-    tokens = prefixes(docs, rarity(profiles), size, percent).join(classes.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
+    # Copies are far fewer than classes, so leaving them out rarely takes a shuffle.
+    firsts = classes.select(F.col("first").alias("id"))
+    copies = saved(members.where("n > 0 AND id IS NOT NULL").select("id").distinct().join(firsts, "id", "left_anti"), "copies")
+    tokens = prefixes(docs.where("id IS NOT NULL"), rarity(profiles), size, percent).join(small_enough(copies), "id", "left_anti")
     postings = saved(tokens.select("id", "n", F.posexplode("tokens").alias("at", "token")), "shingle-postings")
-    several = postings.groupBy("token").agg(F.count("*").alias("held")).where("held > 1").select("token")
-    shared = saved(postings.join(several, "token", "left_semi").withColumn("reach", reach(F.col("n"), F.col("at"), percent)).drop("at"),
+    several = saved(postings.groupBy("token").agg(F.count("*").alias("held")).where("held > 1").select("token"), "shared-tokens")
+    shared = saved(postings.join(small_enough(several), "token", "left_semi").withColumn("reach", reach(F.col("n"), F.col("at"), percent)).drop("at"),
                    "shared-shingles")
 
     earliest = F.col("reach") / F.col("n")
