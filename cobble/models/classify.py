@@ -25,11 +25,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import direction, hash_split, is_number, normalized_label
+from ..functions.columns import direction, hash_bucket, hash_split, is_number, normalized_label
 from ..plans.ingest import ingest_specimen_drops
 from ..plans.quotes import current_bars
 from ..plans.specimens import MEASURES, holdout_split_of, specimens, usable_measures
 from ..session import scratch_path
+from ..storage import saved
 from .evaluate import accuracy_report, misclassified
 from .small_models import fit_logistic, fit_tree, logistic_proba, tree_proba
 
@@ -79,17 +80,21 @@ def fit_species_classifier(spark: SparkSession, base_dir: str, estimator) -> Cla
     return ClassifierRun(model, scored)
 
 
+def species_estimator(kind: str, seed: int = SEED) -> DecisionTreeClassifier | LogisticRegression:
+    """A 'tree' (Gini impurity, depth at most 5, 32 bins) or a 'logistic' regression (L2 0.001, 100 iterations)."""
+    if kind == "tree":
+        return DecisionTreeClassifier(impurity="gini", maxDepth=5, maxBins=32, seed=seed)
+    return LogisticRegression(family="multinomial", maxIter=100, regParam=0.001, elasticNetParam=0.0, standardization=True, fitIntercept=True)
+
+
 def species_tree(spark: SparkSession, base_dir: str, seed: int = SEED) -> ClassifierRun:
-    """Decision tree on the four measures: Gini impurity, depth at most 5, 32 bins."""
-    dt = DecisionTreeClassifier(impurity="gini", maxDepth=5, maxBins=32, seed=seed)
-    return fit_species_classifier(spark, base_dir, dt)
+    """Decision tree on the four measures."""
+    return fit_species_classifier(spark, base_dir, species_estimator("tree", seed))
 
 
 def species_logistic(spark: SparkSession, base_dir: str) -> ClassifierRun:
-    """Multinomial logistic regression: intercept, standardized features, L2 0.001, 100 iterations."""
-    lr = LogisticRegression(family="multinomial", maxIter=100, regParam=0.001, elasticNetParam=0.0,
-                            standardization=True, fitIntercept=True)
-    return fit_species_classifier(spark, base_dir, lr)
+    """Multinomial logistic regression with intercept on the standardized measures."""
+    return fit_species_classifier(spark, base_dir, species_estimator("logistic"))
 
 
 def specimen_tree_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,13 +107,54 @@ def specimen_logistic_classifier(spark: SparkSession, base_dir: str) -> DataFram
     return species_logistic(spark, base_dir).results()
 
 
-def save_species_tree(spark: SparkSession, base_dir: str, path: str, seed: int = SEED) -> None:
-    """Fit the species tree on all usable specimens and save it with its label index."""
+CLASSIFIERS = ("tree", "logistic")
+
+
+def cross_validated(rows: DataFrame, n_folds: int = 5) -> DataFrame:
+    """Errors of each species classifier on every fold, predicted by a model of the other folds; ``chosen`` marks the one with fewer.
+
+    ``rows`` has specimen_id, label and the measures; copies of a specimen share a
+    fold.  The indexed rows are written once for all fits.
+    """
+    fold = hash_bucket(F.concat(F.lit("42:"), F.col("specimen_id").cast("string"))) % n_folds
+    indexer = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="frequencyDesc").fit(rows)
+    indexed = saved(indexer.transform(rows).select("label_index", *MEASURES, fold.cast("int").alias("fold")), "folds")
+    indexed = VectorAssembler(inputCols=MEASURES, outputCol="features").transform(indexed)
+    sizes = dict(indexed.groupBy("fold").count().collect())
+    found = []
+    for kind in CLASSIFIERS:
+        for fold, n_test in sorted(sizes.items()):
+            n_train, errors = sum(sizes.values()) - n_test, n_test
+            if n_train:
+                model = species_estimator(kind).setLabelCol("label_index").setFeaturesCol("features").fit(indexed.where(F.col("fold") != fold))
+                errors = model.transform(indexed.where(F.col("fold") == fold)).where("prediction <> label_index").count()
+            found.append((kind, fold, n_train, n_test, errors, 1 - errors / n_test))
+    best = min(CLASSIFIERS, key=lambda kind: sum(row[4] for row in found if row[0] == kind))
+    return rows.sparkSession.createDataFrame([(*row, row[0] == best) for row in found],
+                                             "classifier string, fold int, n_train bigint, n_test bigint, n_errors bigint, accuracy double, chosen boolean")
+
+
+def choose_species_classifier(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """Cross-validate both classifiers, save the better one fitted on all specimens at ``path``, and return the comparison."""
+    found = cross_validated(labeled_specimens(spark, base_dir).select("specimen_id", "label", *MEASURES))
+    chosen = found.where("chosen").first()
+    if chosen:
+        save_species_classifier(spark, base_dir, path, chosen["classifier"])
+    return found
+
+
+def specimen_classifier_choice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors of the species tree and the logistic regression by fold; the better one is saved."""
+    return choose_species_classifier(spark, base_dir, scratch_path(spark, "species-classifier"))
+
+
+def save_species_classifier(spark: SparkSession, base_dir: str, path: str, kind: str = "tree", seed: int = SEED) -> None:
+    """Fit a species classifier on all usable specimens and save it with its label index."""
     rows = labeled_specimens(spark, base_dir).select("label", *MEASURES).persist()
     try:
         indexer = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="frequencyDesc").fit(rows)
-        tree = DecisionTreeClassifier(impurity="gini", maxDepth=5, maxBins=32, seed=seed, labelCol="label_index", featuresCol="features")
-        model = Pipeline(stages=[indexer, VectorAssembler(inputCols=MEASURES, outputCol="features"), tree]).fit(rows)
+        estimator = species_estimator(kind, seed).setLabelCol("label_index").setFeaturesCol("features")
+        model = Pipeline(stages=[indexer, VectorAssembler(inputCols=MEASURES, outputCol="features"), estimator]).fit(rows)
     finally:
         rows.unpersist()
     model.write().overwrite().save(path)
@@ -132,7 +178,7 @@ def score_by_position(rows: DataFrame, path: str, first: int, keep: list[str]) -
 def score_landed_specimens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Species predicted for the landed measurement rows by a tree that was trained, saved and loaded again."""
     root = scratch_path(spark, "landed-specimens")
-    save_species_tree(spark, base_dir, f"{root}/model")
+    save_species_classifier(spark, base_dir, f"{root}/model")
     landed = ingest_specimen_drops(spark, base_dir)
     first = landed.columns.index("line_no") + 1  # file_name and line_no come before the fields
     score_by_position(landed, f"{root}/model", first, ["file_name", "line_no", "shape"]).write.parquet(f"{root}/scored")

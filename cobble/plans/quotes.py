@@ -8,6 +8,8 @@ business day, so every per-ticker group is bounded by the calendar.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -345,6 +347,45 @@ def quote_history_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def bar_versions(quotes: DataFrame) -> DataFrame:
+    """Every version of each bar with the time from which and until which it was the current one.
+
+    Of different rows delivered at the same moment the one that :func:`current_bars_of` would take counts, so
+    the versions valid at any moment are the current bars of that moment.
+    """
+    order = F.struct("close", "open", "high", "low", "volumn", "adjclose")
+    best = quotes.groupBy("ticker", "trade_date", F.col("loaded_at").alias("valid_from")).agg(F.max(order).alias("_b"))
+    later = F.lead("valid_from").over(Window.partitionBy("ticker", "trade_date").orderBy("valid_from"))
+    return best.select("ticker", "trade_date", "valid_from", later.alias("valid_to"), *[F.col(f"_b.{c}").alias(c) for c in PRICE_COLUMNS])
+
+
+def bars_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
+    """The bars as they were known at a moment."""
+    return versions.where((F.col("valid_from") <= F.lit(moment)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(moment))))
+
+
+def write_bar_versions(spark: SparkSession, base_dir: str, out_path: str) -> None:
+    """Write all versions as a table, replacing earlier output."""
+    bar_versions(read_table(spark, base_dir, "quotes")).write.mode("overwrite").parquet(out_path)
+
+
+def quote_bar_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each daily bar with the time it was valid."""
+    path = scratch_path(spark, "bar-versions")
+    write_bar_versions(spark, base_dir, path)
+    return spark.read.parquet(path)
+
+
+QUOTE_BAR_VERSIONS_SQL = """
+WITH v AS (SELECT *, row_number() OVER (PARTITION BY ticker, trade_date, loaded_at ORDER BY close DESC NULLS LAST, open DESC NULLS LAST,
+                  high DESC NULLS LAST, low DESC NULLS LAST, volumn DESC NULLS LAST, adjclose DESC NULLS LAST) AS rn FROM quotes)
+SELECT ticker, trade_date, timezone('UTC', loaded_at) AS valid_from,
+       timezone('UTC', lead(loaded_at) OVER (PARTITION BY ticker, trade_date ORDER BY loaded_at)) AS valid_to,
+       open, high, low, close, volumn, adjclose
+FROM v WHERE rn = 1
+"""
+
+
 def quote_monthly_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """One bar per ticker and month: first open, last close, highest high, lowest low, total volume, days."""
     def used(c: str) -> Column:

@@ -284,3 +284,33 @@ def test_forecasts_of_short_histories(spark):
         "ticker", F.date_add(F.lit("2024-01-01"), "day").alias("trade_date"), *[F.lit(5.0).alias(c) for c in ("open", "high", "low")], "close")
     got = [(r.ticker, r.trade_date.day, r.next_direction, r.predicted) for r in classify.forecast_next_day(bars).orderBy("ticker", "trade_date").collect()]
     assert got == [("ONE", 2, 1, None), ("SAME", 9, 1, 1), ("SAME", 10, 1, 1), ("SAME", 11, 1, 1)]
+
+
+def test_hits_equal_lists_made_user_by_user(spark, sf001):
+    ratings = recommend.rating_pair_split(parsed_ratings(spark, sf001))
+    rows = ratings.toPandas()
+    train, test = rows[rows["split"] == "train"], rows[rows["split"] == "test"]
+    model = recommend.fit_als(ratings.where("split = 'train'"))
+    users, items = ({r.id: np.array(r.features, np.float32) for r in f.collect()} for f in (model.userFactors, model.itemFactors))
+    popular = train.groupby("item_id").size()
+    popular = sorted(popular.index, key=lambda i: (-popular[i], i))
+    rated = train.groupby("user_id")["item_id"].agg(set)
+    liked = test[(test["rating"] >= 4) & test["user_id"].isin(rated.index)][["user_id", "item_id"]].drop_duplicates()
+    hits = {"model": 0, "popular": 0}
+    for user, own in liked.groupby("user_id")["item_id"]:
+        free = [i for i in popular if i not in rated[user]]
+        score = {i: sum(users[user][f] * items[i][f] for f in range(len(users[user]))) for i in free}
+        for method, best in (("popular", free[:10]), ("model", sorted(free, key=lambda i: (-score[i], i))[:10])):
+            hits[method] += own.isin(best).sum()
+    found = {r.method: r for r in recommend.top_hits(model, ratings.where("split = 'train'"), ratings.where("split = 'test'")).collect()}
+    assert {method: r.n_hits for method, r in found.items()} == hits
+    assert all((r.n_users, r.n_liked) == (liked["user_id"].nunique(), len(liked)) for r in found.values())
+
+
+def test_better_species_classifier_is_chosen_and_saved(spark, sf01, workdir):
+    rows = classify.choose_species_classifier(spark, sf01, f"{workdir}/model").toPandas()
+    errors = rows.groupby("classifier")[["n_errors", "n_test"]].sum()
+    assert (errors["n_errors"] <= 0.1 * errors["n_test"]).all() and (errors["n_test"] == classify.labeled_specimens(spark, sf01).count()).all()
+    chosen, = rows[rows["chosen"]]["classifier"].unique()
+    assert errors["n_errors"][chosen] == errors["n_errors"].min()
+    assert (chosen == "tree") == ("Tree" in type(classify.PipelineModel.load(f"{workdir}/model").stages[-1]).__name__)

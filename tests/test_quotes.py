@@ -108,3 +108,14 @@ def test_history_files_follow_the_positions(spark, sf001, workdir):
     assert [r["position"] for r in rows] == list(range(1, bars.count() + 1))
     keys = [(r["trade_date"], r["ticker"]) for r in rows]
     assert keys == sorted((r.trade_date, r.ticker) for r in bars.collect())
+
+
+def test_versions_give_the_bars_of_any_moment(spark, odd):
+    assert_matches(Q.quote_bar_versions(spark, odd), Q.QUOTE_BAR_VERSIONS_SQL, odd)
+    quotes = spark.read.parquet(f"{odd}/quotes.parquet")
+    versions = Q.bar_versions(quotes)
+    times = sorted(r.loaded_at for r in quotes.select("loaded_at").distinct().collect())
+    for moment in (times[0], times[len(times) // 2], times[-1]):
+        known = Q.current_bars_of(quotes.where(F.col("loaded_at") <= F.lit(moment)))
+        got = Q.bars_as_of(versions, moment).select("ticker", "trade_date", F.col("valid_from").alias("loaded_at"), *Q.PRICE_COLUMNS)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, known.select(got.columns).collect()))
