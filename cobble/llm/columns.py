@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..storage import saved
+
 
 def text_last(docs: DataFrame, text: str, *made: str) -> tuple[DataFrame, list[str]]:
     """The columns of ``docs`` with the text last, and the names of the others; columns named as in ``made`` give way."""
@@ -12,11 +14,13 @@ def text_last(docs: DataFrame, text: str, *made: str) -> tuple[DataFrame, list[s
     return docs.select(*[F.col(f"`{c}`") for c in rest], F.col(f"`{text}`")), rest
 
 
-def with_places(docs: DataFrame, key: str, placed: DataFrame, *made: str) -> DataFrame:
-    """``docs`` (as the struct ``doc``) with the columns ``made`` that ``placed`` has for its key.
+def with_row_number(docs: DataFrame, name: str = "_row") -> DataFrame:
+    """``docs`` with a number of its own for every row, which is the same whenever the rows are read.
 
-    Keeps every row once: where rows share a key, or have none, all get the first place of that key.
+    It follows the files' names and the places in them.  Rows that don't come from files are written first.
     """
-    first = placed.groupBy(F.col(key).alias("_key")).agg(F.min(F.struct(*made)).alias("_made"))
-    rows = docs.select(F.struct("*").alias("doc"))
-    return rows.join(first, F.col(f"doc.{key}").eqNullSafe(F.col("_key")), "left").select("doc", "_made.*")
+    docs = docs if docs.inputFiles() else saved(docs, "rows")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    number = F.row_number().over(Window.orderBy("_file")).cast("long")
+    files = placed.select("_file").distinct().select("_file", F.shiftleft(number, 40).alias("_first"))  # one row per file
+    return placed.join(F.broadcast(files), "_file").withColumn(name, F.col("_first") + F.col("_index")).drop("_file", "_index", "_first")

@@ -111,21 +111,22 @@ class SuffixSearch:
             yield np.diff(ranges), self.search(words, ranges)
 
 
-def item_blocks(items: DataFrame, item_id: str, text: str, limit: int = ITEM_BLOCK) -> Iterator[pa.Table]:
+def item_blocks(items: DataFrame, text: str, limit: int = ITEM_BLOCK) -> Iterator[pa.Table]:
     """The benchmark's (item, text) in blocks of about ``limit`` bytes, each small enough to broadcast."""
-    rows = items.select(F.col(item_id).cast("long").alias("item"), F.col(text).alias("text")).where("item IS NOT NULL")
+    rows = items.select("item", F.col(text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / limit))
     for block in range(blocks):
-        yield rows.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).toArrow()
+        yield rows.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
 
 
 def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
                item_text: str = "text", window: int = WINDOW, item_block: int = ITEM_BLOCK) -> DataFrame:
-    """One row per document: doc_id, n_words and ``matches`` (item, first word, end) with the longest stretches."""
+    """One row per document: doc_id, n_words and ``matches`` (item, first word, end) with the longest stretches; items without an id are left out."""
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     passes = []
-    for block in item_blocks(items, item_id, item_text, item_block):
+    known = items.withColumn("item", F.col(item_id).cast("long")).where("item IS NOT NULL")
+    for block in item_blocks(known, item_text, item_block):
         sent = docs.sparkSession.sparkContext.broadcast((block["item"].to_numpy(), block["text"].combine_chunks()))
 
         def report(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
@@ -153,10 +154,10 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
     return found.drop("row")
 
 
-def without_items(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text",
-                  window: int = WINDOW, item_block: int = ITEM_BLOCK) -> DataFrame:
-    """The documents, all columns as they are, in which no benchmark item occurs."""
-    for block in item_blocks(items, item_id, item_text, item_block):
+def without_items(docs: DataFrame, items: DataFrame, text: str = "text", item_text: str = "text", window: int = WINDOW,
+                  item_block: int = ITEM_BLOCK) -> DataFrame:
+    """The documents, all columns as they are, in which no benchmark item occurs, whatever the items' ids."""
+    for block in item_blocks(items.withColumn("item", F.lit(None)), item_text, item_block):
         sent = docs.sparkSession.sparkContext.broadcast(block["text"].combine_chunks())
 
         def keep(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:

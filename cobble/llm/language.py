@@ -85,10 +85,8 @@ class LetterRuns:
 
 def prototypes(sample: DataFrame, language: str, text: str, runs: LetterRuns, tasks: int = 8) -> dict[str, np.ndarray]:
     """One vector per language, bundled in ``tasks`` tasks from a bounded sample of texts."""
-    sent = sample.sparkSession.sparkContext.broadcast(runs)
-
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, totals = sent.value, {}
+        totals: dict[str, np.ndarray] = {}
         for batch in batches:
             languages = np.array(batch.column("language").to_pylist(), object)
             for first, _, data, offsets in utf8_slices(batch.column("text"), SLICE):
@@ -115,11 +113,11 @@ def identify_languages(docs: DataFrame, known: dict[str, np.ndarray], runs: Lett
     """
     names = [*known, UNKNOWN]
     table = np.stack([runs.products(v / np.linalg.norm(v)) for v in known.values()] or [np.zeros(SYMBOLS**3)], axis=1)
-    sent = docs.sparkSession.sparkContext.broadcast((runs, table / np.sqrt(runs.dimensions)))
+    sent = docs.sparkSession.sparkContext.broadcast(table / np.sqrt(runs.dimensions))
     kept, rest = text_last(docs, text, "lang_pred", "score")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, table = sent.value
+        table = sent.value
         for batch in batches:
             best, score = np.full(batch.num_rows, len(names) - 1), np.zeros(batch.num_rows)
             for first, _, data, offsets in utf8_slices(batch.column(text), SLICE):

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..storage import saved
 from ..tables import read_table
-from .columns import with_places
+from .columns import with_row_number
 from .ordering import numbered, running_total
 
 BLOCK_BYTES = 1 << 20
@@ -125,10 +125,9 @@ def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return mix_sources(docs.select("doc_id", "source", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size")))
 
 
-def in_mixed_order(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id",
-                   weights: Mapping[str, float] | None = None) -> DataFrame:
+def in_mixed_order(docs: DataFrame, text: str = "text", source: str = "source", weights: Mapping[str, float] | None = None) -> DataFrame:
     """All documents, sorted so that files written from them and read in order give the mix."""
+    rows = with_row_number(docs)
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("size")
-    order = mix_sources(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), size), weights=weights)
-    rows = with_places(docs, doc_id, order.withColumnRenamed("doc_id", doc_id), "position")
-    return rows.repartitionByRange("position").sortWithinPartitions("position").select("doc.*")
+    order = mix_sources(rows.select("_row", F.col(source).alias("source"), size), weights=weights).select("_row", F.col("position").alias("_position"))
+    return rows.join(order, "_row").repartitionByRange("_position").sortWithinPartitions("_position").select(docs.columns)

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from ..operators.lookup import small_enough
 from ..storage import saved
 from ..tables import read_table
+from .columns import with_row_number
 from .components import components
 from .words import WordHasher, shingles, utf8_slices
 
@@ -231,11 +232,12 @@ def pairs_across(shared: DataFrame, found: DataFrame, percent: int) -> DataFrame
             .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
 
 
-def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents, all columns as they are, without those that are linked to one of a smaller id."""
-    found = near_duplicates(docs, doc_id, text, size, percent)
-    extra = found.where(F.col("component_id") < F.col(doc_id).cast("long")).select(doc_id).distinct()
-    return docs.join(extra, doc_id, "left_anti").select(docs.columns)
+def one_of_each_group(docs: DataFrame, text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """The documents, all columns as they are, without those that are linked to an earlier row, whatever their ids."""
+    rows = with_row_number(docs)
+    found = near_duplicates(rows, "_row", text, size, percent)
+    extra = found.where("component_id < _row").select("_row")
+    return rows.join(extra, "_row", "left_anti").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Secrets in texts, told apart from widely copied examples by how many owners hold them.
 
 Every text is searched for credentials with the patterns below.  A credential's
-value is then looked up across the whole corpus: a value held by many owners is
-an example that people copy (documentation, tutorials); one that a single owner
-holds looks live.  Every credential found is reported and marked live or copied.
+value is then looked up across the whole corpus: a value held by many owners, or in
+many repositories of one, is an example that people copy (documentation,
+tutorials); one that an owner has in a few places looks live.  Every credential found is reported and marked live or copied.
 
 Matches are leftmost and non-overlapping within a kind.  Positions count code
 points from 0, end exclusive.  A null text is an empty one and has no spans;
@@ -38,8 +38,8 @@ KINDS = (
     Kind("issued", r"gh[opsu]_[A-Za-z0-9]{36,}|xox[abp]-[A-Za-z0-9-]{10,}|[rs]k_live_[A-Za-z0-9]{16,}"
                    r"|eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 16, True),
 )
-#: A value held by more owners than this is a copied example.
-MAX_LIVE_OWNERS = 2
+#: A value held by more owners, or in more repositories, than this is a copied example.
+MAX_LIVE_OWNERS, MAX_LIVE_REPOSITORIES = 2, 20
 
 
 def kind_spans(text: Column, order: int, kind: Kind) -> Column:
@@ -90,7 +90,8 @@ def listed(spans: Column) -> Column:
 
 
 def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", owner: str = "source",
-                 kinds: tuple[Kind, ...] = KINDS, max_live_owners: int = MAX_LIVE_OWNERS) -> DataFrame:
+                 kinds: tuple[Kind, ...] = KINDS, max_live_owners: int = MAX_LIVE_OWNERS,
+                 max_live_repositories: int = MAX_LIVE_REPOSITORIES) -> DataFrame:
     """One row per document: id and ``spans`` (start, kind_order, kind, end, digest, owners, repositories, live).
 
     A document is taken as the repository; ``owner`` names the column of its owner.
@@ -99,7 +100,10 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ow
                        F.col(owner).alias("owner"), F.col(text).alias("text"))
     found = saved(secret_spans(rows, "text", kinds), "secret-spans")
     each = found.where(F.size("spans") > 0).select("_row", "doc_id", "owner", F.inline("spans"))
-    counted = each.join(ownership(each, "doc_id", "owner"), "digest").withColumn("live", F.col("owners") <= max_live_owners)
+    # Written first, so that the join can split a value that very many documents hold.
+    held = saved(ownership(each, "doc_id", "owner"), "secret-owners")
+    live = (F.col("owners") <= max_live_owners) & (F.col("repositories") <= max_live_repositories)
+    counted = each.join(held, "digest").withColumn("live", live)
     span = F.struct("start", "kind_order", "kind", "end", "digest", "owners", "repositories", "live")
     with_spans = counted.groupBy("_row").agg(F.first("doc_id").alias("doc_id"),
                                              F.array_sort(F.collect_list(span)).alias("spans")).drop("_row")

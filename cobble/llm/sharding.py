@@ -1,6 +1,7 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Documents start spread evenly.  In every round each link key votes for the shard
+Documents start where the rarest of their link keys hashes to, so that most linked
+ones are together from the beginning.  In every round each link key votes for the shard
 that holds most of its documents, with the share of them that are there, and each
 linked document wishes to be in the shard with the most votes of its keys.  A shard takes wishing documents up
 to its quota, those of larger groups first; the others fill the places left free,
@@ -20,7 +21,7 @@ from pyspark.sql.types import ArrayType
 
 from ..storage import saved
 from ..tables import read_table
-from .columns import with_places
+from .columns import with_row_number
 from .ordering import numbered
 
 SHARDS, ROUNDS = 24, 3
@@ -73,10 +74,13 @@ def assign_shards(docs: DataFrame, group: Column, shards: int = SHARDS, rounds:
                              (F.lit(0) if order is None else order).alias("order")), "documents-to-shard")
     keys = F.col("group") if isinstance(base.schema["group"].dataType, ArrayType) else F.array("group")
     every = base.select("row", F.explode(F.array_distinct(keys)).alias("group")).where("group IS NOT NULL").select("row", F.xxhash64("group").alias("group"))
-    shared = saved(every.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group"), "shared-keys")
-    links = saved(every.join(shared, "group", "left_semi"), "links")
+    shared = saved(every.groupBy("group").agg(F.count("*").alias("n")).where("n > 1"), "shared-keys")
+    links = saved(every.join(shared, "group").select("row", "group", "n"), "links")
     base = base.drop("group")
-    placed = base.select("row", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard"))
+    rarest = links.groupBy("row").agg(F.min(F.struct("n", "group")).alias("rarest"))
+    start = F.pmod(F.xxhash64(F.coalesce("rarest.group", "row")), F.lit(shards)).cast("int")
+    placed = base.select("row").join(rarest, "row", "left").select("row", start.alias("shard"))
+    links = links.drop("n")
     for _ in range(rounds):
         placed = saved(propagate(placed, links, shards), "shards")
         if placed.where("shard <> was").isEmpty():
@@ -103,13 +107,11 @@ def lines(text: Column) -> Column:
     return F.transform(F.filter(F.split(text, r"\n"), lambda line: F.length(line) > 0), lambda line: F.xxhash64(line))
 
 
-def in_shards(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shards: int = SHARDS) -> DataFrame:
+def in_shards(docs: DataFrame, text: str = "text", shards: int = SHARDS) -> DataFrame:
     """All documents with ``shard`` and ``slot``, those that share lines together where they fit.
 
     Slots keep the order of the files that the documents are read from.  Columns of those names are replaced.
     """
-    order = F.struct("_metadata.file_name", "_metadata.row_index") if docs.inputFiles() else F.monotonically_increasing_id()
-    passages = docs.select(doc_id, lines(F.col(text)).alias("_lines"), order.alias("_order"))
-    placed = assign_shards(passages, F.col("_lines"), shards, order=F.col("_order"))
-    kept = [F.col(f"doc.`{c}`") for c in docs.columns if c not in ("shard", "slot")]
-    return with_places(docs, doc_id, placed, "shard", "slot").select(*kept, "shard", "slot")
+    rows = with_row_number(docs.drop("shard", "slot"))
+    placed = assign_shards(rows.select("_row", lines(F.col(text)).alias("_lines")), F.col("_lines"), shards, order=F.col("_row"))
+    return rows.join(placed.select("_row", "shard", "slot"), "_row").drop("_row")

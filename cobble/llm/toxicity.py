@@ -125,17 +125,17 @@ def fit_severity(docs: DataFrame, grades: DataFrame, grade: str = "grade", text:
 
 def score_severity(docs: DataFrame, model: SeverityModel, text: str = "text") -> DataFrame:
     """``docs`` with ``severity`` (expected grade) and ``grade`` (the median one) in place of the text."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = docs.sparkSession.sparkContext.broadcast(tuple(model))  # plain arrays, which a worker can read without this package
     kept, rest = text_last(docs, text, "severity", "grade")
     bits = int(np.log2(len(model.weights)))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
+        weights, thresholds = sent.value
         for batch in batches:
             total = np.zeros(batch.num_rows)
             for first, features, ranges in text_features(batch.column(text), bits):
-                total[first:first + len(ranges) - 1] = sums(model.weights, features, ranges)
-            likely = grade_probabilities(total, model.thresholds)
+                total[first:first + len(ranges) - 1] = sums(weights, features, ranges)
+            likely = grade_probabilities(total, thresholds)
             grade = (np.cumsum(likely, axis=1) < 0.5).sum(axis=1)
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in rest], pa.array(likely @ np.arange(likely.shape[1])),
                                               pa.array(grade, pa.int32())], [*rest, "severity", "grade"])

@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from cobble.llm.contamination import benchmark_contamination, find_items, without_items
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -59,7 +61,9 @@ def test_blocks_of_items_and_removal(spark):
     assert {(r.doc_id, frozenset(r.matches)) for r in find_items(docs, items, item_block=500).collect()} == whole
     clean = without_items(docs, items, item_block=500)
     assert clean.schema == docs.schema
-    assert sorted(str(r.doc_id) for r in clean.collect()) == sorted(str(i) for i, m in whole if not m)
+    numbered = items.withColumn("item_id", F.monotonically_increasing_id())  # one item has no id, and counts all the same
+    hit = {r.doc_id for r in find_items(docs, numbered).collect() if r.matches}
+    assert sorted(str(r.doc_id) for r in clean.collect()) == sorted(str(r.doc_id) for r in docs.collect() if r.doc_id not in hit)
 
 
 def test_empty_tables(spark):

@@ -55,13 +55,15 @@ def test_equals_all_pairs(spark):
         assert len({c for *_, c in expected}) < len(rows) - 20
 
 
-def test_one_document_of_each_group_stays(spark):
-    rows = corpus(3)
-    docs = spark.createDataFrame([*rows, rows[10], (None, rows[10][1], None, None), (None, None, None, None)], SCHEMA)
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    texts = [text for _, text, *_ in corpus(3)]
+    texts += [texts[10], texts[10], None, texts[20]]
+    ids = [f"doc-{i % 50}" if i % 3 else None for i in range(len(texts))]
+    docs = spark.createDataFrame([(i, text, n) for n, (i, text) in enumerate(zip(ids, texts, strict=True))], "doc_id string, text string, n int")
     kept = one_of_each_group(docs)
     assert kept.schema == docs.schema
-    ids = [r.doc_id for r in kept.collect()]
-    assert {i for i in ids if i is not None} == {c for *_, c in plain(rows, 5, 80)} and ids.count(None) == 2
+    group = {n: component for n, _, component in plain(list(enumerate(texts)), 5, 80)}
+    assert sorted(group[r.n] for r in kept.collect()) == sorted(set(group.values()))
     assert one_of_each_group(docs.limit(0)).count() == 0
 
 
