@@ -1,7 +1,8 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
 Documents start where the rarest of their link keys hashes to, so that most linked
-ones are together from the beginning.  In every round each link key votes for the shard
+ones are together from the beginning; groups too large for a shard start spread
+evenly.  In every round each link key votes for the shard
 that holds most of its documents, with the share of them that are there, and each
 linked document wishes to be in the shard with the most votes of its keys.  A shard takes wishing documents up
 to its quota, those of larger groups first; the others fill the places left free,
@@ -78,7 +79,10 @@ def assign_shards(docs: DataFrame, group: Column, shards: int = SHARDS, rounds:
     links = saved(every.join(shared, "group").select("row", "group", "n"), "links")
     base = base.drop("group")
     rarest = links.groupBy("row").agg(F.min(F.struct("n", "group")).alias("rarest"))
-    start = F.pmod(F.xxhash64(F.coalesce("rarest.group", "row")), F.lit(shards)).cast("int")
+    fits = F.col("rarest.n") * shards <= base.count()
+    # Small groups lean towards the higher shards, which leaves room in the lower ones for groups that need several.
+    first, second = (F.pmod(F.xxhash64(F.lit(i), "rarest.group"), F.lit(shards)) for i in (1, 2))
+    start = F.when(fits, F.greatest(first, second)).otherwise(F.pmod(F.xxhash64("row"), F.lit(shards))).cast("int")
     placed = base.select("row").join(rarest, "row", "left").select("row", start.alias("shard"))
     links = links.drop("n")
     for _ in range(rounds):
