@@ -35,12 +35,9 @@ def run_rating_parse(spark: SparkSession, source_dir: str, out_dir: str, quarant
                      available_now: bool = True):
     """Append typed ratings and rejected lines (with reasons) of each batch of landed files."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        checked = parsed_fields(batch).persist()
-        try:
-            write_batch(typed_ratings(checked), out_dir, batch_id)
-            write_batch(rejected_lines(checked), quarantine_dir, batch_id)
-        finally:
-            checked.unpersist()
+        checked = parsed_fields(batch)  # read twice, as a large batch takes more room in memory than in its files
+        write_batch(typed_ratings(checked), out_dir, batch_id)
+        write_batch(rejected_lines(checked), quarantine_dir, batch_id)
     stream = line_stream(spark, source_dir, glob=glob, max_files_per_trigger=max_files_per_trigger)
     return run_to_completion(stream, checkpoint, sink, available_now=available_now)
 

@@ -154,3 +154,11 @@ def test_compacted_log_reads_the_same_table(spark, sf001, workdir):
     J.run_latest_per_pair(spark, src, f"{workdir}/latest", f"{workdir}/ck", max_files_per_trigger=2)
     _same(J.read_latest_per_pair(spark, f"{workdir}/latest"),
           R.latest_rating_per_pair(spark, sf001).drop("n_lines"))
+
+
+def test_rating_parse_keeps_no_batch_in_memory(spark, sf001, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a batch may be larger than the executors' memory")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    _same(J.stream_parse_rating_lines(spark, sf001), R.parse_rating_lines(spark, sf001))
