@@ -247,10 +247,10 @@ GROUP BY value HAVING count(*) >= 2
 """
 
 
-def approx_distinct_raters_per_item(spark: SparkSession, base_dir: str, rsd: float = 0.02) -> DataFrame:
-    """Per item, a HyperLogLog++ estimate of distinct raters (fixed-size sketch per item)."""
+def approx_distinct_raters_per_item(spark: SparkSession, base_dir: str, sketch_size: int = 12) -> DataFrame:
+    """Per item, a HyperLogLog estimate of distinct raters (a sketch per item that grows with its raters up to a fixed size)."""
     return parsed_ratings(spark, base_dir).groupBy("item_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("est_users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", sketch_size)).alias("est_users"))
 
 
 def approx_heavy_items(spark: SparkSession, base_dir: str, report_share: float = 0.0075, counters: int = 10_000) -> DataFrame:

@@ -120,3 +120,9 @@ def test_trailing_profile_from_summaries_of_several_loads(spark, odd, workdir):
         check(found[day, n], rows[(rows["day"] <= day) & (rows["day"] > day - pd.Timedelta(days=n))])
     first, last = sorted(rows["day"].unique())[len(rows["day"].unique()) // 3], rows["day"].max()
     check(R.ratings_between(days, first.date(), last.date()).first(), rows[rows["day"].between(first, last)])
+
+
+def test_items_with_few_raters_are_counted_exactly(spark, tmp_path):
+    value = F.concat_ws("\t", F.col("id") + 1, F.col("id") % 200 + 1, F.lit("3"))
+    spark.range(20_000).select(F.lit("a").alias("file_name"), F.col("id").alias("line_no"), value.alias("value")).write.parquet(f"{tmp_path}/rating_lines.parquet")
+    assert {r["est_users"] for r in R.approx_distinct_raters_per_item(spark, str(tmp_path)).collect()} == {100}
