@@ -2,8 +2,8 @@
 
 Every letter has a random vector of +1 and -1.  A run of three letters is the
 product of its letters' vectors, each rotated by its place (bound), and a text
-is the sum of its runs (bundled).  A language's prototype is the sum over sample
-texts; a text gets the language whose prototype has the largest cosine.
+is the sum of its runs (bundled).  A language's prototype is the sum over its
+labelled texts; a text gets the language whose prototype has the largest cosine.
 
 Because the cosine is linear in the runs, the products of every possible run
 with every prototype are computed once and texts only add them up.  The length
@@ -20,17 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..storage import saved
 from ..tables import read_table
 from .columns import text_last
-from .sampling import held_out, labelled_sample
+from .sampling import held_out
 from .words import utf8_slices
 
 DIMENSIONS = 4096
 #: Letter vectors; 0 is what separates words, a to z have their own, other letters share the rest by a hash.
 SYMBOLS = 64
-#: Documents per language that prototypes are built from.
-SAMPLE_PER_LANGUAGE = 4000
 #: Bytes of text whose letter runs are sorted at once.
 SLICE = 1 << 20
 #: A limit is this part of what all but 0.5 % of labelled texts score, and is taken from so many texts at least.
@@ -83,9 +80,9 @@ class LetterRuns:
                                for a in range(SYMBOLS)]).ravel()
 
 
-def prototypes(sample: DataFrame, language: str, text: str, runs: LetterRuns, tasks: int = 8) -> dict[str, np.ndarray]:
-    """One vector per language, bundled in ``tasks`` tasks from a bounded sample of texts."""
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def prototypes(texts: DataFrame, language: str, text: str, runs: LetterRuns) -> dict[str, np.ndarray]:
+    """One vector per language, bundled from all given texts; only the counts of letter runs leave the tasks."""
+    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             languages = np.array(batch.column("language").to_pylist(), object)
@@ -93,16 +90,17 @@ def prototypes(sample: DataFrame, language: str, text: str, runs: LetterRuns, ta
                 at, run, count = runs.counts(data, offsets)
                 of = languages[first + at]
                 for name in set(of):
-                    total = totals.setdefault(name, np.zeros(SYMBOLS**3))
-                    total += np.bincount(run[of == name], count[of == name], SYMBOLS**3)
-        yield pa.RecordBatch.from_pydict({"language": pa.array(list(totals), pa.string()),
-                                          "vector": pa.array([runs.bundle(c).tobytes() for c in totals.values()], pa.binary())})
+                    total = totals.setdefault(name, np.zeros(SYMBOLS**3, np.int64))
+                    total += np.bincount(run[of == name], count[of == name], SYMBOLS**3).astype(np.int64)
+        for name, total in totals.items():
+            found = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(found), pa.string()), pa.array(found), pa.array(total[found])], ["language", "run", "n"])
 
-    parts = sample.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text")).repartition(tasks)
-    found: dict[str, np.ndarray] = {}
-    for row in parts.mapInArrow(partial, "language string, vector binary").collect():
-        found[row.language] = found.get(row.language, 0) + np.frombuffer(row.vector)
-    return {name: found[name] for name in sorted(found) if found[name].any()}
+    parts = texts.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text"))
+    counts = parts.mapInArrow(count_runs, "language string, run bigint, n bigint").groupBy("language", "run").agg(F.sum("n").alias("n")).toArrow()
+    names, run, n = np.array(counts["language"].to_pylist(), object), counts["run"].to_numpy(), counts["n"].to_numpy()
+    found = {name: runs.bundle(np.bincount(run[names == name], n[names == name], SYMBOLS**3)) for name in sorted(set(names))}
+    return {name: vector for name, vector in found.items() if vector.any()}
 
 
 def identify_languages(docs: DataFrame, known: dict[str, np.ndarray], runs: LetterRuns, text: str = "text") -> DataFrame:
@@ -135,11 +133,9 @@ def identify_languages(docs: DataFrame, known: dict[str, np.ndarray], runs: Lett
     return kept.mapInArrow(predict, schema)
 
 
-def fit_prototypes(docs: DataFrame, runs: LetterRuns, language: str = "lang", text: str = "text", doc_id: str = "doc_id",
-                   per_language: int = SAMPLE_PER_LANGUAGE) -> dict[str, np.ndarray]:
-    """Prototypes from a bounded sample of the documents that are not held out and whose language is known."""
-    known = docs.where(~held_out(F.col(doc_id))).select(doc_id, language)
-    return prototypes(labelled_sample(docs, known, language, doc_id, text, per_language), language, text, runs)
+def fit_prototypes(docs: DataFrame, runs: LetterRuns, language: str = "lang", text: str = "text", doc_id: str = "doc_id") -> dict[str, np.ndarray]:
+    """Prototypes from all documents that are not held out and whose language is known."""
+    return prototypes(docs.where(~held_out(F.col(doc_id)) & F.col(language).isNotNull()), language, text, runs)
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,14 +153,12 @@ def length_class(text: Column) -> Column:
 def least_scores(docs: DataFrame, known: dict[str, np.ndarray], runs: LetterRuns, language: str, text: str, doc_id: str, least: float) -> list[float]:
     """By length class, the score from which a text counts as being in a known language.
 
-    Measured on labelled texts that the prototypes were not built from: the limit lies
+    Measured on all labelled texts that the prototypes were not built from: the limit lies
     well below what nearly all of them score.  It is low for short texts, whose scores
     say little, and rises with the length.
     """
-    labels = docs.where(held_out(F.col(doc_id))).select(doc_id, language)
-    sample = saved(labelled_sample(docs, labels, language, doc_id, text, SAMPLE_PER_LANGUAGE)
-                   .select(length_class(F.col(text)).alias("size"), F.col(text).alias("text")).where("text IS NOT NULL"), "language-sample")
-    scores = identify_languages(sample, known, runs).where(F.col("lang_pred") != UNKNOWN)
+    labelled = docs.where(held_out(F.col(doc_id)) & F.col(language).isNotNull() & F.col(text).isNotNull())
+    scores = identify_languages(labelled.select(length_class(F.col(text)).alias("size"), F.col(text).alias("text")), known, runs).where(F.col("lang_pred") != UNKNOWN)
     low = scores.groupBy("size").agg(F.percentile_approx("score", 0.005, 10_000).alias("low"), F.count("*").alias("n"))
     found = {r["size"]: MARGIN * r["low"] for r in low.where(F.col("n") >= LEAST_TEXTS).collect()}
     limits = [least]

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cobble.llm.language import LetterRuns, document_languages, fit_prototypes, identify_languages, in_known_language
+from cobble.llm.sampling import held_out
 
 WORDS = {"en": "the of and this with from that have were which their there would about water people",
          "de": "der die und nicht eine über für schön haben werden zwischen straße können möchte wasser leute",
@@ -57,3 +58,11 @@ def test_bundle_is_the_sum_of_bound_letters():
     counts = np.bincount(run, count, 64**3)
     assert np.allclose(runs.bundle(counts), sum(bound))
     assert sorted(np.rint(runs.products(bound[0])[run])) == sorted(np.dot(bound[0], v) for v in bound)
+
+
+def test_prototypes_count_every_labelled_text(spark):
+    runs = LetterRuns(64)
+    docs = spark.range(15_000).select(F.col("id").alias("doc_id"), F.lit("the people").alias("text"), F.lit("en").alias("lang"))
+    learned = docs.where(~held_out(F.col("doc_id"))).count()
+    one = fit_prototypes(docs.where("doc_id = 0"), runs)["en"]
+    assert np.allclose(fit_prototypes(docs, runs)["en"], learned * one)
