@@ -157,6 +157,11 @@ def test_holdout_rmse(spark, sf01):
     assert row["n_train"] + row["n_test_scored"] + row["n_test_dropped"] == ratings.count()
 
 
+def test_factors_move_to_half_as_many_blocks_as_tasks(spark, als_model):
+    half = max(1, spark.sparkContext.defaultParallelism // 2)
+    assert als_model.userFactors.rdd.getNumPartitions() == als_model.itemFactors.rdd.getNumPartitions() == half
+
+
 class Factors:
     """Stands in for a fitted model: its two factor tables."""
 
