@@ -185,6 +185,15 @@ def test_recommendations_equal_brute_force_with_ties(spark):
         assert got[user] == sorted(scores, key=lambda i: (-scores[i], i))[:10]
 
 
+def test_fit_keeps_no_copy_of_the_ratings(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("ratings are read only once")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    ratings = spark.createDataFrame([(u, i, float(u % 3 + 1)) for u in range(1, 9) for i in range(1, 6)], "user_id int, item_id int, rating double")
+    assert recommend.fit_als(ratings, recommend.AlsSettings(max_iter=4)).itemFactors.count() == 5
+
+
 def test_cost_curve_k1_is_exact(spark, sf001):
     import numpy as np
     from cobble.plans.points import parse_point_lines
