@@ -194,6 +194,17 @@ def test_fit_keeps_no_copy_of_the_ratings(spark, monkeypatch):
     assert recommend.fit_als(ratings, recommend.AlsSettings(max_iter=4)).itemFactors.count() == 5
 
 
+def test_users_meet_only_items_that_can_score_high_enough(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    users = [(i, (np.array([1, 0, 0]) + 0.1 * rng.normal(size=3)).tolist()) for i in range(1, 301)]
+    items = [(i, (rng.random() * np.array([1, 0, 0]) + 0.1 * rng.normal(size=3)).tolist()) for i in range(1, 2001)]
+    met, in_reach = [], recommend._items_in_reach
+    monkeypatch.setattr(recommend, "_items_in_reach", lambda *args: met.append(in_reach(*args)) or met[0])
+    ratings = spark.createDataFrame([(u, u) for u, _ in users], "user_id int, item_id int")
+    assert recommend.recommend_unrated(Factors(spark, users, items), ratings, 10).count() == 3000
+    assert met[0].select("id").distinct().count() < 1000
+
+
 def test_cost_curve_k1_is_exact(spark, sf001):
     import numpy as np
     from cobble.plans.points import parse_point_lines
