@@ -205,6 +205,16 @@ def test_users_meet_only_items_that_can_score_high_enough(spark, monkeypatch):
     assert met[0].select("id").distinct().count() < 1000
 
 
+def test_items_are_sent_once_to_all_groups_of_a_region(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    users, items = ([(i, rng.normal(size=4).tolist()) for i in range(1, n)] for n in (3001, 501))
+    met, in_reach = [], recommend._items_in_reach
+    monkeypatch.setattr(recommend, "_items_in_reach", lambda *args: met.append(in_reach(*args)) or met[0])
+    ratings = spark.createDataFrame([(u, 1) for u, _ in users], "user_id int, item_id int")
+    assert recommend.recommend_unrated(Factors(spark, users, items), ratings, 10).count() == 30000
+    assert met[0].count() == met[0].select("id").distinct().count()
+
+
 def test_cost_curve_k1_is_exact(spark, sf001):
     import numpy as np
     from cobble.plans.points import parse_point_lines
