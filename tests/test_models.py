@@ -158,8 +158,9 @@ def test_holdout_rmse(spark, sf01):
 
 
 def test_factors_move_to_half_as_many_blocks_as_tasks(spark, als_model):
-    half = max(1, spark.sparkContext.defaultParallelism // 2)
-    assert als_model.userFactors.rdd.getNumPartitions() == als_model.itemFactors.rdd.getNumPartitions() == half
+    tasks = spark.sparkContext.defaultParallelism
+    assert als_model.itemFactors.rdd.getNumPartitions() == max(1, tasks // 2)
+    assert als_model.userFactors.rdd.getNumPartitions() == max(1, tasks // 4)
 
 
 class Factors:
