@@ -286,6 +286,17 @@ def test_blocks_out_of_reach_are_skipped(spark):
     assert compared < 0.1 * len(vectors) * blocks.count()
 
 
+def test_rows_of_the_comparison_stay_small(spark):
+    vectors = np.tile([1.0, 2.0], (3000, 1))  # all alike, so that every vector visits every block
+    factors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id int, features array<float>")
+    units = neighbours.unit_vectors(factors)
+    pivots = np.array([r.unit for r in units.limit(1).collect()])
+    blocks = spark.createDataFrame(neighbours.blocks_of(units, pivots, 1000).collect())
+    visits = neighbours.visits(blocks, pivots, 10)
+    assert visits.agg(F.max(F.size("rows"))).first()[0] <= neighbours.STEP
+    assert visits.agg(F.sum(F.size("rows"))).first()[0] == 9000
+
+
 def test_parameter_search_chooses_by_kept_out_ratings(spark, sf001):
     rows = recommend.als_parameter_search(spark, sf001, ranks=(2, 5), regularizations=(0.1, 0.3)).collect()
     assert len(rows) == 4 and len({r.n_scored for r in rows}) == 1
