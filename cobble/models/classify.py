@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,6 +32,7 @@ from ..plans.specimens import MEASURES, holdout_split_of, specimens, usable_meas
 from ..session import scratch_path
 from ..storage import saved
 from .evaluate import accuracy_report, misclassified
+from .many_labels import ManyLabelRegression
 from .small_models import fit_logistic, fit_tree, logistic_proba, tree_proba
 
 SEED = 42
@@ -80,11 +81,11 @@ def fit_species_classifier(spark: SparkSession, base_dir: str, estimator) -> Cla
     return ClassifierRun(model, scored)
 
 
-def species_estimator(kind: str, seed: int = SEED) -> DecisionTreeClassifier | LogisticRegression:
+def species_estimator(kind: str, seed: int = SEED) -> DecisionTreeClassifier | ManyLabelRegression:
     """A 'tree' (Gini impurity, depth at most 5, 32 bins) or a 'logistic' regression (L2 0.001, 100 iterations)."""
     if kind == "tree":
         return DecisionTreeClassifier(impurity="gini", maxDepth=5, maxBins=32, seed=seed)
-    return LogisticRegression(family="multinomial", maxIter=100, regParam=0.001, elasticNetParam=0.0, standardization=True, fitIntercept=True)
+    return ManyLabelRegression(family="multinomial", maxIter=100, regParam=0.001, elasticNetParam=0.0, standardization=True, fitIntercept=True)
 
 
 def species_tree(spark: SparkSession, base_dir: str, seed: int = SEED) -> ClassifierRun:

@@ -1,10 +1,13 @@
 import numpy as np
-
+import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
-from cobble.models import classify, cluster, neighbours, recommend
+from cobble.models import classify, cluster, many_labels, neighbours, recommend
 from cobble.plans.quotes import current_bars
 from cobble.plans.ratings import parsed_ratings
 
@@ -361,3 +364,39 @@ def test_better_species_classifier_is_chosen_and_saved(spark, sf01, workdir):
     chosen, = rows[rows["chosen"]]["classifier"].unique()
     assert errors["n_errors"][chosen] == errors["n_errors"].min()
     assert (chosen == "tree") == ("Tree" in type(classify.PipelineModel.load(f"{workdir}/model").stages[-1]).__name__)
+
+
+@pytest.fixture(scope="module")
+def typed_labels(spark):
+    """Made-up measures of four common labels, with 150 labels that occur once, one far outlier and a label without rows."""
+    rng = np.random.default_rng(5)
+    common = rng.integers(0, 4, 60_000)
+    x = rng.normal(size=(4, 4))[common] * 2 + rng.normal(size=(60_000, 4)) * [1, 2, 0.5, 1] + [5, 0, 0, 1]
+    x[7] = [90, 5, -40, 3]
+    labels = common.astype(float)
+    labels[-150:] = np.arange(5, 155)
+    frame = spark.createDataFrame(pd.DataFrame(x, columns=list("abcd")).assign(label=labels)).repartition(3)
+    return VectorAssembler(inputCols=list("abcd"), outputCol="features").transform(frame).select("label", "features").persist()
+
+
+def test_regression_with_many_rare_labels_equals_the_plain_one(typed_labels):
+    settings = {"family": "multinomial", "maxIter": 100, "regParam": 0.001}
+    plain, model = LogisticRegression(**settings).fit(typed_labels), many_labels.ManyLabelRegression(**settings).fit(typed_labels)
+    assert model.numClasses == plain.numClasses == 155
+    found = [m.transform(typed_labels).select("prediction", vector_to_array("probability").alias("p")).toPandas() for m in (plain, model)]
+    assert (found[0]["prediction"] != found[1]["prediction"]).mean() < 1e-3
+    p, q = (np.stack(f["p"]) for f in found)
+    assert np.abs(p - q).max() < 0.01 and np.allclose(q.sum(axis=1), 1, atol=1e-9) and q[:, 4].max() < 1e-100
+    assert np.allclose(q.sum(axis=0)[5:], 1, atol=0.05)  # each rare label keeps its own share
+
+
+def test_rare_labels_cost_no_comparison_with_each_row(typed_labels):
+    rng = np.random.default_rng(6)
+    weights, constants = np.concatenate([rng.normal(size=(4, 4)), 1e-3 * rng.normal(size=(3000, 4))]), np.append(np.zeros(4), rng.normal(size=3000) - 9)
+    degree, rare = many_labels.rare_labels(weights)
+    assert rare.sum() == 3000 and 1 <= degree <= 4
+    blocks = many_labels.packed(typed_labels, "features", np.array([5.0, 0, 0, 1]), np.eye(4) / 3)
+    x = (np.stack([r.features.toArray() for r in typed_labels.select("features").collect()]) - [5, 0, 0, 1]) / 3
+    total, share, pull = many_labels.totals_of(blocks, weights, constants)
+    want = many_labels.row_sums(x.T, weights, constants)
+    assert np.allclose(np.concatenate([[total], share, pull.ravel()]), want, rtol=1e-6, atol=1e-6)
