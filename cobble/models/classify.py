@@ -15,9 +15,11 @@ thousands of tickers train in parallel.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
@@ -109,6 +111,7 @@ def specimen_logistic_classifier(spark: SparkSession, base_dir: str) -> DataFram
 
 
 CLASSIFIERS = ("tree", "logistic")
+FITS_AT_ONCE = 3
 
 
 def cross_validated(rows: DataFrame, n_folds: int = 5) -> DataFrame:
@@ -122,14 +125,17 @@ def cross_validated(rows: DataFrame, n_folds: int = 5) -> DataFrame:
     indexed = saved(indexer.transform(rows).select("label_index", *MEASURES, fold.cast("int").alias("fold")), "folds")
     indexed = VectorAssembler(inputCols=MEASURES, outputCol="features").transform(indexed)
     sizes = dict(indexed.groupBy("fold").count().collect())
-    found = []
-    for kind in CLASSIFIERS:
-        for fold, n_test in sorted(sizes.items()):
-            n_train, errors = sum(sizes.values()) - n_test, n_test
-            if n_train:
-                model = species_estimator(kind).setLabelCol("label_index").setFeaturesCol("features").fit(indexed.where(F.col("fold") != fold))
-                errors = model.transform(indexed.where(F.col("fold") == fold)).where("prediction <> label_index").count()
-            found.append((kind, fold, n_train, n_test, errors, 1 - errors / n_test))
+
+    def tested(kind: str, fold: int) -> tuple[str, int, int, int, int, float]:
+        n_test = sizes[fold]
+        n_train, errors = sum(sizes.values()) - n_test, n_test
+        if n_train:
+            model = species_estimator(kind).setLabelCol("label_index").setFeaturesCol("features").fit(indexed.where(F.col("fold") != fold))
+            errors = model.transform(indexed.where(F.col("fold") == fold)).where("prediction <> label_index").count()
+        return kind, fold, n_train, n_test, errors, 1 - errors / n_test
+
+    with ThreadPool(FITS_AT_ONCE) as pool:  # the short rounds of one fit leave room for those of others
+        found = pool.starmap(inheritable_thread_target(rows.sparkSession)(tested), [(kind, fold) for kind in CLASSIFIERS for fold in sorted(sizes)], 1)
     best = min(CLASSIFIERS, key=lambda kind: sum(row[4] for row in found if row[0] == kind))
     return rows.sparkSession.createDataFrame([(*row, row[0] == best) for row in found],
                                              "classifier string, fold int, n_train bigint, n_test bigint, n_errors bigint, accuracy double, chosen boolean")

@@ -400,3 +400,17 @@ def test_rare_labels_cost_no_comparison_with_each_row(typed_labels):
     total, share, pull = many_labels.totals_of(blocks, weights, constants)
     want = many_labels.row_sums(x.T, weights, constants)
     assert np.allclose(np.concatenate([[total], share, pull.ravel()]), want, rtol=1e-6, atol=1e-6)
+
+
+def test_cross_validation_fits_many_rare_labels_without_comparing_each(spark, monkeypatch):
+    """Made-up specimens: two common labels and 70 that occur once."""
+    rng = np.random.default_rng(8)
+    first = rng.integers(0, 2, 7000)
+    rows = pd.DataFrame(rng.normal(size=(7000, 4)) + 6 * first[:, None], columns=classify.MEASURES)
+    rows["label"] = [f"typed {i}" if i < 70 else f"kind {k}" for i, k in enumerate(first)]
+    fits, weights = [], many_labels.ManyLabelRegression._weights
+    monkeypatch.setattr(many_labels.ManyLabelRegression, "_weights", lambda self, data, n: fits.append(n) or weights(self, data, n))
+    found = classify.cross_validated(spark.createDataFrame(rows.assign(specimen_id=range(7000)))).toPandas()
+    assert fits == [72] * 5
+    assert found.groupby("classifier")["n_test"].sum().tolist() == [7000, 7000]
+    assert (found.groupby("classifier")["n_errors"].sum() <= 100).all() and found["chosen"].sum() == 5
